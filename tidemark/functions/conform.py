@@ -7,6 +7,8 @@ from epoch arithmetic in UTC.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +34,19 @@ def epoch_ms_to_date(ms: Column) -> Column:
     return F.date_from_unix_date(((ms - F.pmod(ms, day)) / day).cast("int"))
 
 
+# Bounds of bigint, as decimals; range tests compare against them directly
+# (an ``isnull(try_cast(...))`` test can be simplified away by the optimizer).
+BIGINT_MIN = decimal.Decimal(-(2**63))
+BIGINT_MAX = decimal.Decimal(2**63 - 1)
+
+
+def in_bigint_range(c: Column) -> Column:
+    return (c >= F.lit(BIGINT_MIN)) & (c <= F.lit(BIGINT_MAX))
+
+
 def fits_bigint(c: Column) -> Column:
     """True when a decimal value is null or inside the bigint range."""
-    return c.isNull() | c.try_cast("bigint").isNotNull()
+    return c.isNull() | in_bigint_range(c)
 
 
 def cast_field(c: Column, f: Field) -> Column:
@@ -44,7 +56,7 @@ def cast_field(c: Column, f: Field) -> Column:
     ``fits_bigint`` first (see the validity rules in ``operators.envelope``).
     """
     if f.kind == BIGINT:
-        return c.try_cast("bigint")
+        return F.when(in_bigint_range(c), c.cast("bigint"))
     if f.kind == TRIM:
         return trim_padding(c)
     if f.kind == EPOCH_DATE:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.conform import MS_PER_DAY, day_start_ms, epoch_ms_to_date
+from tidemark.functions.conform import MS_PER_DAY, cast_field, day_start_ms, epoch_ms_to_date
 from tidemark.operators.apply import current_state
 from tidemark.operators.envelope import POSITION, change_rows, conformed_columns
 from tidemark.operators.latest import latest_per_key
@@ -113,7 +113,7 @@ def province_units_daily_asof(events: DataFrame, spec: TableSpec = SALES) -> Dat
     daily = latest_per_key(rows, ["id", "day"])
     daily = daily.select(
         "id", "day", (F.col("op") != "d").alias("is_live"),
-        F.col("image.PROVINCE").alias("province"), F.col("image.QUANTITY").try_cast("bigint").alias("q"),
+        F.col("image.PROVINCE").alias("province"), cast_field(F.col("image.QUANTITY"), spec.fields[spec.field_names.index("QUANTITY")]).alias("q"),
     )
     by_key = Window.partitionBy("id").orderBy("day")
     spans = daily.withColumn("until", F.coalesce(F.lead("day").over(by_key), F.lit(last_day + 1))).where("is_live")
