@@ -21,6 +21,11 @@ STATE_COLS = ["id", *PAYLOAD]
 
 def conformed(img: str) -> str:
     """The 21 state columns of a row image struct."""
+    return ", ".join(f'{e} AS "{c}"' for c, e in conformed_pairs(img))
+
+
+def conformed_pairs(img: str) -> list[tuple[str, str]]:
+    """(state column, expression) for each field of a row image struct."""
     out = []
     for f in FIELDS:
         src = f'{img}."{f}"'
@@ -32,11 +37,11 @@ def conformed(img: str) -> str:
             e = f"CAST(DATE '1970-01-01' + CAST(floor({src} / 86400000.0) AS INTEGER) AS DATE)"
         else:
             e = src
-        out.append(f'{e} AS "{f.lower()}"')
-    return ", ".join(out)
+        out.append((f.lower(), e))
+    return out
 
 
-def flat(prefix_cols: str = "") -> str:
+def flat() -> str:
     """before_F and after_F columns of change_log rows."""
     cols = [f'"{side}"."{f}" AS "{side}_{f}"' for side in ("before", "after") for f in FIELDS]
     return ", ".join(cols)
@@ -131,4 +136,4 @@ def distinct_null_safe(a: str, b: str, cols: list[str]) -> str:
 def changed_list(a: str, b: str) -> str:
     """List of payload column names that differ between two rows, in column order."""
     items = ", ".join(f"CASE WHEN {a}.\"{c}\" IS DISTINCT FROM {b}.\"{c}\" THEN '{c}' END" for c in PAYLOAD)
-    return f"list_filter([{items}], x -> x IS NOT NULL)"
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
