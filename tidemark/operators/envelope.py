@@ -98,11 +98,8 @@ def change_rows(events: DataFrame, spec: TableSpec = SALES, expand_key_changes:
         event_image().alias("image"),
     )
     if expand_key_changes:
-        old = F.when(
-            is_key_change(spec),
-            F.struct(F.col(f"before.{k}").alias("id"), F.lit("d").alias("op"), F.col("before").alias("image")),
-        )
-        rows = F.explode(F.array_compact(F.array(main, old)))
+        old = F.struct(F.col(f"before.{k}").alias("id"), F.lit("d").alias("op"), F.col("before").alias("image"))
+        rows = F.explode(F.when(is_key_change(spec), F.array(main, old)).otherwise(F.array(main)))
     else:
         rows = F.explode(F.array(main))
     meta = ["ts_ms", "log_offset", "log_partition", "topic", "log_time", *extra]

@@ -68,6 +68,7 @@ class StateTable:
         self.root = root.rstrip("/")
         self.spec = spec
         self.buckets = buckets or spec.buckets
+        self._commits: list | None = None
 
     # -- layout -------------------------------------------------------------------------------
     @property
@@ -91,7 +92,14 @@ class StateTable:
             return _empty(self.spark, COMMIT_SCHEMA)
 
     def commit_rows(self) -> list:
-        return sorted(self.commits().collect(), key=lambda r: r.version)
+        """Commit rows in version order; read once per handle and kept until the next commit."""
+        if self._commits is None:
+            self._commits = sorted(self.commits().collect(), key=lambda r: r.version)
+        return self._commits
+
+    def refresh(self) -> "StateTable":
+        self._commits = None
+        return self
 
     def exists(self) -> bool:
         return bool(self.commit_rows())
@@ -186,28 +194,36 @@ class StateTable:
             return None
         k = self.spec.key
         cols = [*self.spec.state_columns, "last_updated", *STATE_META]
-        changes = incoming.select(*cols) if full else self.newer_than_stored(incoming.select(*cols))
-        changes = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets)).persist()
-        try:
+        fresh = full or not self.exists()
+        changes = incoming.select(*cols) if fresh else self.newer_than_stored(incoming.select(*cols))
+        version = self.version() + 1
+        path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
+        if fresh:
+            # Nothing to merge with: write the rows, then read the bucket numbers from the folder names.
+            changes.withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
+            touched = self._written_buckets(path)
+        else:
+            changes = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets))
             touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
-            if not touched:
-                return None
-            base = self.stored(buckets=touched)
-            merged = merge_state(base, changes.drop("bucket"), self.spec)
-            version = self.version() + 1
-            path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
-            (
-                merged.withColumn("bucket", key_bucket(F.col(k), self.buckets))
-                .write.partitionBy("bucket")
-                .parquet(path)
-            )
-        finally:
-            changes.unpersist()
+            if touched:
+                covered = [b for b in touched if b in self.layout()]
+                merged = changes.drop("bucket")
+                if covered:
+                    merged = merge_state(self.stored(buckets=covered), merged, self.spec)
+                merged.withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
+        if not touched:
+            return None
         if before_commit is not None:
             before_commit(version)
         self._append_commit(version, path, touched, run_id, stats)
         return version
 
+    def _written_buckets(self, path: str) -> list[int]:
+        try:
+            return sorted(r.bucket for r in self.spark.read.parquet(path).select("bucket").distinct().collect())
+        except AnalysisException:
+            return []
+
     def replace_all(self, rows: DataFrame, run_id: str | None = None, stats: dict | None = None) -> int | None:
         """Commit ``rows`` as the whole table: every bucket is rewritten from them."""
         if run_id is not None and any(r.run_id == run_id for r in self.commit_rows()):
@@ -236,6 +252,7 @@ class StateTable:
         for f in COMMIT_SCHEMA.fields[5:]:
             row[f.name] = stats.get(f.name)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._commits = None
 
     def commit_row(self, version: int):
         for r in self.commit_rows():
