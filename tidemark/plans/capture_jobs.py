@@ -57,3 +57,8 @@ def log_source_reconcile(spark: SparkSession, tables_dir: str, snapshot_id: int
     source = sn.conform_snapshot(load(spark, tables_dir, "source_snapshots"), snapshot_id)
     state = ap.current_state(changelog(spark, tables_dir), with_audit=False)
     return rc.log_source_reconcile(state, source)
+
+
+def source_replica_reconcile_summary(spark: SparkSession, tables_dir: str, snapshot_id: int = 2) -> DataFrame:
+    """Number of keys per reconciliation status between the source and the replica."""
+    return rc.reconcile_summary(source_replica_reconcile(spark, tables_dir, snapshot_id))

@@ -122,6 +122,8 @@ SELECT coalesce(srow.id, rep.id) AS id,
 FROM srow FULL OUTER JOIN rep ON srow.id = rep.id
 """
 
+SOURCE_REPLICA_RECONCILE_SUMMARY_SQL = f"SELECT status, count(*) AS n_ids FROM ({SOURCE_REPLICA_RECONCILE_SQL}) GROUP BY status"
+
 LOG_SOURCE_RECONCILE_SQL = (
     f"WITH src AS ({_conformed_snapshot(chr(34) + 'SNAPSHOT_ID' + chr(34) + ' = 2')}),"
     + state_cte_from("change_log", "st")

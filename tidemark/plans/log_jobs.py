@@ -81,3 +81,8 @@ def watermark_upsert(spark: SparkSession, tables_dir: str, table_name: str = "cu
 def changes_since_watermark(spark: SparkSession, tables_dir: str, table_name: str = "customers") -> DataFrame:
     last_ts = wm.watermark_value(load(spark, tables_dir, "watermarks"), table_name)
     return flatten_images(wm.changes_since(changelog(spark, tables_dir), last_ts))
+
+
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct invalid records per quarantine reason, to watch capture quality."""
+    return pr.quarantine_counts(changelog(spark, tables_dir))

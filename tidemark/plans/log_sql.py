@@ -122,3 +122,19 @@ CHANGES_SINCE_WATERMARK_SQL = f"""
 SELECT {flat()}, op, ts_ms, topic, log_partition, log_offset, log_time FROM change_log
 WHERE ts_ms > (SELECT coalesce(max(last_ts), 0) FROM watermarks WHERE table_name = 'customers')
 """
+
+QUARANTINE_REASON_COUNTS_SQL = """
+SELECT reason, count(DISTINCT (topic, log_partition, log_offset)) AS n_records FROM (
+  SELECT *, CASE
+    WHEN op IS NULL THEN 'null_op'
+    WHEN op NOT IN ('r', 'c', 'u', 'd') THEN 'unknown_op'
+    WHEN img IS NULL THEN 'no_image'
+    WHEN img."ID" IS NULL THEN 'null_key'
+    WHEN (img."QUANTITY" IS NOT NULL AND TRY_CAST(img."QUANTITY" AS BIGINT) IS NULL)
+      OR (img."YEAR" IS NOT NULL AND TRY_CAST(img."YEAR" AS BIGINT) IS NULL)
+      OR (img."MONTH" IS NOT NULL AND TRY_CAST(img."MONTH" AS BIGINT) IS NULL)
+      OR (img."DAY" IS NOT NULL AND TRY_CAST(img."DAY" AS BIGINT) IS NULL) THEN 'out_of_range'
+  END AS reason
+  FROM (SELECT *, CASE WHEN op = 'd' THEN "before" ELSE "after" END AS img FROM change_log)
+) WHERE reason IS NOT NULL GROUP BY reason
+"""
