@@ -160,3 +160,15 @@ def test_plans_stay_on_the_jvm(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("chunk_ms", [60_000, 3_600_000, 86_400_000 * 30])
+def test_chunked_key_windows_do_not_depend_on_chunk_size(spark, odd, chunk_ms):
+    from compare import assert_same, duck
+    from tidemark.operators.history import key_versions
+    from tidemark.operators.profile import late_change_flags
+    from tidemark.plans import history_sql, log_sql
+
+    events = changelog(spark, odd)
+    assert_same(key_versions(events, chunk_ms=chunk_ms), duck(odd), history_sql.SCD2_KEY_HISTORY_SQL)
+    assert_same(late_change_flags(events, chunk_ms=chunk_ms), duck(odd), log_sql.LATE_CHANGE_FLAGS_SQL)

@@ -46,30 +46,56 @@ def changed_columns(left: str, right: str, spec: TableSpec = SALES) -> F.Column:
     )
 
 
-def key_versions(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+def key_versions(events: DataFrame, spec: TableSpec = SALES, chunk_ms: int = 86_400_000) -> DataFrame:
     """Validity intervals in source time of every version of every key.
 
     Each event starts a version (deleted for a delete); a version equal to the
     previous one in the deleted flag and all payload columns merges into it.
+
+    A key's events are split into source-time chunks of ``chunk_ms`` so a hot
+    key is spread over many tasks.  Inside a (key, chunk) window each event is
+    compared with the one before it; the first event of a chunk is compared
+    with the last event of the key's previous chunk, taken from a per-chunk
+    summary.  Version numbers and the next version's start cross chunks the
+    same way, through per-chunk counts and first starts.
     """
     rows = change_rows(events, spec)
     deleted = F.col("op") == "d"
     payload = [F.when(~deleted, c).alias(f.column)
                for c, f in zip(conformed_columns(F.col("image"), spec), spec.fields) if f.name != spec.key_field]
-    v = rows.select("id", *POSITION, deleted.alias("deleted"), F.struct(*payload).alias("row"))
-    by_key = Window.partitionBy("id").orderBy(*[F.col(c).asc() for c in POSITION])
-    prev_deleted = F.lag("deleted").over(by_key)
-    prev_row = F.lag("row").over(by_key)
-    same = prev_deleted.isNotNull() & prev_deleted.eqNullSafe(F.col("deleted")) & prev_row.eqNullSafe(F.col("row"))
-    starts = v.withColumn("_same", same).where(~F.col("_same"))
-    nxt = F.lead("ts_ms").over(by_key)
-    return starts.select(
+    chunk = ((F.col("ts_ms") - F.pmod("ts_ms", F.lit(chunk_ms))) / F.lit(chunk_ms)).cast("bigint")
+    v = rows.select("id", *POSITION, chunk.alias("_chunk"), deleted.alias("deleted"), F.struct(*payload).alias("row"))
+    order = [F.col(c).asc() for c in POSITION]
+    in_chunk = Window.partitionBy("id", "_chunk").orderBy(*order)
+    by_chunk = Window.partitionBy("id").orderBy("_chunk")
+
+    last = latest_per_key(v, ["id", "_chunk"], order=POSITION)
+    carry = last.select("id", "_chunk", F.lag("deleted").over(by_chunk).alias("_cd"),
+                        F.lag("row").over(by_chunk).alias("_cr"))
+    v = v.withColumn("_pd", F.lag("deleted").over(in_chunk)).withColumn("_pr", F.lag("row").over(in_chunk))
+    v = v.join(carry, ["id", "_chunk"])
+    first = F.col("_pd").isNull()
+    prev_deleted = F.when(first, F.col("_cd")).otherwise(F.col("_pd"))
+    prev_row = F.when(first, F.col("_cr")).otherwise(F.col("_pr"))
+    same = prev_deleted.isNotNull() & (prev_deleted == F.col("deleted")) & prev_row.eqNullSafe(F.col("row"))
+    starts = v.where(~same).select("id", "_chunk", *POSITION, "deleted", "row")
+
+    starts = starts.withColumn("_n", F.row_number().over(in_chunk)).withColumn("_next", F.lead("ts_ms").over(in_chunk))
+    summary = starts.groupBy("id", "_chunk").agg(F.count(F.lit(1)).alias("_cnt"), F.min("ts_ms").alias("_first"))
+    summary = summary.select(
+        "id", "_chunk",
+        F.coalesce(F.sum("_cnt").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_chunk).alias("_next_chunk"),
+    )
+    out = starts.join(summary, ["id", "_chunk"])
+    valid_to = F.coalesce(F.col("_next"), F.col("_next_chunk"))
+    return out.select(
         "id",
-        F.row_number().over(by_key).cast("int").alias("version_no"),
+        (F.col("_n") + F.col("_before")).cast("int").alias("version_no"),
         F.col("ts_ms").alias("valid_from_ms"),
-        nxt.alias("valid_to_ms"),
+        valid_to.alias("valid_to_ms"),
         "deleted",
-        nxt.isNull().alias("is_current"),
+        valid_to.isNull().alias("is_current"),
         F.col("row.quantity").alias("quantity"),
         F.col("row.city").alias("city"),
         F.col("row.province").alias("province"),

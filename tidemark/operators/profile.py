@@ -130,20 +130,33 @@ def partition_key_locality(events: DataFrame, spec: TableSpec = SALES) -> DataFr
     )
 
 
-def late_change_flags(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+def late_change_flags(events: DataFrame, spec: TableSpec = SALES, chunk_ms: int = 3_600_000) -> DataFrame:
     """Flag records that arrived after a newer change of the same key.
 
     Late means some record of the key has a strictly earlier ``log_time`` and
-    a greater ``ts_ms``; the running maximum of ``ts_ms`` over strictly earlier
-    arrivals gives both the flag and the lateness.
+    a greater ``ts_ms``; the maximum ``ts_ms`` over strictly earlier arrivals
+    gives both the flag and the lateness.  A key's records are split into
+    arrival-time chunks of ``chunk_ms``: the running maximum is taken inside
+    each (key, chunk) window, and the maximum of all earlier chunks comes from
+    a per-(key, chunk) summary, so a hot key is spread over many tasks.
     """
-    recs = distinct_records(keyed_records(events, spec))
-    w = Window.partitionBy("id").orderBy(F.unix_micros("log_time")).rangeBetween(Window.unboundedPreceding, -1)
-    prior = F.max("ts_ms").over(w)
-    return recs.select("id", "log_partition", "log_offset", "ts_ms", "log_time", prior.alias("_prior")).select(
+    us = F.unix_micros("log_time")
+    recs = distinct_records(keyed_records(events, spec)).select(
+        "id", "log_partition", "log_offset", "ts_ms", "log_time", us.alias("_us"),
+        F.floor(us / F.lit(chunk_ms * 1000)).alias("_chunk"),
+    )
+    inside = Window.partitionBy("id", "_chunk").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = recs.groupBy("id", "_chunk").agg(F.max("ts_ms").alias("_m")).select(
+        "id", "_chunk", F.max("_m").over(earlier).alias("_before")
+    )
+    flagged = recs.withColumn("_within", F.max("ts_ms").over(inside)).join(summary, ["id", "_chunk"])
+    prior = F.greatest(F.col("_within"), F.col("_before"))
+    late = prior > F.col("ts_ms")
+    return flagged.select(
         "id", "log_partition", "log_offset", "ts_ms", "log_time",
-        F.coalesce(F.col("_prior") > F.col("ts_ms"), F.lit(False)).alias("is_late"),
-        F.when(F.col("_prior") > F.col("ts_ms"), F.col("_prior") - F.col("ts_ms")).alias("lateness_ms"),
+        F.coalesce(late, F.lit(False)).alias("is_late"),
+        F.when(late, prior - F.col("ts_ms")).alias("lateness_ms"),
     )
 
 

@@ -157,16 +157,17 @@ class StateTable:
         return self.read(max(versions))
 
     # -- writes -------------------------------------------------------------------------------
-    def newer_than_stored(self, incoming: DataFrame) -> DataFrame:
+    def newer_than_stored(self, incoming: DataFrame, buckets: list[int] | None = None) -> DataFrame:
         """Incoming state rows that are newer than the key's stored position.
 
         Older or equal rows (late or redelivered events) change nothing and are
-        dropped; only id and position columns of the stored table are read.
+        dropped.  Only the id and position columns of the given buckets (by
+        default all) are read.
         """
         k = self.spec.key
         if not self.exists():
             return incoming
-        pos = self.stored().select(
+        pos = self.stored(buckets=buckets).select(
             F.col(k), F.col("_ts_ms").alias("_s_ts"), F.col("_log_offset").alias("_s_off"),
             F.col("_log_partition").alias("_s_part"),
         )
@@ -195,7 +196,12 @@ class StateTable:
         k = self.spec.key
         cols = [*self.spec.state_columns, "last_updated", *STATE_META]
         fresh = full or not self.exists()
-        changes = incoming.select(*cols) if fresh else self.newer_than_stored(incoming.select(*cols))
+        changes = incoming.select(*cols)
+        if not fresh:
+            # Read stored positions only of the buckets this batch's keys hash to.
+            with_b = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets))
+            candidates = sorted(r.bucket for r in with_b.select("bucket").distinct().collect())
+            changes = self.newer_than_stored(changes, candidates)
         version = self.version() + 1
         path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
         if fresh:
