@@ -127,7 +127,7 @@ class TopicLanding:
         run = uuid.uuid4().hex[:8]
         out = f"{self.data_path}/run={run}"
         log.write.option("maxRecordsPerFile", self.records_per_file).partitionBy("topic", "log_partition").parquet(out)
-        landed = self.spark.read.parquet(out)
+        landed = self.spark.read.schema(self.spec.envelope_schema()).parquet(out)
         n = landed.count()
         if n:
             (
@@ -140,7 +140,11 @@ class TopicLanding:
     def read(self) -> DataFrame:
         """The landed log with the change-log schema."""
         try:
-            df = self.spark.read.option("basePath", self.data_path).parquet(f"{self.data_path}/run=*")
+            df = (
+                self.spark.read.schema(self.spec.envelope_schema())
+                .option("basePath", self.data_path)
+                .parquet(f"{self.data_path}/run=*")
+            )
         except AnalysisException:
             return self.spark.createDataFrame([], self.spec.envelope_schema())
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.envelope_schema().fields])

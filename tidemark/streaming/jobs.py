@@ -7,7 +7,10 @@ can be read back: the sink's files, the state table, or the maintained figures.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans.state_jobs import rebuild_table
 from tidemark.session import fresh_dir
@@ -45,7 +48,7 @@ def stream_op_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-ops")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/out/batch={batch_id:08d}")
+        batch.write.parquet(f"{root}/out/batch={batch_id:08d}/attempt=a{uuid.uuid4().hex[:8]}")
 
     q = (
         op_counts_hourly(changelog_stream(spark, stream_path(tables_dir, "change_log")))
@@ -55,11 +58,11 @@ def stream_op_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    from pyspark.sql import functions as F
-
     out = spark.read.parquet(f"{root}/out")
     last = out.agg(F.max("batch")).first()[0]
-    return out.where(F.col("batch") == last).select("window_start", "op", "n")
+    out = out.where(F.col("batch") == last)
+    first = out.agg(F.min("attempt")).first()[0]
+    return out.where(F.col("attempt") == first).select("window_start", "op", "n")
 
 
 def cdc_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@
 * ``ChangeFeed``: the row-level inserts, updates and deletes of each commit.
 
 The figures and the feed are derived from two consecutive versions of the
-state table, so they can be recomputed for any commit after a crash.
+state table, so they can be recomputed for any commit after a crash.  Each
+write goes to its own ``version=<v>/attempt=<id>`` folder; a version written
+twice (a redone batch) holds equal attempts, and readers take one of them.
 
 Deduplication keeps every seen record position in the state store by default
 (exact, however late a copy arrives).  ``dedup_horizon`` bounds that state with
@@ -18,6 +20,8 @@ a horizon.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +60,11 @@ class ProvinceFigures:
 
     def at(self, version: int) -> DataFrame:
         try:
-            return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/version={version}")
+            df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/version={version}")
         except AnalysisException:
             return self.spark.createDataFrame([], self.SCHEMA)
+        first = df.agg(F.min("attempt")).first()[0]
+        return df.where(F.col("attempt") == F.lit(first)).select("province", "lines", "units_sum", "n_units")
 
     def latest_version(self) -> int | None:
         try:
@@ -88,7 +94,7 @@ class ProvinceFigures:
                  F.sum("dn").cast("bigint").alias("n_units"))
             .where(F.col("lines") > 0)
         )
-        figures.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/version={version}")
+        figures.coalesce(1).write.parquet(f"{self.root}/version={version}/attempt=a{uuid.uuid4().hex[:8]}")
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.latest_version() if version is None else version
@@ -122,13 +128,16 @@ class ChangeFeed:
             .when(was & now & ~F.col("o").eqNullSafe(F.col("n")), F.lit("update"))
         )
         row = F.when(change == "delete", F.col("o")).otherwise(F.col("n"))
-        feed = j.select(F.lit(version).cast("bigint").alias("version"), F.col(k), change.alias("change"), row.alias("r"))
-        feed = feed.where(F.col("change").isNotNull()).select("version", k, "change", *[F.col(f"r.{c}").alias(c) for c in cols])
-        feed.write.mode("overwrite").parquet(f"{self.root}/version={version}")
+        feed = j.select(F.col(k), change.alias("change"), row.alias("r"))
+        feed = feed.where(F.col("change").isNotNull()).select(k, "change", *[F.col(f"r.{c}").alias(c) for c in cols])
+        feed.write.parquet(f"{self.root}/version={version}/attempt=a{uuid.uuid4().hex[:8]}")
 
     def read(self) -> DataFrame:
         try:
             df = self.spark.read.parquet(self.root)
         except AnalysisException:
             return self.spark.createDataFrame([], "version bigint, id bigint, change string")
-        return df.select("version", self.spec.key, "change", *self.spec.payload_columns)
+        first = df.groupBy("version").agg(F.min("attempt").alias("attempt"))
+        return df.join(first, ["version", "attempt"]).select(
+            F.col("version").cast("bigint").alias("version"), self.spec.key, "change", *self.spec.payload_columns
+        )
