@@ -32,9 +32,7 @@ STATE_META = ["_ts_ms", "_log_offset", "_log_partition", "_deleted"]
 def state_rows(latest: DataFrame, spec: TableSpec = SALES, now=None) -> DataFrame:
     """Stored-state rows from newest change rows: payload, audit time, position, deleted flag."""
     deleted = F.col("op") == "d"
-    cols = []
-    for c in conformed_columns(F.col("image"), spec):
-        cols.append(c)
+    cols = conformed_columns(spec)
     payload = [F.when(~deleted, c).alias(f.column) if f.name != spec.key_field else F.col("id").alias(spec.key)
                for c, f in zip(cols, spec.fields)]
     return latest.select(

@@ -6,7 +6,7 @@ key are present, and the range-checked decimals fit bigint.  Everything else
 is quarantined with the first failing reason.
 
 Valid events become *change rows*: the key, the effective op, the log position
-``(ts_ms, log_offset, log_partition)`` and the whole image.  An update that
+``(ts_ms, log_offset, log_partition)`` and the image fields.  An update that
 changes the key is expanded into a delete of the old key and an update of the
 new one at the same position, so the old key does not linger.
 """
@@ -20,6 +20,7 @@ from tidemark.functions.conform import cast_field, fits_bigint
 from tidemark.spec import SALES, VALID_OPS, TableSpec
 
 POSITION = ["ts_ms", "log_offset", "log_partition"]
+IMAGE_PREFIX = "i_"
 RECORD_ID = ["topic", "log_partition", "log_offset"]
 
 # Quarantine reasons, in the order they are tested.
@@ -31,6 +32,24 @@ def event_image() -> Column:
     return F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
 
 
+def event_field(name: str) -> Column:
+    """One field of the event's image, chosen field by field so Parquet reads only that field."""
+    return F.when(F.col("op") == "d", F.col(f"before.{name}")).otherwise(F.col(f"after.{name}"))
+
+
+def event_image_fields(spec: TableSpec = SALES) -> Column:
+    """The event's image rebuilt from its fields (same values as ``event_image`` for valid events)."""
+    return F.struct(*[event_field(n).alias(n) for n in spec.field_names])
+
+
+def is_valid(spec: TableSpec = SALES) -> Column:
+    """Validity tested field by field: a missing image has a missing key, so checking the key suffices."""
+    cond = F.col("op").isin(*VALID_OPS) & event_field(spec.key_field).isNotNull()
+    for name in spec.range_checked:
+        cond = cond & fits_bigint(event_field(name))
+    return F.coalesce(cond, F.lit(False))
+
+
 def _in_range(image: Column, spec: TableSpec) -> Column:
     cond = F.lit(True)
     for name in spec.range_checked:
@@ -57,7 +76,7 @@ def with_reason(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
 
 def valid_events(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """Landed records that are valid change events (copies are kept)."""
-    return events.where(invalid_reason(spec).isNull())
+    return events.where(is_valid(spec))
 
 
 def quarantine(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
@@ -80,43 +99,49 @@ def is_key_change(spec: TableSpec = SALES) -> Column:
     )
 
 
+def image_column(name: str) -> Column:
+    """A field of a change row's image (change rows carry image fields as flat columns)."""
+    return F.col(f"{IMAGE_PREFIX}{name}")
+
+
 def change_rows(events: DataFrame, spec: TableSpec = SALES, expand_key_changes: bool = True,
                 extra: list[str] | None = None) -> DataFrame:
-    """Valid events as ``id, op, ts_ms, log_offset, log_partition, topic, log_time, image``.
+    """Valid events as ``id, op, ts_ms, log_offset, log_partition, topic, log_time`` and ``i_<FIELD>``.
 
+    Image fields are flat columns, chosen field by field from ``before`` or
+    ``after``, so nested-column pruning reaches the Parquet scan: a job that
+    needs two image fields reads two fields of each image, not all of them.
     With ``expand_key_changes`` an update whose key changes also yields a
-    ``d`` row for the old key carrying the before image.  One scan feeds both
-    rows through ``explode``; nothing is read twice.  ``extra`` names more
-    input columns to carry along.
+    ``d`` row for the old key carrying the before image, from a union with a
+    second, pruned scan restricted to key-changing updates.  ``extra`` names
+    more input columns to carry along.
     """
     extra = extra or []
     valid = valid_events(events, spec)
     k = spec.key_field
-    main = F.struct(
-        event_image()[k].alias("id"),
-        F.col("op").alias("op"),
-        event_image().alias("image"),
-    )
-    if expand_key_changes:
-        old = F.struct(F.col(f"before.{k}").alias("id"), F.lit("d").alias("op"), F.col("before").alias("image"))
-        rows = F.explode(F.when(is_key_change(spec), F.array(main, old)).otherwise(F.array(main)))
-    else:
-        rows = F.explode(F.array(main))
     meta = ["ts_ms", "log_offset", "log_partition", "topic", "log_time", *extra]
-    return valid.select(rows.alias("_r"), *meta).select(
-        F.col("_r.id").alias("id"), F.col("_r.op").alias("op"), *meta, F.col("_r.image").alias("image")
+    main = valid.select(
+        event_field(k).alias("id"), F.col("op").alias("op"), *meta,
+        *[event_field(n).alias(f"{IMAGE_PREFIX}{n}") for n in spec.field_names],
+    )
+    if not expand_key_changes:
+        return main
+    old = valid.where(is_key_change(spec)).select(
+        F.col(f"before.{k}").alias("id"), F.lit("d").alias("op"), *meta,
+        *[F.col(f"before.{n}").alias(f"{IMAGE_PREFIX}{n}") for n in spec.field_names],
     )
+    return main.unionByName(old)
 
 
-def conformed_columns(image: Column, spec: TableSpec = SALES) -> list[Column]:
-    """The 21 state columns of an image, converted and lower-cased."""
-    return [cast_field(image[f.name], f).alias(f.column) for f in spec.fields]
+def conformed_columns(spec: TableSpec = SALES, field=image_column) -> list[Column]:
+    """The 21 state columns of an image, converted and lower-cased; ``field(name)`` gives a field."""
+    return [cast_field(field(f.name), f).alias(f.column) for f in spec.fields]
 
 
-def conform(rows: DataFrame, spec: TableSpec = SALES, image_col: str = "image", keep: list[str] | None = None) -> DataFrame:
-    """Replace the image struct by typed state columns; ``keep`` lists columns to retain."""
+def conform(rows: DataFrame, spec: TableSpec = SALES, keep: list[str] | None = None) -> DataFrame:
+    """Replace the image fields of change rows by typed state columns; ``keep`` lists columns to retain."""
     keep = keep or []
-    return rows.select(*conformed_columns(F.col(image_col), spec), *[F.col(c) for c in keep])
+    return rows.select(*conformed_columns(spec), *[F.col(c) for c in keep])
 
 
 def coalesce_flatten(events: DataFrame, spec: TableSpec = SALES, keep: list[str] | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.conform import MS_PER_DAY, cast_field, day_start_ms, epoch_ms_to_date
 from tidemark.operators.apply import current_state
-from tidemark.operators.envelope import POSITION, change_rows, conformed_columns
+from tidemark.operators.envelope import POSITION, change_rows, conformed_columns, image_column
 from tidemark.operators.latest import latest_per_key
 from tidemark.spec import SALES, TableSpec
 
@@ -62,7 +62,7 @@ def key_versions(events: DataFrame, spec: TableSpec = SALES, chunk_ms: int = 86_
     rows = change_rows(events, spec)
     deleted = F.col("op") == "d"
     payload = [F.when(~deleted, c).alias(f.column)
-               for c, f in zip(conformed_columns(F.col("image"), spec), spec.fields) if f.name != spec.key_field]
+               for c, f in zip(conformed_columns(spec), spec.fields) if f.name != spec.key_field]
     chunk = ((F.col("ts_ms") - F.pmod("ts_ms", F.lit(chunk_ms))) / F.lit(chunk_ms)).cast("bigint")
     v = rows.select("id", *POSITION, chunk.alias("_chunk"), deleted.alias("deleted"), F.struct(*payload).alias("row"))
     order = [F.col(c).asc() for c in POSITION]
@@ -139,7 +139,8 @@ def province_units_daily_asof(events: DataFrame, spec: TableSpec = SALES) -> Dat
     daily = latest_per_key(rows, ["id", "day"])
     daily = daily.select(
         "id", "day", (F.col("op") != "d").alias("is_live"),
-        F.col("image.PROVINCE").alias("province"), cast_field(F.col("image.QUANTITY"), spec.fields[spec.field_names.index("QUANTITY")]).alias("q"),
+        image_column("PROVINCE").alias("province"),
+        cast_field(image_column("QUANTITY"), spec.fields[spec.field_names.index("QUANTITY")]).alias("q"),
     )
     by_key = Window.partitionBy("id").orderBy("day")
     spans = daily.withColumn("until", F.coalesce(F.lead("day").over(by_key), F.lit(last_day + 1))).where("is_live")
