@@ -24,8 +24,6 @@ def apply_batches(spark, batches):
     return {r.id: r.quantity for r in live}
 
 
-ABSENT = object()
-
 # (name, batches of events for key 1, expected {id: quantity} under our rule)
 CASES = [
     ("insert", [[event("c", 1, 1, 5)]], {1: 5}),
@@ -97,3 +95,20 @@ def test_legacy_flatten_keeps_old_value_on_update_to_null(spark):
     rows = [event("u", 1, 2, None)]
     df = frame(spark, rows).withColumn("before", F.col("after").withField("QUANTITY", F.lit(5).cast("decimal(19,0)")))
     assert coalesce_flatten(df).select("quantity").first()[0] == 5
+
+
+def test_late_changes_flags_rows_not_newer_than_stored(spark):
+    from tidemark.operators.apply import late_changes
+
+    stored = build_state(frame(spark, [event("c", 1, 5, 5), event("c", 2, 5, 5)]))
+    incoming = build_state(frame(spark, [event("u", 1, 3, 6), event("u", 2, 9, 6), event("c", 3, 1, 1)]))
+    got = {r.id: r._late for r in late_changes(stored, incoming).collect()}
+    assert got == {1: True, 2: False, 3: False}
+
+
+def test_delete_then_insert_keeps_duplicates(spark):
+    from tidemark.operators.apply import legacy_batch_apply
+
+    target = current_state(frame(spark, [event("c", 1, 1, 5), event("c", 2, 1, 5)]), with_audit=False)
+    out = legacy_batch_apply(target, frame(spark, [event("c", 1, 2, 7), event("u", 2, 2, 8), event("d", 3, 2, 1)]))
+    assert sorted((r.id, r.quantity) for r in out.collect()) == [(1, 5), (1, 7), (2, 8)]

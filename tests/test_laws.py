@@ -132,3 +132,29 @@ def test_live_figures_and_feed_follow_many_batches(spark, sf0001):
     last = feed.read().groupBy("id").agg(F.max_by("change", "version").alias("last"))
     live_by_feed = {r.id for r in last.collect() if r.last != "delete"}
     assert live_by_feed == {r.id for r in table.read().collect()}
+
+
+def test_landing_a_stream_of_records(spark, sf001):
+    from tidemark.sources.topic import land_stream
+
+    src = tempfile.mkdtemp(prefix="records-")
+    records = load(spark, sf001, "topic_records")
+    bounds = records.agg(F.percentile_approx("koffset", [0.33, 0.66], 1000).alias("q")).first().q
+    # Three waves in offset order, each its own file, as a broker hands records out.
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges, edges[1:]):
+        wave = records
+        if lo is not None:
+            wave = wave.where(F.col("koffset") > lo)
+        if hi is not None:
+            wave = wave.where(F.col("koffset") <= hi)
+        wave.coalesce(1).write.mode("append").parquet(src)
+    schema = records.schema
+    landing = TopicLanding(spark, tempfile.mkdtemp(prefix="land-stream-"))
+    q = land_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), landing,
+                    tempfile.mkdtemp(prefix="land-ckpt-"), {"availableNow": True})
+    q.awaitTermination()
+    batch = TopicLanding(spark, tempfile.mkdtemp(prefix="land-batch-"))
+    batch.land(load(spark, sf001, "topic_records"))
+    assert sorted(map(tuple, landing.read().select(*RECORD_ID).collect())) == sorted(
+        map(tuple, batch.read().select(*RECORD_ID).collect()))

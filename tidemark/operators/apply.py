@@ -90,6 +90,17 @@ def legacy_stream_merge_empty(events: DataFrame, spec: TableSpec = SALES) -> Dat
     return legacy_latest(flat, spec).where(F.col("op") == "c").select(*spec.state_columns)
 
 
+def delete_keys(target: DataFrame, kept: DataFrame, spec: TableSpec = SALES, ops=("d", "u")) -> DataFrame:
+    """Target rows whose key's kept op is not in ``ops`` (a keyed difference, as a left anti join)."""
+    removed = kept.where(F.col("op").isin(*ops)).select(spec.key)
+    return target.join(removed, spec.key, "left_anti")
+
+
+def insert_changes(target: DataFrame, kept: DataFrame, spec: TableSpec = SALES, ops=("c", "u")) -> DataFrame:
+    """Target rows followed by one row per key whose kept op is in ``ops`` (a union all)."""
+    return target.select(*spec.state_columns).unionByName(kept.where(F.col("op").isin(*ops)).select(*spec.state_columns))
+
+
 def legacy_batch_apply(target: DataFrame, events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """The legacy delete-then-insert upsert of a batch onto a target, duplicates and all.
 
@@ -98,7 +109,18 @@ def legacy_batch_apply(target: DataFrame, events: DataFrame, spec: TableSpec = S
     kept ``c`` therefore appears twice.
     """
     kept = legacy_latest(coalesce_flatten(events, spec, keep=POSITION), spec)
-    removed = kept.where(F.col("op").isin("d", "u")).select(spec.key)
-    remaining = target.select(*spec.state_columns).join(removed, spec.key, "left_anti")
-    appended = kept.where(F.col("op").isin("c", "u")).select(*spec.state_columns)
-    return remaining.unionByName(appended)
+    return insert_changes(delete_keys(target.select(*spec.state_columns), kept, spec), kept, spec)
+
+
+def late_changes(stored: DataFrame, incoming: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+    """Incoming state rows flagged ``_late`` when not newer than the key's stored position.
+
+    A late or redelivered row changes nothing when applied; the flag lets a
+    job report such rows instead of silently dropping them.
+    """
+    k = spec.key
+    pos = stored.select(F.col(k), F.struct("_ts_ms", "_log_offset", "_log_partition").alias("_stored_pos"))
+    mine = F.struct("_ts_ms", "_log_offset", "_log_partition")
+    return incoming.join(pos, k, "left").withColumn(
+        "_late", F.coalesce(mine <= F.col("_stored_pos"), F.lit(False))
+    ).drop("_stored_pos")

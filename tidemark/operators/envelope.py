@@ -89,6 +89,11 @@ def quarantine(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     )
 
 
+def filter_ops(rows: DataFrame, ops) -> DataFrame:
+    """Route change rows by op: e.g. ``c,u,d`` to a merge, ``d,u`` to a delete, ``c,u`` to an insert."""
+    return rows.where(F.col("op").isin(*ops))
+
+
 def is_key_change(spec: TableSpec = SALES) -> Column:
     k = spec.key_field
     return (

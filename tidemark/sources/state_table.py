@@ -225,8 +225,11 @@ class StateTable:
         return version
 
     def _written_buckets(self, path: str) -> list[int]:
+        """Bucket numbers of a freshly written folder, from its bucket=<b> folder names."""
+        schema = T.StructType(list(self.stored_schema().fields) + [T.StructField("bucket", T.IntegerType())])
         try:
-            return sorted(r.bucket for r in self.spark.read.parquet(path).select("bucket").distinct().collect())
+            df = self.spark.read.schema(schema).parquet(path)
+            return sorted(r.bucket for r in df.select("bucket").distinct().collect())
         except AnalysisException:
             return []
 
@@ -258,7 +261,8 @@ class StateTable:
         for f in COMMIT_SCHEMA.fields[5:]:
             row[f.name] = stats.get(f.name)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._commits = None
+        if self._commits is not None:
+            self._commits = [*self._commits, T.Row(**{f.name: row[f.name] for f in COMMIT_SCHEMA.fields})]
 
     def commit_row(self, version: int):
         for r in self.commit_rows():

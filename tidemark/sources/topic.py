@@ -150,6 +150,21 @@ class TopicLanding:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.envelope_schema().fields])
 
 
+def land_stream(records: DataFrame, landing: TopicLanding, checkpoint: str, trigger: dict | None = None):
+    """Land a stream of topic records (for example Spark's Kafka source) micro-batch by micro-batch.
+
+    Each micro-batch goes through ``TopicLanding.land``, whose stored offsets
+    make a redelivered batch land nothing twice.  Default trigger: every 60 s.
+    """
+    return (
+        records.writeStream.foreachBatch(lambda batch, _id: TopicLanding(batch.sparkSession, landing.root, landing.spec,
+                                                                         landing.records_per_file).land(batch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "60 seconds"}))
+        .start()
+    )
+
+
 def topic_schema_drift(records: DataFrame) -> DataFrame:
     """Per table topic and image field: records holding it, first and last seen."""
     v = F.col("value").cast("string")

@@ -16,7 +16,7 @@ from tidemark.plans.state_jobs import rebuild_table
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import changelog, stream_path
 from tidemark.sources.tables import flatten_images
-from tidemark.streaming.merge import changelog_stream, run_until_consumed
+from tidemark.streaming.merge import changelog_stream, replay, run_until_consumed
 from tidemark.streaming.monitors import ChangeFeed, ProvinceFigures, dedup_records, op_counts_hourly
 
 
@@ -92,6 +92,6 @@ def changelog_replay_from_offset(spark: SparkSession, tables_dir: str,
     """Rebuild the table, then replay the log onto it from per-partition offsets with a fresh checkpoint."""
     root = fresh_dir(spark, "replay")
     rebuild_table(spark, changelog(spark, tables_dir), f"{root}/table")
-    table = run_until_consumed(spark, stream_path(tables_dir, "change_log"), f"{root}/table",
-                               fresh_dir(spark, "replay-checkpoint"), start_offsets=start_offsets or {})
+    table = replay(spark, stream_path(tables_dir, "change_log"), f"{root}/table", fresh_dir(spark, "replay-checkpoint"),
+                   start_offsets)
     return table.read()
