@@ -71,7 +71,10 @@ def decode(records: DataFrame, spec: TableSpec = SALES) -> DataFrame:
 
 
 def topic_decode(records: DataFrame, spec: TableSpec = SALES) -> DataFrame:
-    return flatten_images(decode(records, spec), spec, meta=["kpartition", "koffset", "ktimestamp", "key_id", "op", "ts_ms"])
+    """Decoded records: position, key, op and time first, then the flattened images."""
+    meta = ["kpartition", "koffset", "ktimestamp", "key_id", "op", "ts_ms"]
+    flat = flatten_images(decode(records, spec), spec, meta=meta)
+    return flat.select(*meta, *[c for c in flat.columns if c not in meta])
 
 
 def as_changelog(decoded: DataFrame) -> DataFrame:
