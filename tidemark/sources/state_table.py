@@ -209,14 +209,21 @@ class StateTable:
             changes.withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
             touched = self._written_buckets(path)
         else:
-            changes = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets))
-            touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
-            if touched:
-                covered = [b for b in touched if b in self.layout()]
-                merged = changes.drop("bucket")
-                if covered:
-                    merged = merge_state(self.stored(buckets=covered), merged, self.spec)
-                merged.withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
+            # The newer rows are a batch's worth; keeping them avoids scanning stored positions twice.
+            changes = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets)).persist()
+            try:
+                touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
+                if touched:
+                    covered = [b for b in touched if b in self.layout()]
+                    merged = changes.drop("bucket")
+                    if covered:
+                        merged = merge_state(self.stored(buckets=covered), merged, self.spec)
+                    (
+                        merged.withColumn("bucket", key_bucket(F.col(k), self.buckets))
+                        .write.partitionBy("bucket").parquet(path)
+                    )
+            finally:
+                changes.unpersist()
         if not touched:
             return None
         if before_commit is not None:
