@@ -57,15 +57,20 @@ def events_per_key_histogram(events: DataFrame, spec: TableSpec = SALES) -> Data
 
 
 def changed_columns_profile(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
-    """Per image field: updates whose before and after values differ (nulls equal)."""
+    """Per image field: updates whose before and after values differ (nulls equal).
+
+    Each record is reduced to one changed flag per field before copies are
+    removed, so the shuffle carries booleans, not row images.
+    """
+    names = spec.field_names
+    flags = [(~F.col(f"before.{n}").eqNullSafe(F.col(f"after.{n}"))).alias(f"c_{i}") for i, n in enumerate(names)]
     ups = distinct_records(
         events.where((F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull())
-        .select(*RECORD_ID, "before", "after")
+        .select(*RECORD_ID, *flags)
     )
-    names = spec.field_names
     wide = ups.agg(
         F.count(F.lit(1)).alias("n_updates"),
-        *[F.count_if(~F.col(f"before.{n}").eqNullSafe(F.col(f"after.{n}"))).alias(f"c_{i}") for i, n in enumerate(names)],
+        *[F.count_if(F.col(f"c_{i}")).alias(f"c_{i}") for i in range(len(names))],
     )
     pairs = F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"c_{i}").alias("n_changed")) for i, n in enumerate(names)])
     return wide.select(F.inline(pairs), "n_updates")
@@ -141,7 +146,9 @@ def late_change_flags(events: DataFrame, spec: TableSpec = SALES, chunk_ms: int
     a per-(key, chunk) summary, so a hot key is spread over many tasks.
     """
     us = F.unix_micros("log_time")
-    recs = distinct_records(keyed_records(events, spec)).select(
+    recs = distinct_records(
+        keyed_records(events, spec).select("id", "topic", "log_partition", "log_offset", "ts_ms", "log_time")
+    ).select(
         "id", "log_partition", "log_offset", "ts_ms", "log_time", us.alias("_us"),
         F.floor(us / F.lit(chunk_ms * 1000)).alias("_chunk"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.conform import utc_day_of_ts
-from tidemark.operators.envelope import POSITION, RECORD_ID, coalesce_flatten, invalid_reason
+from tidemark.operators.envelope import POSITION, RECORD_ID, coalesce_flatten, is_valid
 from tidemark.operators.latest import latest_per_key
 from tidemark.spec import SALES, TableSpec
 
@@ -64,10 +64,9 @@ def assign_to_runs(records: DataFrame, runs_seq: DataFrame, time_col: str = "log
 def run_audit_log(events: DataFrame, runs: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """Per successful run: its new distinct records by op, invalid ones, and their source-time range."""
     seq = successful_runs(runs)
-    recs = events.dropDuplicates(RECORD_ID).select("op", "ts_ms", "log_time", invalid_reason(spec).alias("_bad"),
-                                                    "before", "after")
-    assigned = assign_to_runs(recs.drop("before", "after"), seq)
-    valid = F.col("_bad").isNull()
+    recs = events.select(*RECORD_ID, "op", "ts_ms", "log_time", is_valid(spec).alias("_ok")).dropDuplicates(RECORD_ID)
+    assigned = assign_to_runs(recs, seq)
+    valid = F.col("_ok")
     counts = assigned.groupBy("seq").agg(
         F.count(F.lit(1)).alias("n_records"),
         *[F.count_if(valid & (F.col("op") == o)).alias(f"n_{o}") for o in ("r", "c", "u", "d")],

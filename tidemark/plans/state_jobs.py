@@ -83,10 +83,10 @@ def key_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates that change the key, and whether the new key is live now."""
     events = changelog(spark, tables_dir)
     k = SALES.key_field
-    changes = events.where(is_key_change()).dropDuplicates(RECORD_ID).select(
-        F.col(f"before.{k}").alias("old_id"), F.col(f"after.{k}").alias("new_id"), "ts_ms", "log_partition",
+    changes = events.where(is_key_change()).select(
+        F.col(f"before.{k}").alias("old_id"), F.col(f"after.{k}").alias("new_id"), "ts_ms", "topic", "log_partition",
         "log_offset",
-    )
+    ).dropDuplicates(RECORD_ID).drop("topic")
     live_keys = ap.current_state(events, with_audit=False).select(F.col("id").alias("new_id"), F.lit(True).alias("_l"))
     return changes.join(live_keys, "new_id", "left").select(
         "old_id", "new_id", "ts_ms", "log_partition", "log_offset", F.coalesce("_l", F.lit(False)).alias("new_live")
