@@ -21,6 +21,7 @@ from tidemark.spec import SALES, TableSpec
 
 RAW_COLUMNS = ["key", "value", "topic", "kpartition", "koffset", "ktimestamp"]
 HEARTBEAT_TOPIC = "__heartbeat.cdc1"
+BROADCAST_ROWS = 1_000_000
 
 
 def drop_tombstones(records: DataFrame) -> DataFrame:
@@ -119,9 +120,12 @@ class TopicLanding:
     def land(self, records: DataFrame) -> int:
         """Land records not consumed yet; returns the number landed."""
         done = self.consumed().groupBy("topic", "kpartition").agg(F.max("next_offset").alias("_next"))
+        # One row per topic partition: broadcast it while that count stays small.
+        if done.count() <= BROADCAST_ROWS:
+            done = F.broadcast(done)
         fresh = (
             decode(records, self.spec)
-            .join(F.broadcast(done), ["topic", "kpartition"], "left")
+            .join(done, ["topic", "kpartition"], "left")
             .where(F.col("_next").isNull() | (F.col("koffset") >= F.col("_next")))
             .drop("_next")
         )
