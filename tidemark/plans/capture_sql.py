@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the capture-side and streaming jobs; tests compare each job with it."""
+"""Expected-result SQL (DuckDB) for the capture-side and streaming jobs; tests compare each job with it."""
 
 from __future__ import annotations
 

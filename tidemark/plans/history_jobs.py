@@ -115,9 +115,9 @@ def apply_run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rn.apply_run_health(load(spark, tables_dir, "apply_runs"))
 
 
-def reference_batch_replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def legacy_batch_replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rn.legacy_batch_replay(changelog(spark, tables_dir), load(spark, tables_dir, "apply_runs"))
 
 
-def reference_stream_replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def legacy_stream_replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rn.legacy_stream_replay(changelog(spark, tables_dir), load(spark, tables_dir, "apply_runs"))

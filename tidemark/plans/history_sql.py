@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs in ``history_jobs``; tests compare each job with it.
+"""Expected-result SQL (DuckDB) for the jobs in ``history_jobs``; tests compare each job with it.
 
 The queries restate the rules directly, without the jobs' shortcuts: the daily
 trend rebuilds the state once per day, and run versions filter by arrival.

@@ -1,6 +1,6 @@
-"""DuckDB SQL building blocks for the reference queries that check the jobs.
+"""DuckDB SQL building blocks for the queries that state the jobs' expected results.
 
-Each reference query is plain SQL over the input tables registered as views
+Each such query is plain SQL over the input tables registered as views
 under their own names (``change_log``, ``watermarks``, ...).  The fragments
 below state the shared rules once: which records are valid change events,
 their keys and positions, and the conformed current state.

@@ -199,9 +199,9 @@ def tombstone_purge(spark: SparkSession, tables_dir: str, now_ms: int | None = N
 
 # --- legacy rule sets ------------------------------------------------------------------------------
 
-def reference_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def legacy_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.legacy_stream_merge_empty(changelog(spark, tables_dir))
 
 
-def reference_batch_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+def legacy_batch_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.legacy_batch_apply(load(spark, tables_dir, "replica_rows"), changelog(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs in ``state_jobs``; tests compare each job with it."""
+"""Expected-result SQL (DuckDB) for the jobs in ``state_jobs``; tests compare each job with it."""
 
 from __future__ import annotations
 
@@ -106,14 +106,14 @@ TOMBSTONE_PURGE_SQL = with_valid(
 WHERE op <> 'd' OR ts_ms >= (SELECT CAST(floor(epoch_us(max(log_time)) / 1000) AS BIGINT) FROM change_log) - 86400000"""
 )
 
-REFERENCE_STREAM_MERGE_SQL = f"""
+LEGACY_STREAM_MERGE_SQL = f"""
 SELECT {', '.join(STATE_COLS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, log_offset DESC, log_partition DESC) AS rn
   FROM ({coalesced()}) WHERE id IS NOT NULL AND op IN ('c', 'u', 'd'))
 WHERE rn = 1 AND op = 'c'
 """
 
-REFERENCE_BATCH_APPLY_SQL = f"""
+LEGACY_BATCH_APPLY_SQL = f"""
 WITH kept AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, log_offset DESC, log_partition DESC) AS rn
