@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.conform import MS_PER_DAY, cast_field, day_start_ms, epoch_ms_to_date
+from tidemark.functions.conform import cast_field, epoch_ms_to_date
 from tidemark.operators.apply import current_state
 from tidemark.operators.envelope import POSITION, change_rows, conformed_columns, image_column
 from tidemark.operators.latest import latest_per_key
@@ -32,13 +32,6 @@ def state_at_arrival(events: DataFrame, seen_by, spec: TableSpec = SALES) -> Dat
     return current_state(seen, spec, with_audit=False)
 
 
-def _payload_equal(a: str, b: str, spec: TableSpec) -> F.Column:
-    cond = F.lit(True)
-    for c in spec.payload_columns:
-        cond = cond & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return cond
-
-
 def changed_columns(left: str, right: str, spec: TableSpec = SALES) -> F.Column:
     """Names of payload columns that differ between two row structs (nulls equal), in column order."""
     return F.array_compact(
@@ -170,8 +163,3 @@ def province_units_daily_asof(events: DataFrame, spec: TableSpec = SALES) -> Dat
         )
         .select(F.date_from_unix_date("d").alias("day"), "province", "lines", "units")
     )
-
-
-def day_cutoffs(day_col: F.Column) -> F.Column:
-    """Cutoff at the start of the following UTC day."""
-    return day_start_ms(day_col) + F.lit(MS_PER_DAY)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.conform import utc_day_of_ts, utc_hour_of_ts
+from tidemark.functions.conform import utc_hour_of_ts
 from tidemark.operators.envelope import RECORD_ID, change_rows, valid_events, with_reason
+from tidemark.operators.latest import latest_per_key
 from tidemark.spec import SALES, TableSpec
 
 
@@ -203,13 +204,27 @@ def duplicate_delivery_report(events: DataFrame) -> DataFrame:
     )
 
 
-def run_day(ts: F.Column) -> F.Column:
-    return utc_day_of_ts(ts)
-
-
 def quarantine_counts(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """Distinct invalid records per reason."""
     return (
         with_reason(events, spec).where(F.col("reason").isNotNull())
         .groupBy("reason").agg(record_count().alias("n_records"))
     )
+
+
+def key_lifecycle(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+    """Per key: first and last source time, distinct records, deletes, and whether it is live now.
+
+    A key change counts for both keys (a delete for the old one).  Counts are
+    partial aggregations and the live flag comes from the newest-per-key pick;
+    both come out partitioned by key, so joining them adds no shuffle.
+    """
+    rows = keyed_records(events, spec, both_keys=True)
+    stats = rows.groupBy("id").agg(
+        F.min("ts_ms").alias("first_ts_ms"),
+        F.max("ts_ms").alias("last_ts_ms"),
+        record_count().alias("n_events"),
+        F.count_distinct(F.when(F.col("op") == "d", F.struct(*RECORD_ID))).alias("n_deletes"),
+    )
+    last = latest_per_key(rows.select("id", "op", "ts_ms", "log_offset", "log_partition", "topic"))
+    return stats.join(last.select("id", (F.col("op") != "d").alias("live")), "id")

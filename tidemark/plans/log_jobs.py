@@ -86,3 +86,8 @@ def changes_since_watermark(spark: SparkSession, tables_dir: str, table_name: st
 def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct invalid records per quarantine reason, to watch capture quality."""
     return pr.quarantine_counts(changelog(spark, tables_dir))
+
+
+def key_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key: first and last change, number of changes and deletes, and whether it is live."""
+    return pr.key_lifecycle(changelog(spark, tables_dir))

@@ -138,3 +138,11 @@ SELECT reason, count(DISTINCT (topic, log_partition, log_offset)) AS n_records F
   FROM (SELECT *, CASE WHEN op = 'd' THEN "before" ELSE "after" END AS img FROM change_log)
 ) WHERE reason IS NOT NULL GROUP BY reason
 """
+
+KEY_LIFECYCLE_SQL = with_valid(
+    """SELECT s.id, first_ts_ms, last_ts_ms, n_events, n_deletes, (l.op <> 'd') AS live FROM (
+  SELECT id, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms,
+         count(DISTINCT (topic, log_partition, log_offset)) AS n_events,
+         count(DISTINCT CASE WHEN op = 'd' THEN (topic, log_partition, log_offset) END) AS n_deletes
+  FROM crow GROUP BY id) s JOIN latest l ON l.id = s.id"""
+)
