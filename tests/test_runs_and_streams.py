@@ -172,3 +172,27 @@ def test_chunked_key_windows_do_not_depend_on_chunk_size(spark, odd, chunk_ms):
     events = changelog(spark, odd)
     assert_same(key_versions(events, chunk_ms=chunk_ms), duck(odd), history_sql.SCD2_KEY_HISTORY_SQL)
     assert_same(late_change_flags(events, chunk_ms=chunk_ms), duck(odd), log_sql.LATE_CHANGE_FLAGS_SQL)
+
+
+def test_stream_merge_with_delta_commits_and_compaction(spark, sf0001):
+    from tidemark.streaming.monitors import ProvinceFigures
+    from tidemark.operators.serving import province_sales_now
+
+    rows = [r.asDict(recursive=True) for r in changelog(spark, sf0001).collect()]
+    random.Random(11).shuffle(rows)
+    root = tempfile.mkdtemp(prefix="delta-log-")
+    write_files(spark, root, [rows[i::6] for i in range(6)])
+    work = tempfile.mkdtemp(prefix="delta-")
+    figures = ProvinceFigures(spark, f"{work}/figures")
+    table = run_until_consumed(
+        spark, f"{root}/*", f"{work}/table", f"{work}/ckpt", max_files=1, publish=False, delta_commits=True,
+        compact_after=3, on_commit=lambda t, v: ProvinceFigures(t.spark, figures.root).update(t, v),
+    )
+    table.refresh()
+    kinds = [r.kind for r in table.commit_rows()]
+    assert "delta" in kinds and kinds.count("rewrite") >= 2
+    want = current_state(changelog(spark, sf0001))
+    assert _state_keys(table.read()) == _state_keys(want)
+    for v in range(1, table.version() + 1):
+        assert table.stored(v).groupBy("id").count().where("count > 1").count() == 0
+    assert sorted(map(tuple, figures.read().collect())) == sorted(map(tuple, province_sales_now(want).collect()))

@@ -14,6 +14,12 @@ is never read, and a retry simply writes a new attempt folder.  The table at
 version ``v`` is, for every bucket, the newest committed folder at or below
 ``v`` that holds that bucket.
 
+A commit can instead be a *delta*: only the rows that changed are written,
+into a delta folder for their buckets, so a small batch costs a small write
+however large the table is.  Readers of a bucket then take each key's newest
+row across its last rewrite and the deltas after it, and ``compact`` folds the
+deltas back into plain bucket folders once enough have piled up.
+
 Stored rows keep deleted keys (``_deleted``) and every key's position, so
 late events cannot overwrite newer rows or revive deletes.  There is one writer
 at a time, as with a scheduled job that allows a single active run; this is an
@@ -33,6 +39,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.conform import key_bucket
 from tidemark.operators.apply import STATE_META, merge_state
+from tidemark.operators.latest import latest_per_key
 from tidemark.spec import SALES, TableSpec
 
 COMMIT_SCHEMA = T.StructType(
@@ -52,9 +59,13 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("n_invalid", T.LongType(), True),
         T.StructField("min_ts_ms", T.LongType(), True),
         T.StructField("max_ts_ms", T.LongType(), True),
+        T.StructField("kind", T.StringType(), True),
     ]
 )
 
+REWRITE = "rewrite"
+DELTA = "delta"
+
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
@@ -112,22 +123,33 @@ class StateTable:
         last = self.last_commit()
         return 0 if last is None else last.version
 
-    def layout(self, version: int | None = None) -> dict[int, str]:
-        """Bucket -> committed folder holding it at ``version`` (default: latest)."""
-        out: dict[int, str] = {}
+    def layout(self, version: int | None = None) -> dict[int, tuple[str | None, list[str]]]:
+        """Bucket -> (folder of its last rewrite, later delta folders) at ``version`` (default: latest)."""
+        out: dict[int, tuple[str | None, list[str]]] = {}
         for row in self.commit_rows():
             if version is not None and row.version > version:
                 break
             for b in row.buckets:
-                out[b] = row.path
+                if row.kind == DELTA:
+                    base, deltas = out.get(b, (None, []))
+                    out[b] = (base, [*deltas, row.path])
+                else:
+                    out[b] = (row.path, [])
         return out
 
+    @staticmethod
+    def _bucket_paths(entry: tuple[str | None, list[str]], b: int) -> list[str]:
+        base, deltas = entry
+        return ([f"{base}/bucket={b}"] if base else []) + [f"{d}/bucket={b}" for d in deltas]
+
     # -- reads --------------------------------------------------------------------------------
     def stored(self, version: int | None = None, buckets: list[int] | None = None,
                with_bucket: bool = False) -> DataFrame:
         """Stored rows, deleted keys included, at a version; optionally only some buckets.
 
-        ``with_bucket`` adds the bucket each row was read from.
+        Buckets with delta folders are read together with them and reduced to
+        each key's newest row (delta rows are always newer than what they
+        replace).  ``with_bucket`` adds the bucket each row was read from.
         """
         lay = self.layout(version)
         wanted = sorted(lay) if buckets is None else [b for b in sorted(set(buckets)) if b in lay]
@@ -136,14 +158,22 @@ class StateTable:
             empty = _empty(self.spark, schema)
             return empty.withColumn("bucket", F.lit(None).cast("int")) if with_bucket else empty
         if not with_bucket:
-            return self.spark.read.schema(schema).parquet(*[f"{lay[b]}/bucket={b}" for b in wanted])
-        parts = [self.spark.read.schema(schema).parquet(f"{lay[b]}/bucket={b}").withColumn("bucket", F.lit(b))
-                 for b in wanted]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out = self.spark.read.schema(schema).parquet(*[p for b in wanted for p in self._bucket_paths(lay[b], b)])
+        else:
+            parts = [
+                self.spark.read.schema(schema).parquet(*self._bucket_paths(lay[b], b)).withColumn("bucket", F.lit(b))
+                for b in wanted
+            ]
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+        if any(lay[b][1] for b in wanted):
+            out = latest_per_key(out, self.spec.key, order=STATE_META[:3])
         return out
 
+    def deltas_per_bucket(self) -> dict[int, int]:
+        return {b: len(d) for b, (_, d) in self.layout().items()}
+
     def read(self, version: int | None = None, with_audit: bool = True) -> DataFrame:
         """Live rows with the public columns."""
         cols = self.spec.state_columns + (["last_updated"] if with_audit else [])
@@ -179,9 +209,13 @@ class StateTable:
         )
 
     def commit(self, incoming: DataFrame, run_id: str | None = None, stats: dict | None = None,
-               full: bool = False, before_commit=None) -> int | None:
+               full: bool = False, before_commit=None, delta: bool = False) -> int | None:
         """Merge state rows into the table and commit a new version.
 
+        With ``delta`` only the rows that changed are written, as a delta
+        folder for their buckets (merge on read); otherwise each touched bucket
+        is rewritten with the changes merged in (copy on write).
+
         ``before_commit(version)`` runs after the data write and before the
         commit row, for instrumentation.  ``incoming`` holds at most one state
         row per key (see
@@ -213,7 +247,9 @@ class StateTable:
             changes = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets)).persist()
             try:
                 touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
-                if touched:
+                if touched and delta:
+                    changes.write.partitionBy("bucket").parquet(path)
+                elif touched:
                     covered = [b for b in touched if b in self.layout()]
                     merged = changes.drop("bucket")
                     if covered:
@@ -228,9 +264,24 @@ class StateTable:
             return None
         if before_commit is not None:
             before_commit(version)
+        stats["kind"] = DELTA if (delta and not fresh) else REWRITE
         self._append_commit(version, path, touched, run_id, stats)
         return version
 
+    def compact(self, min_deltas: int = 1, buckets: list[int] | None = None) -> int | None:
+        """Rewrite buckets holding at least ``min_deltas`` delta folders into plain bucket folders."""
+        targets = [b for b, n in sorted(self.deltas_per_bucket().items())
+                   if n >= min_deltas and (buckets is None or b in buckets)]
+        if not targets:
+            return None
+        k = self.spec.key
+        rows = self.stored(buckets=targets)
+        version = self.version() + 1
+        path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
+        self._append_commit(version, path, targets, f"compact-{version}", {"kind": REWRITE})
+        return version
+
     def _written_buckets(self, path: str) -> list[int]:
         """Bucket numbers of a freshly written folder, from its bucket=<b> folder names."""
         schema = T.StructType(list(self.stored_schema().fields) + [T.StructField("bucket", T.IntegerType())])
@@ -254,7 +305,7 @@ class StateTable:
         empty_buckets = [b for b in range(self.buckets) if b not in present]
         for b in empty_buckets:
             _empty(self.spark, self.stored_schema()).write.parquet(f"{path}/bucket={b}")
-        self._append_commit(version, path, list(range(self.buckets)), run_id, dict(stats or {}))
+        self._append_commit(version, path, list(range(self.buckets)), run_id, {**(stats or {}), "kind": REWRITE})
         return version
 
     def _append_commit(self, version: int, path: str, buckets: list[int], run_id: str | None, stats: dict) -> None:

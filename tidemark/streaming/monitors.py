@@ -59,10 +59,18 @@ class ProvinceFigures:
     SCHEMA = "province string, lines bigint, units_sum bigint, n_units bigint"
 
     def at(self, version: int) -> DataFrame:
+        """Figures as of ``version``: the newest figures written at or before it.
+
+        Versions that changed no rows (compactions) have no figures of their own.
+        """
         try:
-            df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/version={version}")
+            df = self.spark.read.parquet(self.root)
         except AnalysisException:
             return self.spark.createDataFrame([], self.SCHEMA)
+        row = df.where(F.col("version") <= version).agg(F.max("version")).first()[0]
+        if row is None:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        df = df.where(F.col("version") == row)
         first = df.agg(F.min("attempt")).first()[0]
         return df.where(F.col("attempt") == F.lit(first)).select("province", "lines", "units_sum", "n_units")
 
