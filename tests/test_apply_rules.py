@@ -112,3 +112,24 @@ def test_delete_then_insert_keeps_duplicates(spark):
     target = current_state(frame(spark, [event("c", 1, 1, 5), event("c", 2, 1, 5)]), with_audit=False)
     out = legacy_batch_apply(target, frame(spark, [event("c", 1, 2, 7), event("u", 2, 2, 8), event("d", 3, 2, 1)]))
     assert sorted((r.id, r.quantity) for r in out.collect()) == [(1, 5), (1, 7), (2, 8)]
+
+
+def test_versions_and_commit_times(spark):
+    import datetime as dt
+
+    table = StateTable(spark, tempfile.mkdtemp(prefix="versions-"))
+    t1 = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+    t2 = dt.datetime(2024, 3, 2, 12, tzinfo=dt.timezone.utc)
+    for i, (rows, at) in enumerate([([event("c", 1, 1, 5), event("c", 2, 1, 6)], t1), ([event("u", 1, 2, 7)], t2)]):
+        incoming = state_rows(latest_per_key(change_rows(frame(spark, rows))))
+        table.refresh().commit(incoming, run_id=f"v{i}", stats={"committed_at": at})
+    table.refresh()
+
+    def q(df):
+        return sorted((r.id, r.quantity) for r in df.collect())
+
+    assert q(table.read(1)) == [(1, 5), (2, 6)]
+    assert q(table.read(2)) == [(1, 7), (2, 6)]
+    assert q(table.read_as_of(t1 + dt.timedelta(hours=1))) == [(1, 5), (2, 6)]
+    assert q(table.read_as_of(t2)) == [(1, 7), (2, 6)]
+    assert table.read_as_of(t1 - dt.timedelta(seconds=1)).count() == 0

@@ -181,7 +181,7 @@ class StateTable:
 
     def read_as_of(self, at: dt.datetime) -> DataFrame:
         """Live rows as readers saw them at a wall-clock time (commit time)."""
-        versions = [r.version for r in self.commit_rows() if r.committed_at <= at]
+        versions = [r.version for r in self.commit_rows() if r.committed_at.timestamp() <= at.timestamp()]
         if not versions:
             return _empty(self.spark, self.spec.state_schema())
         return self.read(max(versions))
