@@ -33,7 +33,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,9 +239,11 @@ class StateTable:
         version = self.version() + 1
         path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
         if fresh:
-            # Nothing to merge with: write the rows, then read the bucket numbers from the folder names.
-            changes.withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
-            touched = self._written_buckets(path)
+            # Nothing to merge with: write the rows, observing the (at most n) bucket numbers on the way.
+            seen = Observation(f"buckets-{uuid.uuid4().hex[:8]}")
+            rows = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets))
+            rows.observe(seen, F.collect_set("bucket").alias("b")).write.partitionBy("bucket").parquet(path)
+            touched = sorted(seen.get.get("b") or [])
         else:
             # The newer rows are a batch's worth; keeping them avoids scanning stored positions twice.
             changes = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets)).persist()
