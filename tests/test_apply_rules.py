@@ -133,3 +133,19 @@ def test_versions_and_commit_times(spark):
     assert q(table.read_as_of(t1 + dt.timedelta(hours=1))) == [(1, 5), (2, 6)]
     assert q(table.read_as_of(t2)) == [(1, 7), (2, 6)]
     assert table.read_as_of(t1 - dt.timedelta(seconds=1)).count() == 0
+
+
+def test_a_run_rewrites_only_the_buckets_it_touches(spark):
+    from tidemark.functions.conform import key_bucket
+
+    table = StateTable(spark, tempfile.mkdtemp(prefix="buckets-"))
+    first = [event("c", i, 1, i) for i in range(1, 200)]
+    table.commit(state_rows(latest_per_key(change_rows(frame(spark, first)))), run_id="all")
+    before = table.refresh().layout()
+    table.commit(state_rows(latest_per_key(change_rows(frame(spark, [event("u", 7, 2, 70)])))), run_id="one")
+    after = table.refresh().layout()
+    b7 = spark.range(1).select(key_bucket(F.lit(7).cast("bigint"), 16)).first()[0]
+    assert table.last_commit().buckets == [b7]
+    assert {b: p for b, p in after.items() if b != b7} == {b: p for b, p in before.items() if b != b7}
+    assert after[b7] != before[b7]
+    assert {r.id: r.quantity for r in table.read().collect()}[7] == 70
