@@ -158,3 +158,26 @@ def test_landing_a_stream_of_records(spark, sf001):
     batch.land(load(spark, sf001, "topic_records"))
     assert sorted(map(tuple, landing.read().select(*RECORD_ID).collect())) == sorted(
         map(tuple, batch.read().select(*RECORD_ID).collect()))
+
+
+def test_net_changes_match_the_two_states_for_several_cutoffs(spark, odd):
+    from tidemark.operators.history import net_changes_between
+
+    events = changelog(spark, odd)
+    lo, hi = events.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+    cols = SALES.payload_columns
+    for t1, t2 in [(lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3), (lo, hi + 1), (lo + 86_400_000, lo + 86_400_001)]:
+        s1 = {r.id: r for r in current_state(events.where(F.col("ts_ms") < t1), with_audit=False).collect()}
+        s2 = {r.id: r for r in current_state(events.where(F.col("ts_ms") < t2), with_audit=False).collect()}
+        want = {}
+        for k in s1.keys() | s2.keys():
+            if k not in s1:
+                want[k] = ("insert", [])
+            elif k not in s2:
+                want[k] = ("delete", [])
+            else:
+                diff = [c for c in cols if s1[k][c] != s2[k][c]]
+                if diff:
+                    want[k] = ("update", diff)
+        got = {r.id: (r.change, list(r.changed_columns)) for r in net_changes_between(events, t1, t2).collect()}
+        assert got == want

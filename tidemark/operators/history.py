@@ -96,22 +96,31 @@ def key_versions(events: DataFrame, spec: TableSpec = SALES, chunk_ms: int = 86_
 
 
 def net_changes_between(events: DataFrame, t1_ms: int, t2_ms: int, spec: TableSpec = SALES) -> DataFrame:
-    """Net change per key between two source-time cutoffs: insert, delete or update."""
-    k = spec.key
-    s1 = current_state(events.where(F.col("ts_ms") < F.lit(t1_ms)), spec, with_audit=False)
-    s2 = current_state(events.where(F.col("ts_ms") < F.lit(t2_ms)), spec, with_audit=False)
-    a = s1.select(F.col(k), F.struct(*spec.payload_columns).alias("a"))
-    b = s2.select(F.col(k), F.struct(*spec.payload_columns).alias("b"))
-    j = a.join(b, k, "full_outer")
-    change = (
-        F.when(F.col("a").isNull(), F.lit("insert"))
-        .when(F.col("b").isNull(), F.lit("delete"))
-        .when(~F.col("a").eqNullSafe(F.col("b")), F.lit("update"))
+    """Net change per key between two source-time cutoffs: insert, delete or update.
+
+    One scan and one grouping by key give both states: each key's newest
+    event before ``t2_ms``, and its newest event before ``t1_ms`` (``max_by``
+    ignores rows whose ordering is null).  The grouping aggregates partially
+    before the shuffle, so a hot key sends one row per task.
+    """
+    rows = change_rows(events.where(F.col("ts_ms") < F.lit(t2_ms)), spec)
+    payload = F.struct(*[c for c, f in zip(conformed_columns(spec), spec.fields) if f.name != spec.key_field])
+    value = F.struct((F.col("op") == "d").alias("deleted"), payload.alias("p"))
+    pos = F.struct("ts_ms", "log_offset", "log_partition", "topic")
+    early = F.col("ts_ms") < F.lit(t1_ms)
+    both = rows.groupBy("id").agg(
+        F.max_by(F.when(early, value), F.when(early, pos)).alias("s1"),
+        F.max_by(value, pos).alias("s2"),
     )
-    cols = F.when(change == "update", changed_columns("a", "b", spec)).otherwise(F.array().cast("array<string>"))
-    return j.select(F.col(k).alias("id"), change.alias("change"), cols.alias("changed_columns")).where(
-        F.col("change").isNotNull()
+    live1 = F.col("s1").isNotNull() & ~F.col("s1.deleted")
+    live2 = F.col("s2").isNotNull() & ~F.col("s2.deleted")
+    change = (
+        F.when(~live1 & live2, F.lit("insert"))
+        .when(live1 & ~live2, F.lit("delete"))
+        .when(live1 & live2 & ~F.col("s1.p").eqNullSafe(F.col("s2.p")), F.lit("update"))
     )
+    cols = F.when(change == "update", changed_columns("s1.p", "s2.p", spec)).otherwise(F.array().cast("array<string>"))
+    return both.select("id", change.alias("change"), cols.alias("changed_columns")).where(F.col("change").isNotNull())
 
 
 def province_units_daily_asof(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
