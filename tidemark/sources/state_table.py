@@ -12,7 +12,8 @@ the folder, the buckets, the batch watermark and the run's counts.  Readers
 only follow commit rows, so output of an attempt that failed before its commit
 is never read, and a retry simply writes a new attempt folder.  The table at
 version ``v`` is, for every bucket, the newest committed folder at or below
-``v`` that holds that bucket.
+``v`` that holds that bucket.  Only the newest commit row and, per bucket, its
+last rewrite and later deltas are brought to the driver.
 
 A commit can instead be a *delta*: only the rows that changed are written,
 into a delta folder for their buckets, so a small batch costs a small write
@@ -23,8 +24,7 @@ deltas back into plain bucket folders once enough have piled up.
 Stored rows keep deleted keys (``_deleted``) and every key's position, so
 late events cannot overwrite newer rows or revive deletes.  There is one writer
 at a time, as with a scheduled job that allows a single active run; this is an
-output layout, not a table format with locks or manifests.  Only commit rows
-and bucket numbers are ever brought to the driver.
+output layout, not a table format with locks or manifests.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ class StateTable:
         self.root = root.rstrip("/")
         self.spec = spec
         self.buckets = buckets or spec.buckets
-        self._commits: list | None = None
+        self._last = self._unset
+        self._layouts: dict[int, dict] = {}
 
     # -- layout -------------------------------------------------------------------------------
     @property
@@ -103,38 +104,68 @@ class StateTable:
             return _empty(self.spark, COMMIT_SCHEMA)
 
     def commit_rows(self) -> list:
-        """Commit rows in version order; read once per handle and kept until the next commit."""
-        if self._commits is None:
-            self._commits = sorted(self.commits().collect(), key=lambda r: r.version)
-        return self._commits
+        """All commit rows in version order (for inspection; jobs use the bounded lookups below)."""
+        return sorted(self.commits().collect(), key=lambda r: r.version)
 
     def refresh(self) -> "StateTable":
-        self._commits = None
+        self._last = self._unset
+        self._layouts = {}
         return self
 
-    def exists(self) -> bool:
-        return bool(self.commit_rows())
+    _unset = object()
 
     def last_commit(self):
-        rows = self.commit_rows()
-        return rows[-1] if rows else None
+        """The newest commit row, or None; one row is read, kept until the next commit."""
+        if getattr(self, "_last", self._unset) is self._unset:
+            self._last = self.commits().orderBy(F.col("version").desc()).first()
+        return self._last
+
+    def exists(self) -> bool:
+        return self.last_commit() is not None
 
     def version(self) -> int:
         last = self.last_commit()
         return 0 if last is None else last.version
 
+    def has_run(self, run_id: str) -> bool:
+        """Whether a commit with this run id exists (a redelivered batch)."""
+        return self.exists() and bool(self.commits().where(F.col("run_id") == F.lit(run_id)).limit(1).collect())
+
+    def commit_row(self, version: int):
+        return self.commits().where(F.col("version") == F.lit(version)).first()
+
     def layout(self, version: int | None = None) -> dict[int, tuple[str | None, list[str]]]:
-        """Bucket -> (folder of its last rewrite, later delta folders) at ``version`` (default: latest)."""
+        """Bucket -> (folder of its last rewrite, later delta folders) at ``version`` (default: latest).
+
+        Worked out with Spark: only each bucket's last rewrite and the deltas
+        after it reach the driver, so the cost does not grow with the number
+        of commits.
+        """
+        key = self.version() if version is None else version
+        cache = getattr(self, "_layouts", None)
+        if cache is None:
+            cache = self._layouts = {}
+        if key in cache:
+            return cache[key]
+        if key == 0:
+            return {}
+        c = self.commits().where(F.col("version") <= F.lit(key))
+        per = c.select("version", "path", "kind", F.explode("buckets").alias("b"))
+        base = per.where(F.coalesce(F.col("kind"), F.lit(REWRITE)) != DELTA).groupBy("b").agg(
+            F.max("version").alias("bv")
+        )
+        keep = per.join(base, "b", "left").where(
+            (F.col("version") == F.col("bv"))
+            | ((F.col("kind") == DELTA) & (F.col("bv").isNull() | (F.col("version") > F.col("bv"))))
+        )
         out: dict[int, tuple[str | None, list[str]]] = {}
-        for row in self.commit_rows():
-            if version is not None and row.version > version:
-                break
-            for b in row.buckets:
-                if row.kind == DELTA:
-                    base, deltas = out.get(b, (None, []))
-                    out[b] = (base, [*deltas, row.path])
-                else:
-                    out[b] = (row.path, [])
+        for row in sorted(keep.select("b", "version", "path", "kind").collect(), key=lambda r: r.version):
+            if row.kind == DELTA:
+                b_base, deltas = out.get(row.b, (None, []))
+                out[row.b] = (b_base, [*deltas, row.path])
+            else:
+                out[row.b] = (row.path, [])
+        cache[key] = out
         return out
 
     @staticmethod
@@ -181,10 +212,11 @@ class StateTable:
 
     def read_as_of(self, at: dt.datetime) -> DataFrame:
         """Live rows as readers saw them at a wall-clock time (commit time)."""
-        versions = [r.version for r in self.commit_rows() if r.committed_at.timestamp() <= at.timestamp()]
-        if not versions:
+        at_us = int(at.timestamp() * 1_000_000)
+        v = self.commits().where(F.unix_micros("committed_at") <= F.lit(at_us)).agg(F.max("version")).first()[0]
+        if v is None:
             return _empty(self.spark, self.spec.state_schema())
-        return self.read(max(versions))
+        return self.read(v)
 
     # -- writes -------------------------------------------------------------------------------
     def newer_than_stored(self, incoming: DataFrame, buckets: list[int] | None = None) -> DataFrame:
@@ -225,7 +257,7 @@ class StateTable:
         changes nothing.
         """
         stats = dict(stats or {})
-        if run_id is not None and any(r.run_id == run_id for r in self.commit_rows()):
+        if run_id is not None and self.has_run(run_id):
             return None
         k = self.spec.key
         cols = [*self.spec.state_columns, "last_updated", *STATE_META]
@@ -295,7 +327,7 @@ class StateTable:
 
     def replace_all(self, rows: DataFrame, run_id: str | None = None, stats: dict | None = None) -> int | None:
         """Commit ``rows`` as the whole table: every bucket is rewritten from them."""
-        if run_id is not None and any(r.run_id == run_id for r in self.commit_rows()):
+        if run_id is not None and self.has_run(run_id):
             return None
         k = self.spec.key
         cols = [*self.spec.state_columns, "last_updated", *STATE_META]
@@ -321,14 +353,17 @@ class StateTable:
         for f in COMMIT_SCHEMA.fields[5:]:
             row[f.name] = stats.get(f.name)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
-        if self._commits is not None:
-            self._commits = [*self._commits, T.Row(**{f.name: row[f.name] for f in COMMIT_SCHEMA.fields})]
-
-    def commit_row(self, version: int):
-        for r in self.commit_rows():
-            if r.version == version:
-                return r
-        return None
+        prev_layout = {} if version == 1 else self._layouts.get(version - 1)
+        self._last = T.Row(**{f.name: row[f.name] for f in COMMIT_SCHEMA.fields})
+        if prev_layout is not None:
+            nxt = dict(prev_layout)
+            for b in buckets:
+                if row["kind"] == DELTA:
+                    b_base, deltas = nxt.get(b, (None, []))
+                    nxt[b] = (b_base, [*deltas, path])
+                else:
+                    nxt[b] = (path, [])
+            self._layouts[version] = nxt
 
     def version_rows(self, version: int) -> tuple[DataFrame, DataFrame]:
         """Stored rows of the buckets commit ``version`` rewrote: before it and after it."""
