@@ -110,6 +110,7 @@ class StateTable:
     def refresh(self) -> "StateTable":
         self._last = self._unset
         self._layouts = {}
+        self._runs = {}
         return self
 
     _unset = object()
@@ -128,8 +129,13 @@ class StateTable:
         return 0 if last is None else last.version
 
     def has_run(self, run_id: str) -> bool:
-        """Whether a commit with this run id exists (a redelivered batch)."""
-        return self.exists() and bool(self.commits().where(F.col("run_id") == F.lit(run_id)).limit(1).collect())
+        """Whether a commit with this run id exists (a redelivered batch); answers are kept per handle."""
+        runs = self.__dict__.setdefault("_runs", {})
+        if run_id not in runs:
+            runs[run_id] = self.exists() and bool(
+                self.commits().where(F.col("run_id") == F.lit(run_id)).limit(1).collect()
+            )
+        return runs[run_id]
 
     def commit_row(self, version: int):
         return self.commits().where(F.col("version") == F.lit(version)).first()
@@ -353,6 +359,8 @@ class StateTable:
         for f in COMMIT_SCHEMA.fields[5:]:
             row[f.name] = stats.get(f.name)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+        if run_id is not None:
+            self.__dict__.setdefault("_runs", {})[run_id] = True
         prev_layout = {} if version == 1 else self._layouts.get(version - 1)
         self._last = T.Row(**{f.name: row[f.name] for f in COMMIT_SCHEMA.fields})
         if prev_layout is not None:
