@@ -38,6 +38,12 @@ def publish_view(spark: SparkSession, state: DataFrame, name: str = FACT_SALES,
     fact_sales(state, spec).createOrReplaceTempView(name)
 
 
+def publish_global_view(spark: SparkSession, state: DataFrame, name: str = FACT_SALES, spec: TableSpec = SALES) -> str:
+    """Expose the serving projection to every session of the application, as ``global_temp.<name>``."""
+    fact_sales(state, spec).createOrReplaceGlobalTempView(name)
+    return f"global_temp.{name}"
+
+
 def sales_summary(state: DataFrame, dims: list[str], distinct: dict[str, str] | None = None) -> DataFrame:
     """Lines (live keys) and units (sum of non-null quantity) per group of ``dims``.
 

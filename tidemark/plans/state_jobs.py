@@ -18,6 +18,7 @@ from tidemark.operators import serving as sv
 from tidemark.operators.envelope import RECORD_ID, change_rows, coalesce_flatten, conform, is_key_change, quarantine
 from tidemark.operators.latest import latest_per_key
 from tidemark.session import fresh_dir
+from tidemark.sources.jdbc import publish_serving_table
 from tidemark.sources.state_table import StateTable
 from tidemark.sources.tables import changelog, flatten_images, load
 from tidemark.spec import SALES, TableSpec
@@ -102,6 +103,21 @@ def fact_sales_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(sv.FACT_SALES)
 
 
+def serving_view_publish(spark: SparkSession, tables_dir: str, jdbc_url: str | None = None,
+                         jdbc_properties: dict | None = None) -> DataFrame:
+    """Rebuild the table and publish FACT_SALES over its files for other sessions and, given a URL, a database.
+
+    The view is a global temporary view, so every session of the application
+    (a serving endpoint, a notebook) reads the same committed files; with
+    ``jdbc_url`` the projection is also written to the serving database.
+    """
+    table = rebuild_table(spark, changelog(spark, tables_dir), fresh_dir(spark, "state"))
+    name = sv.publish_global_view(spark, table.read())
+    if jdbc_url is not None:
+        publish_serving_table(table.read(), jdbc_url, properties=jdbc_properties)
+    return spark.table(name)
+
+
 def province_sales_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.province_sales_now(state(spark, tables_dir))
 
