@@ -196,3 +196,11 @@ def test_stream_merge_with_delta_commits_and_compaction(spark, sf0001):
     for v in range(1, table.version() + 1):
         assert table.stored(v).groupBy("id").count().where("count > 1").count() == 0
     assert sorted(map(tuple, figures.read().collect())) == sorted(map(tuple, province_sales_now(want).collect()))
+
+
+@pytest.mark.parametrize("offsets", [None, {0: 100, 1: 40, 3: 10**9}])
+def test_replay_from_offsets_equals_the_rebuild(spark, sf0001, offsets):
+    from tidemark.streaming.jobs import changelog_replay_from_offset
+
+    got = changelog_replay_from_offset(spark, sf0001, offsets)
+    assert _state_keys(got) == _state_keys(current_state(changelog(spark, sf0001)))
