@@ -181,3 +181,29 @@ def test_net_changes_match_the_two_states_for_several_cutoffs(spark, odd):
                     want[k] = ("update", diff)
         got = {r.id: (r.change, list(r.changed_columns)) for r in net_changes_between(events, t1, t2).collect()}
         assert got == want
+
+
+def test_topic_decode_odd_records(spark):
+    import datetime as dt
+
+    from tidemark.sources.topic import topic_decode
+
+    ts = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    topic = SALES.topic
+    # Made-up records for the test: a good update carrying an extra column, an unparsable value,
+    # a record without a key, a tombstone and a record of another topic.
+    good = b'{"before": null, "after": {"ID": 7, "QUANTITY": 12, "DISCOUNT_PCT": 5, "LATITUDE": 33.5}, "op": "c", "ts_ms": 9}'
+    rows = [
+        (b'{"ID": 7}', good, topic, 0, 1, ts),
+        (b'{"ID": 8}', b"{not json", topic, 0, 2, ts),
+        (None, good, topic, 1, 3, ts),
+        (b'{"ID": 7}', None, topic, 0, 4, ts),
+        (b'{"ID": 9}', good, "other.topic", 0, 5, ts),
+    ]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, kpartition int, koffset bigint, ktimestamp timestamp")
+    got = {r.koffset: r for r in topic_decode(df).collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert (got[1].key_id, got[1].op, got[1].ts_ms, got[1].after_ID, int(got[1].after_QUANTITY)) == (7, "c", 9, 7, 12)
+    assert float(got[1].after_LATITUDE) == 33.5 and got[1].before_ID is None
+    assert (got[2].op, got[2].ts_ms, got[2].after_ID, got[2].before_ID) == (None, None, None, None)
+    assert got[3].key_id is None and got[3].after_ID == 7
