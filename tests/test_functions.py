@@ -45,3 +45,22 @@ def test_key_bucket_is_stable_and_in_range(spark):
 def test_lookback_cutoff_whole_seconds(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 12, 0, 0, 999000, tzinfo=dt.timezone.utc),)], "t timestamp")
     assert df.select(lookback_cutoff(F.col("t"), 3600)).first()[0] == (1709294400 - 3600) * 1000
+
+
+def test_date_field_consistency_issues(spark):
+    from tidemark.operators.serving import date_field_consistency
+
+    # Made-up state rows, one per case.
+    rows = [
+        (1, "2024/03/01", 2024, 3, 1, dt.date(2024, 3, 1)),
+        (2, "01-03-2024", 2024, 3, 1, dt.date(2024, 3, 1)),
+        (3, None, 2024, 3, 1, dt.date(2024, 3, 1)),
+        (4, "2024/03/02", 2024, 3, 1, dt.date(2024, 3, 1)),
+        (5, "2024/03/01", 2024, 3, 1, dt.date(2024, 3, 2)),
+        (6, None, None, None, None, None),
+        (7, "2024/03/01", 2024, 3, 1, None),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, p_date string, year bigint, month bigint, day bigint, m_date date")
+    got = {r.id: r.issue for r in date_field_consistency(df).collect()}
+    assert got == {2: "p_date_format", 3: "p_date_mismatch", 4: "p_date_mismatch", 5: "m_date_mismatch",
+                   7: "m_date_mismatch"}
