@@ -64,3 +64,22 @@ def test_date_field_consistency_issues(spark):
     got = {r.id: r.issue for r in date_field_consistency(df).collect()}
     assert got == {2: "p_date_format", 3: "p_date_mismatch", 4: "p_date_mismatch", 5: "m_date_mismatch",
                    7: "m_date_mismatch"}
+
+
+def test_consumer_lag_and_rewinds_on_made_up_commits(spark):
+    from events import event, frame
+    from tidemark.operators.offsets import consumer_lag, group_offset_rewinds
+
+    log = frame(spark, [event("c", i, i, 1, offset=i, partition=0) for i in range(10)])
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    topic = "cdc1.SALESAPP.CUSTOMERS"
+    # Made-up commits: group g rewinds partition 0 to 0 then moves to 4; partition 9 never landed.
+    commits = spark.createDataFrame(
+        [("g", topic, 0, 6, t, None), ("g", topic, 0, 0, t + dt.timedelta(hours=1), "rewind"),
+         ("g", topic, 0, 4, t + dt.timedelta(hours=2), None), ("g", topic, 9, 3, t, None)],
+        "group_id string, topic string, kpartition int, committed_offset bigint, committed_at timestamp, metadata string",
+    )
+    lag = {r.kpartition: (r.committed_offset, r.end_offset, r.lag, r.backlog) for r in consumer_lag(log, commits).collect()}
+    assert lag == {0: (4, 10, 6, 6), 9: (3, None, None, 0)}
+    rw = [(r.kpartition, r.committed_offset, r.previous_offset) for r in group_offset_rewinds(commits).collect()]
+    assert rw == [(0, 0, 6)]
