@@ -83,3 +83,30 @@ def test_consumer_lag_and_rewinds_on_made_up_commits(spark):
     assert lag == {0: (4, 10, 6, 6), 9: (3, None, None, 0)}
     rw = [(r.kpartition, r.committed_offset, r.previous_offset) for r in group_offset_rewinds(commits).collect()]
     assert rw == [(0, 0, 6)]
+
+
+def test_heartbeat_gaps_and_run_health_on_made_up_rows(spark):
+    from tidemark.operators.runs import apply_run_health
+    from tidemark.sources.topic import heartbeat_gaps
+
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    m = dt.timedelta(minutes=1)
+    # Made-up heartbeats: equal timestamps, a 20-minute gap, and a record with a null value.
+    beats = spark.createDataFrame(
+        [(None, b"{}", "__heartbeat.cdc1", 0, 1, t), (None, b"{}", "__heartbeat.cdc1", 0, 2, t),
+         (None, None, "__heartbeat.cdc1", 0, 3, t + 20 * m), (None, b"{}", "__heartbeat.cdc1", 0, 4, t + 25 * m)],
+        "key binary, value binary, topic string, kpartition int, koffset bigint, ktimestamp timestamp",
+    )
+    assert [(r.gap_ms, r.gap_start.timestamp() == t.timestamp()) for r in heartbeat_gaps(beats).collect()] == [(1_200_000, True)]
+
+    # Made-up schedule: a failed attempt and its retry, then a success the next day and a running run.
+    runs = spark.createDataFrame(
+        [(1, "d", t, 1, t + m, t + 2 * m, "failed"), (2, "d", t, 2, t + 3 * m, t + 4 * m, "success"),
+         (3, "d", t + 1440 * m, 1, t + 1441 * m, t + 1443 * m, "success"), (4, "d", t + 1500 * m, 1, t + 1501 * m, None, "running")],
+        "run_id bigint, dag_id string, logical_at timestamp, attempt int, started_at timestamp, finished_at timestamp, status string",
+    )
+    got = {r.day: r for r in apply_run_health(runs).collect()}
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    assert (got[d1].n_scheduled, got[d1].n_attempts, got[d1].n_failed, got[d1].n_retried, got[d1].max_gap_s) == (1, 2, 1, 1, None)
+    assert got[d1].avg_duration_s == 60.0
+    assert (got[d2].n_scheduled, got[d2].n_attempts, got[d2].max_gap_s, got[d2].avg_duration_s) == (2, 2, 1438 * 60.0, 120.0)
