@@ -110,3 +110,29 @@ def test_heartbeat_gaps_and_run_health_on_made_up_rows(spark):
     assert (got[d1].n_scheduled, got[d1].n_attempts, got[d1].n_failed, got[d1].n_retried, got[d1].max_gap_s) == (1, 2, 1, 1, None)
     assert got[d1].avg_duration_s == 60.0
     assert (got[d2].n_scheduled, got[d2].n_attempts, got[d2].max_gap_s, got[d2].avg_duration_s) == (2, 2, 1438 * 60.0, 120.0)
+
+
+def test_schema_drift_and_routing_on_made_up_records(spark):
+    from tidemark.sources.topic import route_tables, topic_schema_drift
+
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    h = dt.timedelta(hours=1)
+    # Made-up records: a column appears in the third record; other topics must be ignored or routed.
+    recs = [
+        (None, b'{"before": null, "after": {"ID": 1, "CITY": "A"}}', "cdc1.SALESAPP.CUSTOMERS", 0, 1, t),
+        (None, b'{"before": {"ID": 1, "CITY": "A"}, "after": {"ID": 1, "CITY": "B"}}', "cdc1.SALESAPP.CUSTOMERS", 0, 2, t + h),
+        (None, b'{"before": null, "after": {"ID": 2, "CITY": "C", "DISCOUNT_PCT": 5}}', "cdc1.SALESAPP.CUSTOMERS", 0, 3, t + 2 * h),
+        (None, b'{"ts_ms": 1}', "__heartbeat.cdc1", 0, 1, t),
+        (None, b'{"ddl": "x"}', "cdc1", 0, 1, t),
+        (None, b'{"before": null, "after": {"ID": 5}}', "cdc1.SALESAPP.RETURNS", 0, 1, t),
+        (None, None, "cdc1.SALESAPP.CUSTOMERS", 0, 4, t + 3 * h),
+    ]
+    df = spark.createDataFrame(recs, "key binary, value binary, topic string, kpartition int, koffset bigint, ktimestamp timestamp")
+    drift = {(r.topic, r.field): r.n_records for r in topic_schema_drift(df).collect()}
+    assert drift == {
+        ("cdc1.SALESAPP.CUSTOMERS", "ID"): 3, ("cdc1.SALESAPP.CUSTOMERS", "CITY"): 3,
+        ("cdc1.SALESAPP.CUSTOMERS", "DISCOUNT_PCT"): 1, ("cdc1.SALESAPP.RETURNS", "ID"): 1,
+    }
+    routed = sorted((r.table_name, r.koffset) for r in route_tables(df, ["CUSTOMERS", "RETURNS"]).collect())
+    assert routed == [("CUSTOMERS", 1), ("CUSTOMERS", 2), ("CUSTOMERS", 3), ("CUSTOMERS", 4), ("RETURNS", 1)]
+    assert route_tables(df, ["customers"]).count() == 0
