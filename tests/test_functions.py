@@ -136,3 +136,25 @@ def test_schema_drift_and_routing_on_made_up_records(spark):
     routed = sorted((r.table_name, r.koffset) for r in route_tables(df, ["CUSTOMERS", "RETURNS"]).collect())
     assert routed == [("CUSTOMERS", 1), ("CUSTOMERS", 2), ("CUSTOMERS", 3), ("CUSTOMERS", 4), ("RETURNS", 1)]
     assert route_tables(df, ["customers"]).count() == 0
+
+
+def test_watermark_upsert_edge_cases(spark):
+    from events import event, frame
+    from tidemark.operators.watermark import watermark_read, watermark_upsert
+
+    # Made-up watermark rows: a null value, another table under a different spelling.
+    marks = spark.createDataFrame([("customers", None), ("CUSTOMERS", 50)], "table_name string, last_ts bigint")
+    batch = frame(spark, [event("c", 1, 40, 1), event("u", 1, 30, 2)])
+    empty = batch.where("false")
+
+    def as_dict(df):
+        return {r.table_name: r.last_ts for r in df.collect()}
+
+    assert as_dict(watermark_upsert(marks, batch)) == {"customers": 40, "CUSTOMERS": 50}
+    assert as_dict(watermark_upsert(marks, empty)) == {"customers": None, "CUSTOMERS": 50}
+    assert as_dict(watermark_upsert(marks, batch, "returns")) == {"customers": None, "CUSTOMERS": 50, "returns": 40}
+    higher = spark.createDataFrame([("customers", 99)], "table_name string, last_ts bigint")
+    assert as_dict(watermark_upsert(higher, batch)) == {"customers": 99}
+    assert as_dict(watermark_read(marks)) == {"customers": 0}
+    assert as_dict(watermark_read(marks, "CUSTOMERS")) == {"CUSTOMERS": 50}
+    assert as_dict(watermark_read(marks, "missing")) == {"missing": 0}
