@@ -172,3 +172,18 @@ def province_units_daily_asof(events: DataFrame, spec: TableSpec = SALES) -> Dat
         )
         .select(F.date_from_unix_date("d").alias("day"), "province", "lines", "units")
     )
+
+
+def version_diff(old: DataFrame, new: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+    """``insert``, ``delete`` and ``update`` rows that lead from one table to another.
+
+    ``changed_columns`` names an update's differing payload columns in table order; nulls are equal.
+    """
+    k, cols = spec.key, spec.payload_columns
+    both = old.select(k, F.struct(*cols).alias("o")).join(new.select(k, F.struct(*cols).alias("n")), k, "full_outer")
+    differs = F.array_compact(F.array(*[F.when(~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")), F.lit(c)) for c in cols]))
+    change = F.when(F.col("o").isNull(), "insert").when(F.col("n").isNull(), "delete").otherwise("update")
+    rows = both.select(k, change.alias("change"), differs.alias("changed"))
+    return rows.where((F.col("change") != "update") | (F.size("changed") > 0)).select(
+        k, "change", F.when(F.col("change") == "update", F.col("changed")).otherwise(F.array().cast("array<string>"))
+        .alias("changed_columns"))

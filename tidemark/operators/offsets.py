@@ -21,13 +21,12 @@ def consumer_lag(events: DataFrame, offsets: DataFrame) -> DataFrame:
 
     The backlog counts distinct landed offsets at or above the commit.  The
     commit side has one row per group and partition, far fewer than the log,
-    so the join is a broadcast when that row count is under a checked bound.
+    so Spark broadcasts it where its size allows.
     """
     cur = current_commits(offsets)
     part = events.select("topic", F.col("log_partition").alias("kpartition"), "log_offset")
     ends = part.groupBy("topic", "kpartition").agg((F.max("log_offset") + 1).alias("end_offset"))
     side = cur.select(*GROUP_KEY, F.col("committed_offset").alias("_from"))
-    side = F.broadcast(side) if side.count() <= 1_000_000 else side
     backlog = (
         part.join(side, ["topic", "kpartition"])
         .where(F.col("log_offset") >= F.col("_from"))

@@ -21,7 +21,6 @@ from tidemark.operators.envelope import POSITION, RECORD_ID, coalesce_flatten, i
 from tidemark.operators.latest import latest_per_key
 from tidemark.spec import SALES, TableSpec
 
-BROADCAST_ROWS = 2_000_000
 MIN_BUCKET_US = 60_000_000
 
 
@@ -50,9 +49,6 @@ def assign_to_runs(records: DataFrame, runs_seq: DataFrame, time_col: str = "log
     run_side = runs_seq.select(
         "seq", "started_at", "prev_started_at", F.explode(F.sequence(prev_b, start_b)).alias("_b")
     )
-    n_side = run_side.count()
-    if n_side <= BROADCAST_ROWS:
-        run_side = F.broadcast(run_side)
     rec_b = F.greatest(F.floor(F.unix_micros(time_col) / width), F.lit(lo_bucket)).alias("_b")
     joined = records.withColumn("_b", rec_b).join(run_side, "_b")
     inside = (F.col(time_col) <= F.col("started_at")) & (
@@ -125,8 +121,6 @@ def legacy_batch_replay(events: DataFrame, runs: DataFrame, spec: TableSpec = SA
     per_run = rows.groupBy("seq").agg(F.max("ts_ms").alias("m"))
     w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_run.select("seq", F.coalesce(F.greatest(F.max("m").over(w), F.lit(0)), F.lit(0)).alias("w_before"))
-    if prior.count() <= BROADCAST_ROWS:
-        prior = F.broadcast(prior)
     taken = rows.join(prior, "seq").where(F.col("ts_ms") > F.col("w_before"))
     kept = latest_per_key(taken, [k, "seq"], order=POSITION)
     last_reset = kept.where(F.col("op").isin("d", "u")).groupBy(k).agg(F.max("seq").alias("_reset"))

@@ -107,6 +107,32 @@ def table_as_of_commit_time(spark: SparkSession, tables_dir: str, at=None) -> Da
     return version_of_run(changelog(spark, tables_dir), runs, run_id if run_id is not None else -1)
 
 
+def week_earlier_run_id(runs: DataFrame, run_id: int) -> int | None:
+    """The latest successful run that started at least seven days before the given one."""
+    at = runs.where(F.col("run_id") == F.lit(run_id)).select(F.max("started_at").alias("until"))
+    row = (
+        runs.join(F.broadcast(at)).where((F.col("status") == "success")
+                                         & (F.col("started_at") <= F.col("until") - F.expr("INTERVAL 7 DAYS")))
+        .orderBy(F.col("started_at").desc(), F.col("run_id").desc()).first()
+    )
+    return None if row is None else row.run_id
+
+
+def state_version_diff(spark: SparkSession, tables_dir: str, from_run: int | None = None,
+                       to_run: int | None = None) -> DataFrame:
+    """Keys that differ between the tables two runs committed: inserted, deleted or updated, with the changed columns.
+
+    By default the latest successful run is compared with the one a week before it.  A run that committed
+    nothing, or that does not exist, counts as an empty table.
+    """
+    runs, log = load(spark, tables_dir, "apply_runs"), changelog(spark, tables_dir)
+    to_run = last_successful_run_id(runs) if to_run is None else to_run
+    if from_run is None and to_run is not None:
+        from_run = week_earlier_run_id(runs, to_run)
+    old, new = (version_of_run(log, runs, -1 if run is None else run) for run in (from_run, to_run))
+    return hi.version_diff(old, new)
+
+
 def run_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rn.run_audit_log(changelog(spark, tables_dir), load(spark, tables_dir, "apply_runs"))
 

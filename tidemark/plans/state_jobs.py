@@ -9,6 +9,8 @@ Reports that only need the state compute it as a plan, without writing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,15 @@ from tidemark.spec import SALES, TableSpec
 
 def rebuild_table(spark: SparkSession, events: DataFrame, root: str, spec: TableSpec = SALES, now=None,
                   buckets: int | None = None) -> StateTable:
-    """Build the current-state table from a whole log: quarantine, then one bucketed commit."""
+    """Build the current-state table from a whole log; a table that exists gets a new version with only these rows."""
     table = StateTable(spark, root, spec, buckets)
-    table.write_quarantine(quarantine(events, spec), "rebuild")
-    table.commit(ap.build_state(events, spec, now), run_id="rebuild", full=True)
+    run_id = f"rebuild-{uuid.uuid4().hex[:12]}"
+    stats = {"quarantine": table.write_quarantine(quarantine(events, spec), "rebuild")}
+    rows = ap.build_state(events, spec, now)
+    if table.exists():
+        table.replace_all(rows, run_id=run_id, stats=stats)
+    else:
+        table.commit(rows, run_id=run_id, stats=stats, full=True)
     return table
 
 

@@ -4,7 +4,7 @@ Layout under the table folder::
 
     data/<version>-<attempt>/bucket=<b>/part-*.parquet   stored state rows
     commits/part-*.parquet                              one row per commit
-    quarantine/<version>-<attempt>/part-*.parquet       invalid records of a run
+    quarantine/<label>-<attempt>/part-*.parquet         invalid records of a run
 
 A run merges its changes into the buckets its keys hash to, writes only
 those buckets into a fresh attempt folder, then appends one commit row naming
@@ -32,7 +32,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +39,7 @@ from pyspark.sql import types as T
 from tidemark.functions.conform import key_bucket
 from tidemark.operators.apply import STATE_META, merge_state
 from tidemark.operators.latest import latest_per_key
+from tidemark.session import read_if_present
 from tidemark.spec import SALES, TableSpec
 
 COMMIT_SCHEMA = T.StructType(
@@ -50,7 +50,6 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("buckets", T.ArrayType(T.IntegerType()), False),
         T.StructField("watermark", T.LongType(), True),
-        T.StructField("arrival_mark", T.TimestampType(), True),
         T.StructField("n_records", T.LongType(), True),
         T.StructField("n_r", T.LongType(), True),
         T.StructField("n_c", T.LongType(), True),
@@ -60,6 +59,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("min_ts_ms", T.LongType(), True),
         T.StructField("max_ts_ms", T.LongType(), True),
         T.StructField("kind", T.StringType(), True),
+        T.StructField("quarantine", T.StringType(), True),
     ]
 )
 
@@ -98,10 +98,8 @@ class StateTable:
         return T.StructType(fields)
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
-            return _empty(self.spark, COMMIT_SCHEMA)
+        rows = read_if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path))
+        return _empty(self.spark, COMMIT_SCHEMA) if rows is None else rows
 
     def commit_rows(self) -> list:
         """All commit rows in version order (for inspection; jobs use the bounded lookups below)."""
@@ -258,7 +256,7 @@ class StateTable:
         commit row, for instrumentation.  ``incoming`` holds at most one state
         row per key (see
         ``operators.apply.state_rows``).  Returns the new version, or ``None``
-        when nothing changed (no version is written for an empty batch).  A
+        when nothing changed and nothing was quarantined.  A
         run id that is already committed is skipped, so a redelivered batch
         changes nothing.
         """
@@ -300,7 +298,7 @@ class StateTable:
                     )
             finally:
                 changes.unpersist()
-        if not touched:
+        if not touched and not stats.get("quarantine"):
             return None
         if before_commit is not None:
             before_commit(version)
@@ -322,15 +320,6 @@ class StateTable:
         self._append_commit(version, path, targets, f"compact-{version}", {"kind": REWRITE})
         return version
 
-    def _written_buckets(self, path: str) -> list[int]:
-        """Bucket numbers of a freshly written folder, from its bucket=<b> folder names."""
-        schema = T.StructType(list(self.stored_schema().fields) + [T.StructField("bucket", T.IntegerType())])
-        try:
-            df = self.spark.read.schema(schema).parquet(path)
-            return sorted(r.bucket for r in df.select("bucket").distinct().collect())
-        except AnalysisException:
-            return []
-
     def replace_all(self, rows: DataFrame, run_id: str | None = None, stats: dict | None = None) -> int | None:
         """Commit ``rows`` as the whole table: every bucket is rewritten from them."""
         if run_id is not None and self.has_run(run_id):
@@ -340,7 +329,8 @@ class StateTable:
         version = self.version() + 1
         path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
         rows.select(*cols).withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
-        written = self.spark.read.parquet(path).select("bucket").distinct().collect()
+        schema = T.StructType([*self.stored_schema().fields, T.StructField("bucket", T.IntegerType())])
+        written = self.spark.read.schema(schema).parquet(path).select("bucket").distinct().collect()
         present = {r.bucket for r in written}
         empty_buckets = [b for b in range(self.buckets) if b not in present]
         for b in empty_buckets:
@@ -386,7 +376,11 @@ class StateTable:
         return path
 
     def quarantined(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/quarantine/*")
-        except AnalysisException:
-            return _empty(self.spark, T.StructType([]))
+        """Invalid records of committed runs; what an attempt without a commit set aside is not read."""
+        named = self.commits().where("quarantine IS NOT NULL").select("quarantine").collect()
+        return self.spark.read.parquet(*[r.quarantine for r in named]) if named else _empty(self.spark, T.StructType([]))
+
+    def version_of(self, run_id: str) -> int | None:
+        """The version that a run committed."""
+        row = self.commits().where(F.col("run_id") == F.lit(run_id)).first()
+        return None if row is None else row.version

@@ -11,17 +11,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sources.tables import flatten_images
+from tidemark.session import read_if_present
 from tidemark.spec import SALES, TableSpec
 
 RAW_COLUMNS = ["key", "value", "topic", "kpartition", "koffset", "ktimestamp"]
 HEARTBEAT_TOPIC = "__heartbeat.cdc1"
-BROADCAST_ROWS = 1_000_000
 
 
 def drop_tombstones(records: DataFrame) -> DataFrame:
@@ -93,7 +92,8 @@ class TopicLanding:
     Files hold at most ``records_per_file`` records of one partition, in
     offset order.  Consumed offsets are stored beside the data, one row per
     partition and run, so a rerun lands only records above them.  Each run
-    writes its own folder; readers of the landed log see every run's files.
+    writes its own folder and stores its offsets last; readers see only the files
+    of runs with stored offsets, so an interrupted run leaves nothing behind.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec = SALES, records_per_file: int = 1000):
@@ -111,18 +111,13 @@ class TopicLanding:
         return f"{self.root}/data"
 
     def consumed(self) -> DataFrame:
-        schema = "topic string, kpartition int, next_offset bigint"
-        try:
-            return self.spark.read.schema(schema).parquet(self.offsets_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        schema = "topic string, kpartition int, next_offset bigint, run string"
+        rows = read_if_present(lambda: self.spark.read.schema(schema).parquet(self.offsets_path))
+        return self.spark.createDataFrame([], schema) if rows is None else rows
 
     def land(self, records: DataFrame) -> int:
         """Land records not consumed yet; returns the number landed."""
         done = self.consumed().groupBy("topic", "kpartition").agg(F.max("next_offset").alias("_next"))
-        # One row per topic partition: broadcast it while that count stays small.
-        if done.count() <= BROADCAST_ROWS:
-            done = F.broadcast(done)
         fresh = (
             decode(records, self.spec)
             .join(done, ["topic", "kpartition"], "left")
@@ -139,21 +134,21 @@ class TopicLanding:
         if n:
             (
                 landed.groupBy("topic", F.col("log_partition").alias("kpartition"))
-                .agg((F.max("log_offset") + 1).alias("next_offset"))
+                .agg((F.max("log_offset") + 1).alias("next_offset")).withColumn("run", F.lit(run))
                 .coalesce(1).write.mode("append").parquet(self.offsets_path)
             )
         return n
 
     def read(self) -> DataFrame:
-        """The landed log with the change-log schema."""
-        try:
-            df = (
-                self.spark.read.schema(self.spec.envelope_schema())
-                .option("basePath", self.data_path)
-                .parquet(f"{self.data_path}/run=*")
-            )
-        except AnalysisException:
+        """The landed log with the change-log schema: the files of runs whose offsets are stored."""
+        runs = [r.run for r in self.consumed().select("run").distinct().collect()]
+        if not runs:
             return self.spark.createDataFrame([], self.spec.envelope_schema())
+        df = (
+            self.spark.read.schema(self.spec.envelope_schema())
+            .option("basePath", self.data_path)
+            .parquet(*[f"{self.data_path}/run={run}" for run in runs])
+        )
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.envelope_schema().fields])
 
 

@@ -71,6 +71,15 @@ def cdc_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def delta_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming merge that commits only changed keys and compacts them afterwards."""
+    root = fresh_dir(spark, "delta-merge")
+    table = run_until_consumed(spark, stream_path(tables_dir, "change_log"), f"{root}/table", f"{root}/_checkpoint",
+                               delta_commits=True)
+    table.compact()
+    return table.refresh().read()
+
+
 def stream_province_units_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-figures")
     figures = ProvinceFigures(spark, f"{root}/figures")

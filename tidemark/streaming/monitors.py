@@ -12,41 +12,33 @@ state table, so they can be recomputed for any commit after a crash.  Each
 write goes to its own ``version=<v>/attempt=<id>`` folder; a version written
 twice (a redone batch) holds equal attempts, and readers take one of them.
 
-Deduplication keeps every seen record position in the state store by default
-(exact, however late a copy arrives).  ``dedup_horizon`` bounds that state with
-an event-time watermark on ``log_time`` when copies are known to arrive within
-a horizon.
+Deduplication keeps every seen record position in the state store, so it is
+exact however late a copy arrives; use Spark's RocksDB state store for long logs.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.conform import utc_hour_of_ms
 from tidemark.operators.envelope import RECORD_ID, change_rows
+from tidemark.session import read_if_present
 from tidemark.sources.state_table import StateTable
 from tidemark.sources.tables import flatten_images
 from tidemark.spec import SALES, TableSpec
 
 
-def dedup(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    if dedup_horizon is None:
-        return stream.dropDuplicates(RECORD_ID)
-    return stream.withWatermark("log_time", dedup_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
-
-
-def op_counts_hourly(stream: DataFrame, spec: TableSpec = SALES, dedup_horizon: str | None = None) -> DataFrame:
+def op_counts_hourly(stream: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """Streaming count of distinct valid records per UTC hour of ``ts_ms`` and op."""
-    rows = change_rows(dedup(stream, dedup_horizon), spec, expand_key_changes=False)
+    rows = change_rows(stream.dropDuplicates(RECORD_ID), spec, expand_key_changes=False)
     return rows.groupBy(utc_hour_of_ms(F.col("ts_ms")).alias("window_start"), "op").agg(F.count(F.lit(1)).alias("n"))
 
 
-def dedup_records(stream: DataFrame, spec: TableSpec = SALES, dedup_horizon: str | None = None) -> DataFrame:
-    return flatten_images(dedup(stream, dedup_horizon), spec)
+def dedup_records(stream: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+    return flatten_images(stream.dropDuplicates(RECORD_ID), spec)
 
 
 class ProvinceFigures:
@@ -63,9 +55,8 @@ class ProvinceFigures:
 
         Versions that changed no rows (compactions) have no figures of their own.
         """
-        try:
-            df = self.spark.read.parquet(self.root)
-        except AnalysisException:
+        df = read_if_present(lambda: self.spark.read.parquet(self.root))
+        if df is None:
             return self.spark.createDataFrame([], self.SCHEMA)
         row = df.where(F.col("version") <= version).agg(F.max("version")).first()[0]
         if row is None:
@@ -75,9 +66,8 @@ class ProvinceFigures:
         return df.where(F.col("attempt") == F.lit(first)).select("province", "lines", "units_sum", "n_units")
 
     def latest_version(self) -> int | None:
-        try:
-            df = self.spark.read.parquet(self.root)
-        except AnalysisException:
+        df = read_if_present(lambda: self.spark.read.parquet(self.root))
+        if df is None:
             return None
         return df.agg(F.max("version")).first()[0]
 
@@ -141,9 +131,8 @@ class ChangeFeed:
         feed.write.parquet(f"{self.root}/version={version}/attempt=a{uuid.uuid4().hex[:8]}")
 
     def read(self) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.root)
-        except AnalysisException:
+        df = read_if_present(lambda: self.spark.read.parquet(self.root))
+        if df is None:
             return self.spark.createDataFrame([], "version bigint, id bigint, change string")
         first = df.groupBy("version").agg(F.min("attempt").alias("attempt"))
         return df.join(first, ["version", "attempt"]).select(
