@@ -67,8 +67,9 @@ def template_vectors() -> tuple[dict[str, float], float, list[tuple[str, dict[st
 def scored_statements(statements: DataFrame) -> DataFrame:
     """``statement``, ``licence`` and ``score``: the most similar template of each distinct text."""
     idf, unknown, vectors = template_vectors()
-    rows = [(w, value, [v.get(w, 0.0) for _, v in vectors]) for w, value in idf.items()]
-    weights = statements.sparkSession.createDataFrame(rows, "word string, idf double, in_template array<double>")
+    rows = [F.struct(F.lit(w).alias("word"), F.lit(value).alias("idf"),
+                     F.array(*[F.lit(v.get(w, 0.0)) for _, v in vectors]).alias("in_template")) for w, value in idf.items()]
+    weights = statements.sparkSession.range(1).select(F.inline(F.array(*rows)))
     words = F.split(F.lower("statement"), "[^a-z0-9]+")
     counted = (statements.select("statement").distinct().select("statement", F.explode(words).alias("word"))
                .where("word != ''").groupBy("statement", "word").agg(F.count("*").alias("n")))

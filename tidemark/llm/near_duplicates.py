@@ -12,6 +12,9 @@ its key, never to all others.  Links are then confirmed on full shingle sets wit
 family's most typical document is compared with all others first; what it matches is one component
 already, so only the rest is compared with everyone, in blocks of bounded size.  Copies with equal
 shingle sets take part once.
+
+Index keys and families grow with the corpus, so they are always joined by sorting and never broadcast:
+the plan, and with it the cost per document, is the same at every size.
 """
 
 from __future__ import annotations
@@ -74,7 +77,7 @@ def families(classes: DataFrame) -> DataFrame:
     """``node``, ``family`` and ``weight`` (how typical it is) for classes that share an index key."""
     keys = classes.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = stored(keys.join(shared, "key").groupBy("node", "first").agg(F.sum("n").alias("n")), "links")
+    links = stored(keys.join(shared.hint("merge"), "key").groupBy("node", "first").agg(F.sum("n").alias("n")), "links")
     weight = links.groupBy("node").agg(F.sum("n").alias("weight"))
     found = connected_components(links.select(F.col("node").alias("a"), F.col("first").alias("b")))
     return found.withColumnRenamed("component", "family").join(weight, "node")
@@ -145,7 +148,7 @@ def confirmed_links(documents: DataFrame, classes: DataFrame, words_per_shingle:
     """Links ``(a, b)`` whose components are those of all pairs with the wanted similarity."""
     family = families(classes)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        family.select(F.col("node").alias("doc_id")), "doc_id")
+        family.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id")
     sets = described(texts, words_per_shingle, "shingles").join(
         classes.select("content", "node"), "content").where("doc_id = node").dropDuplicates(["node"])
     sets = stored(sets.select("node", "n_shingles", "shingles").join(family, "node"), "sets")
