@@ -16,29 +16,29 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node of ``edges(a, b)`` hangs on one root, and no root on another node."""
+    above = edges.union(edges.select("b", "b")).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+    return above.where("low != high").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the component's smallest node) for every node of ``edges(a, b)``.
 
     Each pass hangs every node's larger neighbours on its smallest neighbour, then every node's
     smaller ones likewise, until the graph is a set of stars; the number of passes grows with the
     logarithm of the longest path.  Minima are taken before rows are moved, and a node with very
-    many neighbours is only ever joined with one row, so Spark can split it.
+    many neighbours is only ever joined with one row, so Spark can split it.  A pass makes at most one
+    row per edge and node, so rows that repeat are only removed at its end.
     """
     edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "edges")
-    before = None
-    while True:
+    while not are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = (both.where("b > a").join(smallest, "a")
-                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         down = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = (larger.join(down, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                   .union(down.select("a", F.col("low").alias("b"))).where("a != b").distinct())
-        edges = stored(smaller, "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+        smaller = larger.join(down, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = stored(smaller.union(down).where("a != b").distinct(), "edges")
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(stars.select("component", "component").distinct())
