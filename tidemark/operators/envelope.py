@@ -117,25 +117,29 @@ def change_rows(events: DataFrame, spec: TableSpec = SALES, expand_key_changes:
     ``after``, so nested-column pruning reaches the Parquet scan: a job that
     needs two image fields reads two fields of each image, not all of them.
     With ``expand_key_changes`` an update whose key changes also yields a
-    ``d`` row for the old key carrying the before image, from a union with a
-    second, pruned scan restricted to key-changing updates.  ``extra`` names
-    more input columns to carry along.
+    ``d`` row for the old key carrying the before image; both rows come from
+    the same scan.  ``extra`` names more input columns to carry along.
     """
     extra = extra or []
     valid = valid_events(events, spec)
     k = spec.key_field
     meta = ["ts_ms", "log_offset", "log_partition", "topic", "log_time", *extra]
-    main = valid.select(
-        event_field(k).alias("id"), F.col("op").alias("op"), *meta,
-        *[event_field(n).alias(f"{IMAGE_PREFIX}{n}") for n in spec.field_names],
-    )
+    names = spec.field_names
     if not expand_key_changes:
-        return main
-    old = valid.where(is_key_change(spec)).select(
-        F.col(f"before.{k}").alias("id"), F.lit("d").alias("op"), *meta,
-        *[F.col(f"before.{n}").alias(f"{IMAGE_PREFIX}{n}") for n in spec.field_names],
+        return valid.select(event_field(k).alias("id"), "op", *meta,
+                            *[event_field(n).alias(f"{IMAGE_PREFIX}{n}") for n in names])
+    rows = valid.select(
+        "op", *meta, *[event_field(n).alias(f"_new_{n}") for n in names], *[F.col(f"before.{n}").alias(f"_old_{n}") for n in names],
+        F.when(is_key_change(spec), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))).alias("_sides"),
+    ).withColumn("_old", F.explode("_sides"))
+
+    def side(name: str) -> Column:
+        return F.when(F.col("_old"), F.col(f"_old_{name}")).otherwise(F.col(f"_new_{name}"))
+
+    return rows.select(
+        side(k).alias("id"), F.when(F.col("_old"), F.lit("d")).otherwise(F.col("op")).alias("op"), *meta,
+        *[side(n).alias(f"{IMAGE_PREFIX}{n}") for n in names],
     )
-    return main.unionByName(old)
 
 
 def conformed_columns(spec: TableSpec = SALES, field=image_column) -> list[Column]:

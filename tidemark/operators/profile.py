@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.conform import utc_hour_of_ts
-from tidemark.operators.envelope import RECORD_ID, change_rows, valid_events, with_reason
+from tidemark.operators.envelope import RECORD_ID, change_rows, event_field, valid_events, with_reason
 from tidemark.operators.latest import latest_per_key
 from tidemark.spec import SALES, TableSpec
 
@@ -25,6 +25,11 @@ def record_count() -> F.Column:
     return F.count_distinct(*[F.col(c) for c in RECORD_ID])
 
 
+def content_digest() -> F.Column:
+    """SHA-256 of a record's op and both images: equal for equal events, and 32 bytes instead of two rows."""
+    return F.unhex(F.sha2(F.to_json(F.struct("op", "before", "after")), 256))
+
+
 def batch_counts(events: DataFrame) -> DataFrame:
     """Rows and distinct records per op value as stored."""
     return events.groupBy("op").agg(F.count(F.lit(1)).alias("n_rows"), record_count().alias("n_records"))
@@ -109,16 +114,14 @@ def late_arrival_report(events: DataFrame, threshold_ms: int = 600_000) -> DataF
 
 
 def tied_timestamp_report(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
-    """Keys with several different events at one source millisecond."""
-    recs = distinct_records(valid_events(events, spec))
-    k = spec.key_field
-    key = F.when(F.col("op") == "d", F.col(f"before.{k}")).otherwise(F.col(f"after.{k}"))
-    content = F.struct("op", "before", "after")
+    """Keys with several different events at one source millisecond; only digests of images are shuffled."""
+    recs = distinct_records(valid_events(events, spec).select(
+        *RECORD_ID, "ts_ms", event_field(spec.key_field).alias("id"), content_digest().alias("_content")))
     return (
-        recs.groupBy(key.alias("id"), "ts_ms")
+        recs.groupBy("id", "ts_ms")
         .agg(
             F.count(F.lit(1)).alias("n_records"),
-            F.count_distinct(content).alias("_n_contents"),
+            F.count_distinct("_content").alias("_n_contents"),
             F.max("log_offset").alias("winner_offset"),
         )
         .where(F.col("_n_contents") >= 2)
@@ -187,12 +190,15 @@ def offset_gap_report(events: DataFrame) -> DataFrame:
 
 
 def duplicate_delivery_report(events: DataFrame) -> DataFrame:
-    """Per topic partition: copies of landed rows, and events re-sent at a later offset."""
+    """Per topic partition: copies of landed rows, and events re-sent at a later offset.
+
+    Events are compared by a digest of their content, so no row images are shuffled.
+    """
     base = events.groupBy("topic", "log_partition").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("log_offset").alias("_n_offsets")
     )
     resent = (
-        events.groupBy("topic", "log_partition", "op", "ts_ms", "before", "after")
+        events.groupBy("topic", "log_partition", "ts_ms", content_digest().alias("_content"))
         .agg(F.count_distinct("log_offset").alias("_n"))
         .groupBy("topic", "log_partition")
         .agg(F.sum(F.col("_n") - 1).alias("resent"))
