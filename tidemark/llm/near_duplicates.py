@@ -8,13 +8,13 @@ other symbols.  All pairs within that distance therefore share an index key.  At
 pair shares none with a probability of about two in a million.
 
 Index keys only tell which documents belong to one *family*: each is linked to the first document of
-its key, never to all others.  Links are then confirmed on full shingle sets within a family.  The
+its key, never to all others, and keys are shuffled once.  Links are then confirmed on full shingle sets within a family.  The
 family's most typical document is compared with all others first; what it matches is one component
 already, so only the rest is compared with everyone, in blocks of bounded size.  Copies with equal
 shingle sets take part once.
 
-Index keys and families grow with the corpus, so they are always joined by sorting and never broadcast:
-the plan, and with it the cost per document, is the same at every size.
+Families grow with the corpus, so they are joined with texts by sorting and never broadcast: the plan, and
+with it the cost per document, is the same at every size.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, stored
@@ -56,31 +56,87 @@ def mixed_min(values: np.ndarray, seed: np.uint64) -> np.uint64:
     return (values * seed).min()
 
 
-def described(documents: DataFrame, words_per_shingle: int, what: str) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``content`` (fingerprint of the set) and ``what``: its keys or its shingles."""
+def signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
+    """``doc_id``, ``fingerprint`` of the text, ``n_shingles``, ``content`` (digest of the shingle set) and ``keys``."""
 
     def describe(batches):
         hashes = WordHashes()
         for batch in slices(batches, 256):
-            sets = [shingle_set(t, words_per_shingle, hashes) for t in batch.column(1).to_pylist()]
+            sets = [shingle_set(t, words_per_shingle, hashes) for t in batch.column(2).to_pylist()]
             content = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            lists = [(index_keys(s) if what == "keys" else s.view(np.int64)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(content, pa.binary()),
-                 pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "content", what])
+                [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(content, pa.binary()),
+                 pa.array([index_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "fingerprint", "n_shingles", "content", "keys"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(describe, f"doc_id long, n_shingles long, content binary, {what} array<long>")
+    return fingerprinted(documents).mapInArrow(
+        describe, "doc_id long, fingerprint long, n_shingles long, content binary, keys array<long>")
+
+
+def fingerprinted(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("fingerprint"), "text")
+
+
+def with_shingles(members: DataFrame, words_per_shingle: int) -> DataFrame:
+    """Rows ``(node, family, blocks, block, center, text)`` with the text replaced by its ``shingles``."""
+
+    def describe(batches):
+        hashes = WordHashes()
+        for batch in slices(batches, 256):
+            sets = [shingle_set(t, words_per_shingle, hashes).view(np.int64) for t in batch.column(5).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sets, pa.list_(pa.int64()))],
+                                             ["node", "family", "blocks", "block", "center", "shingles"])
+
+    return members.select("node", "family", "blocks", "block", "center", "text").mapInArrow(
+        describe, "node long, family long, blocks int, block int, center long, shingles array<long>")
+
+
+def grouped_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A batch's ``(node, keys)`` rows by key: keys and nodes sorted, where each key starts, how often it occurs."""
+    nodes, lists = batch.column(0).to_numpy(), batch.column(1)
+    keys, nodes = lists.flatten().to_numpy(), np.repeat(nodes, lists.value_lengths().to_numpy())
+    order = np.lexsort((nodes, keys))
+    keys, nodes = keys[order], nodes[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
+    return keys, nodes, starts, np.diff(np.append(starts, len(keys)))
+
+
+def first_of_keys(batches):
+    """``key`` and the first ``node`` that has it, once per batch however many documents share it."""
+    for batch in batches:
+        keys, nodes, starts, _ = grouped_keys(batch)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[starts]), pa.array(nodes[starts])], ["key", "node"])
+
+
+def links_in_batches(batches):
+    """Links of documents with the first of their batch that has one of their keys, and how many share keys."""
+    for batch in batches:
+        _, nodes, starts, counts = grouped_keys(batch)
+        shared = np.repeat(counts > 1, counts)
+        firsts, weights = np.repeat(nodes[starts], counts)[shared], np.repeat(counts, counts)[shared]
+        pairs, at = np.unique(np.stack([nodes[shared], firsts], 1), axis=0, return_inverse=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]),
+             pa.array(np.bincount(at.ravel(), weights, len(pairs)).astype(np.int64))], ["node", "first", "n"])
 
 
 def families(classes: DataFrame) -> DataFrame:
-    """``node``, ``family`` and ``weight`` (how typical it is) for classes that share an index key."""
-    keys = classes.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = stored(keys.join(shared.hint("merge"), "key").groupBy("node", "first").agg(F.sum("n").alias("n")), "links")
+    """``node``, ``family`` and ``weight`` (how typical it is) for classes that share an index key.
+
+    Documents of one batch are linked where they are; only each key's first document of a batch is
+    shuffled, once, and linked with the key's first document of all.
+    """
+    keys = classes.select("node", "keys")
+    same_key = Window.partitionBy("key").orderBy("node")
+    across = (keys.mapInArrow(first_of_keys, "key long, node long")
+              .withColumn("first", F.first("node").over(same_key)).where("node != first")
+              .select("node", "first", F.lit(1).cast("long").alias("n")))
+    within = keys.mapInArrow(links_in_batches, "node long, first long, n long")
+    links = stored(within.union(across).groupBy("node", "first").agg(F.sum("n").alias("n")), "links")
     weight = links.groupBy("node").agg(F.sum("n").alias("weight"))
     found = connected_components(links.select(F.col("node").alias("a"), F.col("first").alias("b")))
-    return found.withColumnRenamed("component", "family").join(weight, "node")
+    return (found.withColumnRenamed("component", "family").join(weight, "node", "left")
+            .select("node", "family", F.coalesce("weight", F.lit(0)).alias("weight")))
 
 
 class Forest(dict):
@@ -128,38 +184,56 @@ def confirmed(block: pa.Table, percent: int) -> pa.Table:
                      "b": pa.array([forest.root(n) for n in list(forest)], pa.int64())})
 
 
-def compared(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` of query documents with every member of their family.
+def family_members(classes: DataFrame) -> DataFrame:
+    """Who is compared with whom: ``node``, its text's ``fingerprint``, ``family``, the number of ``blocks`` that
+    the family's shingles fill, the node's own ``block`` and the family's ``center``, its most typical document.
+    """
+    own = classes.groupBy("node").agg(F.min(F.struct("fingerprint", "n_shingles")).alias("own")).select("node", "own.*")
+    found = families(classes).join(own, "node")
+    sizes = found.groupBy("family").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+        F.max_by("node", F.struct("weight", "node")).alias("center"))
+    return (found.join(sizes, "family")
+            .select("node", "fingerprint", "family", "blocks", block_of("node").alias("block"), "center"))
+
+
+def block_of(node: str) -> Column:
+    return F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
 
-    Both sides come with ``family``, ``blocks`` (how many its members fill) and ``block``; every pair
-    of a query block and a member block is one task's work.
+
+def compared(work: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` of each query block's documents with each member block of their family.
+
+    ``work`` has ``family``, ``query_block``, ``member_block``, ``is_query``, ``node`` and ``shingles``; every
+    pair of blocks is one task's work.
     """
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asked = queries.groupBy("family", F.col("block").alias("query_block")).agg(F.lit(1).alias("one")).drop("one")
-    left = members.join(asked, "family").select("family", "query_block", F.col("block").alias("member_block"), "node",
-                                                "shingles", F.lit(False).alias("is_query"))
-    right = queries.select("family", F.col("block").alias("query_block"), others.alias("member_block"), "node",
-                           "shingles", F.lit(True).alias("is_query"))
-    return (left.unionByName(right).groupBy("family", "query_block", "member_block")
+    return (work.groupBy("family", "query_block", "member_block")
             .applyInArrow(lambda block: confirmed(block, percent), "a long, b long"))
 
 
 def confirmed_links(documents: DataFrame, classes: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` whose components are those of all pairs with the wanted similarity."""
-    family = families(classes)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        family.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id")
-    sets = described(texts, words_per_shingle, "shingles").join(
-        classes.select("content", "node"), "content").where("doc_id = node").dropDuplicates(["node"])
-    sets = stored(sets.select("node", "n_shingles", "shingles").join(family, "node"), "sets")
-    sizes = sets.groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
-        F.max_by("node", F.struct("weight", "node")).alias("center"))
-    members = sets.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    first = stored(compared(members, members.where("node = center"), percent), "links")
+    """Links ``(a, b)`` whose components are those of all pairs with the wanted similarity.
+
+    Texts move once, to their family's row, and shingle sets once for each of the two comparisons; all
+    planning is done on rows of a few numbers.
+    """
+    members = stored(family_members(classes), "members")
+    texts = (fingerprinted(documents).withColumnRenamed("doc_id", "node").join(members.hint("merge"), ["node", "fingerprint"])
+             .dropDuplicates(["node", "fingerprint"]))
+    sets = stored(with_shingles(texts, words_per_shingle), "sets")
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("member_block")
+    as_member = ["family", "query_block", F.col("block").alias("member_block"), F.lit(False).alias("is_query"), "node"]
+    as_query = ["family", F.col("block").alias("query_block"), every_block, F.lit(True).alias("is_query"), "node"]
+    first = stored(compared(
+        sets.withColumn("query_block", block_of("center")).select(*as_member, "shingles")
+        .union(sets.where("node = center").select(*as_query, "shingles")), percent), "links")
+
     near_center = first.select(F.col("a").alias("node")).union(first.select(F.col("b").alias("node"))).distinct()
-    rest = members.join(near_center, "node", "left_anti")
-    return first.union(stored(compared(members, rest, percent), "links"))
+    rest = stored(members.join(near_center, "node", "left_anti"), "rest")
+    asked = rest.select("family", F.col("block").alias("query_block")).distinct()
+    work = members.join(asked, "family").select(*as_member).union(rest.select(*as_query))
+    return first.union(stored(compared(sets.select("node", "shingles").join(work.hint("merge"), "node"), percent), "links"))
 
 
 def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -174,9 +248,11 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     count as one document.  A row without ``doc_id`` is never linked, has a null ``component_id`` and
     is kept.  An empty table gives an empty result; other columns are ignored.
     """
-    rows = stored(described(documents, words_per_shingle, "keys"), "signatures")
+    rows = stored(signatures(documents, words_per_shingle), "signatures")
     classes = stored(rows.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
-                     .agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys")), "classes")
+                     .agg(F.min(F.struct("doc_id", "fingerprint")).alias("lead"), F.first("n_shingles").alias("n_shingles"),
+                          F.first("keys").alias("keys"))
+                     .select("content", F.col("lead.doc_id").alias("node"), "lead.fingerprint", "n_shingles", "keys"), "classes")
     components = connected_components(confirmed_links(documents, classes, words_per_shingle, percent))
     of_class = classes.select("content", "node").join(components, "node", "left").select(
         "content", F.coalesce("component", "node").alias("component"))
