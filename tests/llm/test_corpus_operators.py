@@ -6,7 +6,10 @@ import hashlib
 import os
 import random
 
+import pytest
+
 import corpus_pipeline
+from tidemark.llm import near_duplicates
 from tidemark.llm.decontaminate import contaminated_documents, without_contaminated
 from tidemark.llm.exact_duplicates import exact_duplicate_groups, without_exact_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
@@ -41,7 +44,10 @@ def components(texts, width=4):
     return {k: (len(sets[k]), group[k]) for k in texts}
 
 
-def test_near_duplicates_equal_all_pairs(frame, prose):
+@pytest.mark.parametrize("largest", [1_000_000, 300])
+def test_near_duplicates_equal_all_pairs(frame, prose, monkeypatch, largest):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", largest)
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", largest // 2)
     r, texts = random.Random(4), {0: None, 1: " \n", 2: "one two", 3: "ONE  two", 4: "one"}
     for i in range(12):
         base = prose(i).split()

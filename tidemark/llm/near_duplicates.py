@@ -35,6 +35,9 @@ CHUNK_SYMBOLS = 5
 BLOCK_SHINGLES = 1_500_000
 """Shingle hashes of one block of a family, which a task holds at once (12 MB)."""
 
+PART_SHINGLES = 100_000
+"""Shingle hashes that a task compares with a family's most typical document, so that a large family is many tasks."""
+
 
 def index_keys(shingles: np.ndarray) -> np.ndarray:
     """The document's index keys: each chunk under all its symbols but one."""
@@ -78,17 +81,17 @@ def fingerprinted(documents: DataFrame) -> DataFrame:
 
 
 def with_shingles(members: DataFrame, words_per_shingle: int) -> DataFrame:
-    """Rows ``(node, family, blocks, block, center, text)`` with the text replaced by its ``shingles``."""
+    """Rows ``(node, family, parts, center, text)`` with the text replaced by its ``shingles``."""
 
     def describe(batches):
         hashes = WordHashes()
         for batch in slices(batches, 256):
-            sets = [shingle_set(t, words_per_shingle, hashes).view(np.int64) for t in batch.column(5).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sets, pa.list_(pa.int64()))],
-                                             ["node", "family", "blocks", "block", "center", "shingles"])
+            sets = [shingle_set(t, words_per_shingle, hashes).view(np.int64) for t in batch.column(4).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sets, pa.list_(pa.int64()))],
+                                             ["node", "family", "parts", "center", "shingles"])
 
-    return members.select("node", "family", "blocks", "block", "center", "text").mapInArrow(
-        describe, "node long, family long, blocks int, block int, center long, shingles array<long>")
+    return members.select("node", "family", "parts", "center", "text").mapInArrow(
+        describe, "node long, family long, parts int, center long, shingles array<long>")
 
 
 def grouped_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -186,19 +189,22 @@ def confirmed(block: pa.Table, percent: int) -> pa.Table:
 
 def family_members(classes: DataFrame) -> DataFrame:
     """Who is compared with whom: ``node``, its text's ``fingerprint``, ``family``, the number of ``blocks`` that
-    the family's shingles fill, the node's own ``block`` and the family's ``center``, its most typical document.
+    the family's shingles fill, the node's own ``block``, the number of smaller ``parts`` for the comparison with
+    the family's ``center``, and that center, its most typical document.
     """
     own = classes.groupBy("node").agg(F.min(F.struct("fingerprint", "n_shingles")).alias("own")).select("node", "own.*")
     found = families(classes).join(own, "node")
     sizes = found.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+        F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"),
         F.max_by("node", F.struct("weight", "node")).alias("center"))
     return (found.join(sizes, "family")
-            .select("node", "fingerprint", "family", "blocks", block_of("node").alias("block"), "center"))
+            .select("node", "fingerprint", "family", "blocks", dealt("blocks").alias("block"), "parts", "center"))
 
 
-def block_of(node: str) -> Column:
-    return F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
+def dealt(count: str) -> Column:
+    """The one of ``count`` blocks or parts that a node belongs to."""
+    return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
 
 
 def compared(work: DataFrame, percent: int) -> DataFrame:
@@ -222,17 +228,19 @@ def confirmed_links(documents: DataFrame, classes: DataFrame, words_per_shingle:
              .dropDuplicates(["node", "fingerprint"]))
     sets = stored(with_shingles(texts, words_per_shingle), "sets")
 
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("member_block")
-    as_member = ["family", "query_block", F.col("block").alias("member_block"), F.lit(False).alias("is_query"), "node"]
-    as_query = ["family", F.col("block").alias("query_block"), every_block, F.lit(True).alias("is_query"), "node"]
+    whole, part = F.lit(0).alias("query_block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("member_block")
     first = stored(compared(
-        sets.withColumn("query_block", block_of("center")).select(*as_member, "shingles")
-        .union(sets.where("node = center").select(*as_query, "shingles")), percent), "links")
+        sets.select("family", whole, dealt("parts").alias("member_block"), F.lit(False).alias("is_query"), "node", "shingles")
+        .union(sets.where("node = center").select("family", whole, part, F.lit(True).alias("is_query"), "node", "shingles")),
+        percent), "links")
 
     near_center = first.select(F.col("a").alias("node")).union(first.select(F.col("b").alias("node"))).distinct()
     rest = stored(members.join(near_center, "node", "left_anti"), "rest")
     asked = rest.select("family", F.col("block").alias("query_block")).distinct()
-    work = members.join(asked, "family").select(*as_member).union(rest.select(*as_query))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("member_block")
+    work = members.join(asked, "family").select(
+        "family", "query_block", F.col("block").alias("member_block"), F.lit(False).alias("is_query"), "node").union(
+        rest.select("family", F.col("block").alias("query_block"), every_block, F.lit(True).alias("is_query"), "node"))
     return first.union(stored(compared(sets.select("node", "shingles").join(work.hint("merge"), "node"), percent), "links"))
 
 
