@@ -1,7 +1,8 @@
 """Secrets in whole texts: candidate strings, and a random forest that removes false positives.
 
-Candidates are long runs of key characters that hold a digit, wherever they stand.  Most of them are
-hashes, ids or paths.  A random forest trained on labelled findings decides which are secrets from the
+Candidates are long runs of key characters that hold a digit, wherever they stand, every value given to a
+name that speaks of secrets, and every password inside a URL, these two at any length.  Most of them are
+hashes, ids, paths or placeholders.  A random forest trained on labelled findings decides which are secrets from the
 string's length, how often neighbouring characters change kind, how much of it is made of dictionary
 words, the file's path, and the words around it.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -22,6 +24,12 @@ from tidemark.llm.tokens import slices
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
 _DIGIT = re.compile("[0-9]")
+_NAMED = re.compile(
+    r"""(?:passw|pwd|secret|token|key|auth|bearer|credential|access|private|passphrase)[A-Za-z0-9_-]{0,40}["']?[ \t]{0,9}"""
+    r"""(?::=|=>|[=:])[ \t]{0,9}(?:(?:bearer|basic)[ \t]+)?"""
+    r"""(?:"([^"\n]+)"|'([^'\n]+)'|((?:(?![;&,][\w .-]{1,40}=)[^\s"'`])+))""", re.I)
+_IN_URL = re.compile(r"""://[^\s/:@"']*:([^\s/"']+)@""")
+_CLOSING = ".,;)]}>"
 
 SECRET_WORDS = "password passwd pwd secret token key apikey auth bearer credential access private".split()
 HARMLESS_WORDS = "sha commit digest hash checksum md5 etag uuid id revision build blob order invoice phone card version".split()
@@ -40,7 +48,7 @@ def finding_features(value: str, before: str, after: str, path: str | None) -> l
     kinds = [kind(c) for c in value]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, n - 1)
     covered = sum(len(w) * low.count(w) for w in DICTIONARY) / n
-    near = re.findall("[a-z0-9]+", before.lower())[-3:]
+    near = re.findall("[a-z0-9]+", re.sub("([a-z])([A-Z])", r"\1 \2", before).lower())[-3:]
     told, harmless = any(w in SECRET_WORDS for w in near), any(w in HARMLESS_WORDS for w in near)
     parts = set(re.split(r"[/.\\_-]", (path or "").lower()))
     return [
@@ -49,17 +57,42 @@ def finding_features(value: str, before: str, after: str, path: str | None) -> l
         float(re.fullmatch("[0-9a-fA-F-]+", value) is not None), float(value.count("-") == 4), float(value.count("/")),
         float(told), float(harmless), float(before.rstrip(" \"'")[-1:] in ("=", ":") and before != ""),
         float(after[:1] in ("\"", "'")), float(bool(parts & set(TEST_PATHS))),
+        float(after[:1] == "@" and "://" in before), float(re.search(r"^[$<{%\[(]|[(\[]|\*\*|\.[a-z]+", value) is not None),
+        sum(low.count(v) for v in "aeiou") / max(1, kinds.count(1) + kinds.count(2)),
     ]
 
 
-def findings_in(text: str) -> list[tuple[int, int]]:
-    """Candidate strings of a text; a name before ``=`` is not part of its value."""
-    if not _DIGIT.search(text):
+def named_values(text: str) -> list[tuple[int, int]]:
+    """Values after a secret word with ``=`` or ``:``, and passwords in URLs."""
+    if "=" not in text and ":" not in text:
         return []
-    return [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
+    in_urls = [m.span(1) for m in _IN_URL.finditer(text)]
+    found = list(in_urls)
+    for m in _NAMED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(_CLOSING))
+        inside = bisect_left(in_urls, (start, 0))
+        if start < end and not (inside < len(in_urls) and in_urls[inside][1] <= end):
+            found.append((start, end))
+    return found
+
+
+def findings_in(text: str) -> list[tuple[int, int]]:
+    """Candidate strings of a text; a name before ``=`` is not part of its value.
+
+    A run of key characters inside a named value is a candidate of its own only where the value has parts.
+    """
+    named = named_values(text)
+    runs = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])] if _DIGIT.search(text) else []
+    if not named:
+        return runs
+    whole = sorted(span for span in named if not re.search(r"[\s:?&]", text[slice(*span)]))
+    before = [bisect_right(whole, (start, len(text))) - 1 for start, _ in runs]
+    return sorted({*named, *(run for run, i in zip(runs, before) if i < 0 or whole[i][1] <= run[0])})
 
 
-def labelled_findings(spark: SparkSession, n: int = 1600, seed: int = 5) -> DataFrame:
+def labelled_findings(spark: SparkSession, n: int = 4800, seed: int = 5) -> DataFrame:
     """Made-up findings with a label, as a review of scanner output would give them.
 
     Columns: ``value``, ``before``, ``after``, ``path``, ``label`` (1 for a real secret).
@@ -76,17 +109,40 @@ def labelled_findings(spark: SparkSession, n: int = 1600, seed: int = 5) -> Data
     def loose(value: str) -> tuple[str, str, str]:
         return value, " ".join(r.choices(words, k=3)) + " ", " "
 
+    def in_url(value: str) -> tuple[str, str, str]:
+        scheme = r.choice(["postgres", "mysql", "https", "redis", "amqp", "mongodb"])
+        return value, f"{scheme}://{r.choice(['admin', 'app', 'root', 'svc', ''])}:", "@" + r.choice("dhl1")
+
+    def password() -> str:
+        word = "".join(r.choice("bcdfghklmnprstvw") + r.choice("aeiou") for _ in range(r.randint(2, 4))) + r.choice(["", "r", "n", "st"])
+        word = r.choice([str.lower, str.capitalize])(word)
+        if r.random() < 0.5:
+            word = word.translate(str.maketrans("aeios", "43105"))
+        return r.choice([
+            word + r.choice("!&#-_@$.") + pick(string.digits, r.randint(1, 4)), word + pick(string.digits, r.randint(1, 4)),
+            word + pick(string.digits, 1) + "-" + r.choice(["Prod", "Live", "db", "Main"]) + r.choice(["", "!", "#"]),
+            pick(mixed + "!#$%&*+-_.?^~", r.randint(7, 24))])
+
     secrets = [lambda: loose("AKIA" + pick(string.ascii_uppercase + string.digits, 16)),
                lambda: named(pick(hexes, r.choice([16, 18, 20, 32, 40])), SECRET_WORDS),
                lambda: named(pick(mixed, r.randint(16, 44)), SECRET_WORDS),
-               lambda: loose("ghp_" + pick(mixed, 36)), lambda: loose("sk-" + pick(mixed, 40))]
+               lambda: loose("ghp_" + pick(mixed, 36)), lambda: loose("sk-" + pick(mixed, 40)),
+               lambda: named(password(), SECRET_WORDS), lambda: named(password(), SECRET_WORDS), lambda: in_url(password()),
+               lambda: named(pick(string.ascii_letters, r.randint(16, 44)), SECRET_WORDS)]
+    code = ["get_token()", "os.environ['KEY']", "${DB_PASSWORD}", "<password>", "{{ secret }}", "********", "xxxxxx", "None", "null",
+            "true", "false", "changeme", "password", "secret", "your_password", "config.password", "self.token", "getpass()",
+            "parseTokenFromHeader", "$PASSWORD", "%s", "str", "string", "example", "required", "optional"]
     uuid = lambda: "-".join(pick(hexes, k) for k in (8, 4, 4, 4, 12))
     harmless = [lambda: named(pick(hexes, r.choice([32, 40, 64])), HARMLESS_WORDS), lambda: loose(uuid()),
                 lambda: loose(pick(hexes, 40)), lambda: loose(pick(string.digits, r.randint(16, 20))),
                 lambda: named("".join(r.choices(DICTIONARY, k=4)) + pick("0123", 1), SECRET_WORDS),
                 lambda: named("x" * r.randint(15, 30) + "1", SECRET_WORDS),
                 lambda: loose("/".join(r.choices(DICTIONARY + words, k=5)) + pick("0123", 1)),
-                lambda: loose("_".join(r.choices(DICTIONARY + words, k=5)) + pick("0123", 2))]
+                lambda: loose("_".join(r.choices(DICTIONARY + words, k=5)) + pick("0123", 2)),
+                lambda: named(r.choice(code), SECRET_WORDS), lambda: named(r.choice(code), SECRET_WORDS),
+                lambda: named(r.choice(words + DICTIONARY), SECRET_WORDS), lambda: in_url(r.choice(code[2:16])),
+                lambda: named(pick(string.digits, r.randint(1, 5)), SECRET_WORDS),
+                lambda: named("".join(r.choice("bdfgklmnprst") + r.choice("aeiou") for _ in range(r.randint(1, 5))), SECRET_WORDS)]
     rows = []
     for i in range(n):
         value, before, after = r.choice(secrets if i % 2 else harmless)()
