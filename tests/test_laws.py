@@ -69,6 +69,16 @@ def test_landing_twice_lands_nothing_new(spark, sf001):
     assert per_file.agg(F.max("count")).first()[0] <= 1000
 
 
+def test_records_with_lower_offsets_land_later(spark, sf0001):
+    records = load(spark, sf0001, "topic_records")
+    landing = TopicLanding(spark, tempfile.mkdtemp(prefix="land-"))
+    late = F.col("koffset") % 2 == 0
+    first, second = landing.land(records.where(~late)), landing.land(records)
+    assert first > 0 and second > 0 and landing.land(records) == 0
+    whole = TopicLanding(spark, tempfile.mkdtemp(prefix="land-"))
+    assert whole.land(records) == first + second == landing.read().count()
+
+
 def test_landed_records_equal_their_change_log_rows(spark, sf001):
     landing = TopicLanding(spark, tempfile.mkdtemp(prefix="land-"))
     landing.land(load(spark, sf001, "topic_records"))

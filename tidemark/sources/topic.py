@@ -91,7 +91,8 @@ class TopicLanding:
 
     Files hold at most ``records_per_file`` records of one partition, in
     offset order.  Consumed offsets are stored beside the data, one row per
-    partition and run, so a rerun lands only records above them.  Each run
+    partition and run.  A rerun lands only records whose offsets are not landed
+    yet, also those that arrive late with a lower offset.  Each run
     writes its own folder and stores its offsets last; readers see only the files
     of runs with stored offsets, so an interrupted run leaves nothing behind.
     """
@@ -117,14 +118,9 @@ class TopicLanding:
 
     def land(self, records: DataFrame) -> int:
         """Land records not consumed yet; returns the number landed."""
-        done = self.consumed().groupBy("topic", "kpartition").agg(F.max("next_offset").alias("_next"))
-        fresh = (
-            decode(records, self.spec)
-            .join(done, ["topic", "kpartition"], "left")
-            .where(F.col("_next").isNull() | (F.col("koffset") >= F.col("_next")))
-            .drop("_next")
-        )
-        log = as_changelog(fresh).repartitionByRange("topic", "log_partition", "log_offset")
+        place = ["topic", "log_partition", "log_offset"]
+        fresh = as_changelog(decode(records, self.spec)).join(self.read().select(*place), place, "left_anti")
+        log = fresh.repartitionByRange(*place)
         log = log.sortWithinPartitions("topic", "log_partition", "log_offset")
         run = uuid.uuid4().hex[:8]
         out = f"{self.data_path}/run={run}"
