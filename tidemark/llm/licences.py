@@ -70,7 +70,7 @@ _SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?\)*"
 SPDX_TAG = rf"(?i:SPDX-Licen[cs]e-Identifier):[ \t]*({_SPDX_ID}(?:[ \t]+(?:OR|AND|WITH)[ \t]+{_SPDX_ID})*)"
 THRESHOLD = 0.6
 FULL_TEXT_THRESHOLD = 0.7
-"""Licences share much of their wording: full texts of other licences reach up to 0.68."""
+"""Full texts share much wording: an unrelated licence reached 0.67, copies of a listed one 0.72 and more."""
 
 
 def full_texts() -> list[tuple[str, str]]:
