@@ -19,6 +19,7 @@ from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.quality import QualityModel, fit_quality, with_quality_score
 from tidemark.llm.secret_scan import fit_secret_filter, labelled_findings, scan_secrets
 from tidemark.llm.tokens import count_tokens
+from tidemark.llm.top_products import greatest_products
 
 QUALITY_THRESHOLD = 0.3
 
@@ -83,3 +84,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in all documents, without false positives."""
     return scan_secrets(table(spark, tables_dir, "documents"), fit_secret_filter(labelled_findings(spark)))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 greatest inner products of every twentieth vector with all others."""
+    return greatest_products(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
