@@ -70,7 +70,9 @@ def test_both_limits_lose_nothing():
     """A bucket searched with a high least product gives the same as one searched without."""
     import numpy as np
     r = np.random.default_rng(3)
-    vectors = (np.repeat(r.integers(-900, 900, (500, 6)), 6, 0) + r.integers(-3, 4, (3_000, 6))).astype(np.int32)
+    centers = r.normal(size=(500, 6))
+    centers *= 1_000 / np.linalg.norm(centers, axis=1, keepdims=True)
+    vectors = (np.repeat(centers, 6, 0) + r.integers(-3, 4, (3_000, 6))).astype(np.int32)
     lengths = np.sqrt((vectors.astype(float) ** 2).sum(1))
     bucket = tp.Bucket(np.arange(3_000), vectors, lengths)
     queries = vectors[:200]
