@@ -57,6 +57,13 @@ def test_equals_comparing_everything(spark, monkeypatch, spread):
     assert searched(spark, rows, 7) == compared(rows, 7)
 
 
+def test_many_copies_of_a_vector(spark, monkeypatch):
+    """All products tie, also in buckets that the first look does not reach."""
+    monkeypatch.setattr(tp, "FIRST_LOOK", 30)
+    rows = [(i, [1.0, -2.0]) for i in range(300)] + [(i, [0.5, 2.0]) for i in range(300, 320)]
+    assert searched(spark, rows, 4) == compared(rows, 4)
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 2.0]), (5, [0.0, 0.0]), (10, []), (1, [1.0, 2.0]), (2, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [-1.0, 0.5, 9.0]),
             (None, [5.0, 5.0]), (15, None), (4, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (7, [1.0, None]),
@@ -76,9 +83,9 @@ def test_both_limits_lose_nothing():
     lengths = np.sqrt((vectors.astype(float) ** 2).sum(1))
     bucket = tp.Bucket(np.arange(3_000), vectors, lengths)
     queries = vectors[:200]
-    free = list(bucket.search(np.arange(200), queries, lengths[:200], np.full(200, -np.inf), 5))
-    least = np.array([s[-1] for _, s in free], float)
+    free = list(bucket.search(np.arange(200), queries, lengths[:200], np.full(200, -np.inf), np.zeros(200), 5))
+    least, last = np.array([s[-1] for _, s in free], float), np.array([i[-1] for i, _ in free])
     picked = [bucket.within_coordinate(q, n, s) for q, n, s in zip(queries, lengths, least)]
     assert any(len(p) * tp.COORDINATE_COST < 3_000 for p in picked)
-    limited = list(bucket.search(np.arange(200), queries, lengths[:200], least, 5))
+    limited = list(bucket.search(np.arange(200), queries, lengths[:200], least, last, 5))
     assert all(np.array_equal(a, b) and np.array_equal(s, t) for (a, s), (b, t) in zip(free, limited))

@@ -112,8 +112,8 @@ class Bucket:
         return whose[low:high]
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, lengths: np.ndarray, least: np.ndarray,
-               k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, ids and scores of its best ``k`` vectors with a product of ``least`` or more."""
+               last_id: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of its best ``k`` vectors that rank no lower than ``last_id`` with a product of ``least``."""
         floor = np.where(least > 0, least / np.maximum(lengths, 1) * (1 - _SLACK), 0)
         long_enough = np.searchsorted(-self.lengths, -floor, "right")
         by_coordinate = {}
@@ -126,16 +126,15 @@ class Bucket:
         scores = products(queries[dense], self.vectors[:long_enough[dense].max(initial=0)], greatest)
         row_of = {i: row for row, i in enumerate(dense)}
         for i, query_id in enumerate(query_ids):
+            ids, score = self.ids[:0], np.zeros(0)
             if i in row_of:
-                score = scores[row_of[i]]
-                found = np.flatnonzero(score >= least[i])
-                yield best(self.ids[found], score[found], query_id, k)
+                ids, score = self.ids[:scores.shape[1]], scores[row_of[i]]
             elif i in by_coordinate:
-                found = by_coordinate[i]
-                score = products(queries[i:i + 1], self.vectors[found], greatest)[0]
-                yield best(self.ids[found][score >= least[i]], score[score >= least[i]], query_id, k)
-            else:
-                yield self.ids[:0], np.zeros(0)
+                ids = self.ids[by_coordinate[i]]
+                score = products(queries[i:i + 1], self.vectors[by_coordinate[i]], greatest)[0]
+            found = np.flatnonzero(score >= least[i])
+            found = found[(score[found] > least[i]) | (ids[found] <= last_id[i])]
+            yield best(ids[found], score[found], query_id, k)
 
 
 def best(ids: np.ndarray, scores: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,11 +146,14 @@ def best(ids: np.ndarray, scores: np.ndarray, own: int, k: int) -> tuple[np.ndar
     return ids[order], scores[order]
 
 
-def needed(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
-    """The queries with ``least``, a product that their ``k`` best all reach, and the ``buckets`` that may hold such."""
+def needed(vectors: DataFrame, is_query: Column, k: int, first_buckets: int) -> DataFrame:
+    """The queries with what their ``k`` best must reach, and the ``buckets`` that may hold such vectors.
+
+    ``least`` and ``last_id`` are product and id of the ``k``-th best among the longest vectors, taken from the first buckets.
+    """
     longest = {r.bucket: r.longest for r in vectors.groupBy("bucket").agg(F.max("length").alias("longest")).collect()}
     numbers, lengths_of = np.array(list(longest), np.int32), np.array(list(longest.values()))
-    front = vectors.where(F.col("bucket") == min(longest, default=0)).orderBy(F.desc("length"), "vec_id").limit(FIRST_LOOK).toArrow()
+    front = vectors.where(F.col("bucket") < first_buckets).orderBy(F.desc("length"), "vec_id").limit(FIRST_LOOK).toArrow()
     first_look = vectors.sparkSession.sparkContext.broadcast(
         (front["vec_id"].to_numpy(), rows_of(front["vector"].combine_chunks()), front["length"].to_numpy()))
 
@@ -160,15 +162,16 @@ def needed(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024)):
                 ids, queries, lengths = part.column(0).to_numpy(), rows_of(part.column(1)), part.column(2).to_numpy()
-                found = bucket.search(ids, queries, lengths, np.full(len(ids), -np.inf), k)
-                least = np.array([s[k - 1] if len(s) == k else -np.inf for _, s in found], np.float64)
+                found = bucket.search(ids, queries, lengths, np.full(len(ids), -np.inf), ids, k)
+                ends = [(s[-1], i[-1]) if len(s) == k else (-np.inf, 0) for i, s in found]
+                least, last_id = np.array([e[0] for e in ends], np.float64), np.array([e[1] for e in ends], np.int64)
                 reached = lengths[:, None] * lengths_of * (1 + _SLACK) + _SLACK >= least[:, None]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(least), pa.array([numbers[r] for r in reached], pa.list_(pa.int32()))],
-                    ["vec_id", "vector", "length", "least", "buckets"])
+                    [*part.columns, pa.array(least), pa.array(last_id), pa.array([numbers[r] for r in reached], pa.list_(pa.int32()))],
+                    ["vec_id", "vector", "length", "least", "last_id", "buckets"])
 
     queries = vectors.where(is_query).select("vec_id", "vector", "length")
-    return queries.mapInArrow(look, "vec_id long, vector array<int>, length double, least double, buckets array<int>")
+    return queries.mapInArrow(look, "vec_id long, vector array<int>, length double, least double, last_id long, buckets array<int>")
 
 
 def greatest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -190,10 +193,11 @@ def greatest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     by_length = stored(usable.repartitionByRange(buckets, F.desc("length"), "vec_id")
                        .withColumn("bucket", F.spark_partition_id()), "vectors")
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    asked = needed(by_length, is_query, k).select(
-        F.explode("buckets").alias("bucket"), block.alias("block"), "least", "vec_id", "vector", "length")
+    asked = needed(by_length, is_query, k, -(-FIRST_LOOK * buckets // max(n, 1))).select(
+        F.explode("buckets").alias("bucket"), block.alias("block"), "least", "vec_id", "vector", "length", "last_id")
     searched = by_length.select("bucket", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                                F.lit(None).cast("double").alias("least"), "vec_id", "vector", "length")
+                                F.lit(None).cast("double").alias("least"), "vec_id", "vector", "length",
+                                F.lit(None).cast("long").alias("last_id"))
     # A bucket's vectors have no least product, so they come before its queries.
     together = (searched.unionByName(asked).repartition(buckets * blocks, "bucket", "block")
                 .sortWithinPartitions("bucket", "block", F.col("least").asc_nulls_first()))
@@ -219,8 +223,8 @@ def greatest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
                     bucket = Bucket(table["vec_id"].to_numpy(), rows_of(table["vector"].combine_chunks()), table["length"].to_numpy())
                     waiting = []
                 for some in (part.slice(at, 512) for at in range(0, part.num_rows, 512)):
-                    ids = some.column(3).to_numpy()
-                    found = list(bucket.search(ids, rows_of(some.column(4)), some.column(5).to_numpy(), some.column(2).to_numpy(), k))
+                    ids, lengths, least, last_id = (some.column(n).to_numpy() for n in ("vec_id", "length", "least", "last_id"))
+                    found = list(bucket.search(ids, rows_of(some.column("vector")), lengths, least, last_id, k))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.repeat(ids, [len(f) for f, _ in found])),
                          pa.array(np.concatenate([f for f, _ in found]).astype(np.int64)),
