@@ -74,9 +74,16 @@ def lookback_cutoff(now: Column, lookback_seconds: int) -> Column:
     return (F.unix_seconds(now) - F.lit(lookback_seconds)) * F.lit(1000)
 
 
-def key_bucket(key: Column, n: int) -> Column:
-    """Stable bucket 0..n-1 of a key from its value alone (xxhash64, seed fixed)."""
-    return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+def key_bucket(key: Column | list[str], n: int) -> Column:
+    """Stable bucket 0..n-1 of a key (one column or several) from its value alone (xxhash64, seed fixed)."""
+    return F.pmod(F.xxhash64(*key) if isinstance(key, list) else F.xxhash64(key), F.lit(n)).cast("int")
+
+
+def wall_clock_ms(ts: Column) -> Column:
+    """Epoch milliseconds of a time without zone, read as UTC whatever the session's zone is."""
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    ms = F.floor(F.date_part(F.lit("SECOND"), ts) * 1000)
+    return (F.unix_date(ts.cast("date")).cast("bigint") * F.lit(MS_PER_DAY) + seconds * 1000 + ms).cast("bigint")
 
 
 def ts_to_epoch_ms(ts: Column) -> Column:

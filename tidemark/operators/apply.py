@@ -22,32 +22,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.conform import audit_stamp
-from tidemark.operators.envelope import POSITION, change_rows, coalesce_flatten, conformed_columns
+from tidemark.operators.envelope import (POSITION, change_rows, coalesce_flatten, conformed_columns, image_column, row_keys,
+                                         row_order)
 from tidemark.operators.latest import latest_per_key
 from tidemark.spec import SALES, TableSpec
 
-STATE_META = ["_ts_ms", "_log_offset", "_log_partition", "_deleted"]
-
-
 def state_rows(latest: DataFrame, spec: TableSpec = SALES, now=None) -> DataFrame:
     """Stored-state rows from newest change rows: payload, audit time, position, deleted flag."""
     deleted = F.col("op") == "d"
     cols = conformed_columns(spec)
-    payload = [F.when(~deleted, c).alias(f.column) if f.name != spec.key_field else F.col("id").alias(spec.key)
-               for c, f in zip(cols, spec.fields)]
+    payload = [(c if f.name in spec.key_fields else F.when(~deleted, c)).alias(f.column) for c, f in zip(cols, spec.fields)]
+    ties = [F.struct(*[image_column(n).alias(n) for n in spec.tie_fields]).alias("_ties")] if spec.tie_fields else []
     return latest.select(
         *payload,
         F.when(~deleted, audit_stamp(now)).alias("last_updated"),
         F.col("ts_ms").alias("_ts_ms"),
+        *ties,
         F.col("log_offset").alias("_log_offset"),
         F.col("log_partition").alias("_log_partition"),
         deleted.alias("_deleted"),
     )
 
 
+def newest_rows(events: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+    """Each key's newest valid change row."""
+    return latest_per_key(change_rows(events, spec), row_keys(spec), row_order(spec))
+
+
 def build_state(events: DataFrame, spec: TableSpec = SALES, now=None) -> DataFrame:
     """Stored state (live and remembered-deleted keys) from landed events alone."""
-    return state_rows(latest_per_key(change_rows(events, spec)), spec, now)
+    return state_rows(newest_rows(events, spec), spec, now)
 
 
 def live(state: DataFrame, spec: TableSpec = SALES, with_audit: bool = True) -> DataFrame:
@@ -63,11 +67,9 @@ def current_state(events: DataFrame, spec: TableSpec = SALES, now=None, with_aud
 
 def merge_state(stored: DataFrame, incoming: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """Merge newer state rows into stored ones; on an equal position the stored row stays."""
-    cols = [*spec.state_columns, "last_updated", *STATE_META]
+    cols = [*spec.state_columns, "last_updated", *spec.meta_columns]
     both = stored.select(*cols, F.lit(0).alias("_src")).unionByName(incoming.select(*cols, F.lit(1).alias("_src")))
-    w = Window.partitionBy(spec.key).orderBy(
-        F.col("_ts_ms").desc(), F.col("_log_offset").desc(), F.col("_log_partition").desc(), F.col("_src").asc()
-    )
+    w = Window.partitionBy(*spec.keys).orderBy(*[F.col(c).desc() for c in spec.position_columns], F.col("_src").asc())
     return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
 
 
@@ -118,9 +120,8 @@ def late_changes(stored: DataFrame, incoming: DataFrame, spec: TableSpec = SALES
     A late or redelivered row changes nothing when applied; the flag lets a
     job report such rows instead of silently dropping them.
     """
-    k = spec.key
-    pos = stored.select(F.col(k), F.struct("_ts_ms", "_log_offset", "_log_partition").alias("_stored_pos"))
-    mine = F.struct("_ts_ms", "_log_offset", "_log_partition")
-    return incoming.join(pos, k, "left").withColumn(
+    mine = F.struct(*spec.position_columns)
+    pos = stored.select(*spec.keys, mine.alias("_stored_pos"))
+    return incoming.join(pos, spec.keys, "left").withColumn(
         "_late", F.coalesce(mine <= F.col("_stored_pos"), F.lit(False))
     ).drop("_stored_pos")

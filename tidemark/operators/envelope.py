@@ -1,8 +1,9 @@
 """From change-event envelopes to typed change rows.
 
 A landed record is a *valid* change event when its op is one of r, c, u, d,
-its row image (``before`` for a delete, ``after`` otherwise) and that image's
-key are present, and the range-checked decimals fit bigint.  Everything else
+its row image (``before`` for a delete, ``after`` otherwise), that image's
+key and the source time are present, and the range-checked decimals fit bigint.
+Everything else
 is quarantined with the first failing reason.
 
 Valid events become *change rows*: the key, the effective op, the log position
@@ -13,6 +14,8 @@ new one at the same position, so the old key does not linger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ IMAGE_PREFIX = "i_"
 RECORD_ID = ["topic", "log_partition", "log_offset"]
 
 # Quarantine reasons, in the order they are tested.
-REASONS = ("null_op", "unknown_op", "no_image", "null_key", "out_of_range")
+REASONS = ("null_op", "unknown_op", "no_image", "null_key", "null_time", "out_of_range")
 
 
 def event_image() -> Column:
@@ -44,7 +47,9 @@ def event_image_fields(spec: TableSpec = SALES) -> Column:
 
 def is_valid(spec: TableSpec = SALES) -> Column:
     """Validity tested field by field: a missing image has a missing key, so checking the key suffices."""
-    cond = F.col("op").isin(*VALID_OPS) & event_field(spec.key_field).isNotNull()
+    cond = F.col("op").isin(*VALID_OPS) & F.col("ts_ms").isNotNull()
+    for name in spec.key_fields:
+        cond = cond & event_field(name).isNotNull()
     for name in spec.range_checked:
         cond = cond & fits_bigint(event_field(name))
     return F.coalesce(cond, F.lit(False))
@@ -65,7 +70,8 @@ def invalid_reason(spec: TableSpec = SALES) -> Column:
         F.when(op.isNull(), F.lit("null_op"))
         .when(~op.isin(*VALID_OPS), F.lit("unknown_op"))
         .when(image.isNull(), F.lit("no_image"))
-        .when(image[spec.key_field].isNull(), F.lit("null_key"))
+        .when(reduce(Column.__or__, [image[k].isNull() for k in spec.key_fields]), F.lit("null_key"))
+        .when(F.col("ts_ms").isNull(), F.lit("null_time"))
         .when(~_in_range(image, spec), F.lit("out_of_range"))
     )
 
@@ -95,13 +101,9 @@ def filter_ops(rows: DataFrame, ops) -> DataFrame:
 
 
 def is_key_change(spec: TableSpec = SALES) -> Column:
-    k = spec.key_field
-    return (
-        (F.col("op") == "u")
-        & F.col(f"before.{k}").isNotNull()
-        & F.col(f"after.{k}").isNotNull()
-        & (F.col(f"before.{k}") != F.col(f"after.{k}"))
-    )
+    old, new = ([F.col(f"{side}.{k}") for k in spec.key_fields] for side in ("before", "after"))
+    known = reduce(Column.__and__, [c.isNotNull() for c in (*old, *new)])
+    return (F.col("op") == "u") & known & reduce(Column.__or__, [a != b for a, b in zip(old, new)])
 
 
 def image_column(name: str) -> Column:
@@ -117,29 +119,31 @@ def change_rows(events: DataFrame, spec: TableSpec = SALES, expand_key_changes:
     ``after``, so nested-column pruning reaches the Parquet scan: a job that
     needs two image fields reads two fields of each image, not all of them.
     With ``expand_key_changes`` an update whose key changes also yields a
-    ``d`` row for the old key carrying the before image; both rows come from
-    the same scan.  ``extra`` names more input columns to carry along.
+    ``d`` row for the old key carrying the before image.  Those few rows come
+    from a second scan, which is cheaper than carrying both images of every
+    event.  ``extra`` names more input columns to carry along.
     """
-    extra = extra or []
+    meta = ["ts_ms", "log_offset", "log_partition", "topic", "log_time", *(extra or [])]
+
+    def rows(events: DataFrame, op: Column, field) -> DataFrame:
+        return events.select(field(spec.key_field).alias("id"), op.alias("op"), *meta,
+                             *[field(n).alias(f"{IMAGE_PREFIX}{n}") for n in spec.field_names])
+
     valid = valid_events(events, spec)
-    k = spec.key_field
-    meta = ["ts_ms", "log_offset", "log_partition", "topic", "log_time", *extra]
-    names = spec.field_names
+    changed = rows(valid, F.col("op"), event_field)
     if not expand_key_changes:
-        return valid.select(event_field(k).alias("id"), "op", *meta,
-                            *[event_field(n).alias(f"{IMAGE_PREFIX}{n}") for n in names])
-    rows = valid.select(
-        "op", *meta, *[event_field(n).alias(f"_new_{n}") for n in names], *[F.col(f"before.{n}").alias(f"_old_{n}") for n in names],
-        F.when(is_key_change(spec), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))).alias("_sides"),
-    ).withColumn("_old", F.explode("_sides"))
-
-    def side(name: str) -> Column:
-        return F.when(F.col("_old"), F.col(f"_old_{name}")).otherwise(F.col(f"_new_{name}"))
-
-    return rows.select(
-        side(k).alias("id"), F.when(F.col("_old"), F.lit("d")).otherwise(F.col("op")).alias("op"), *meta,
-        *[side(n).alias(f"{IMAGE_PREFIX}{n}") for n in names],
-    )
+        return changed
+    return changed.unionByName(rows(valid.where(is_key_change(spec)), F.lit("d"), lambda n: F.col(f"before.{n}")))
+
+
+def row_keys(spec: TableSpec = SALES) -> list[str]:
+    """The columns of change rows that hold the primary key."""
+    return ["id", *[f"{IMAGE_PREFIX}{k}" for k in spec.more_key_fields]]
+
+
+def row_order(spec: TableSpec = SALES) -> list[str]:
+    """The columns of change rows that order a key's events, the most important first."""
+    return ["ts_ms", *[f"{IMAGE_PREFIX}{n}" for n in spec.tie_fields], "log_offset", "log_partition", "topic"]
 
 
 def conformed_columns(spec: TableSpec = SALES, field=image_column) -> list[Column]:

@@ -22,7 +22,13 @@ row across its last rewrite and the deltas after it, and ``compact`` folds the
 deltas back into plain bucket folders once enough have piled up.
 
 Stored rows keep deleted keys (``_deleted``) and every key's position, so
-late events cannot overwrite newer rows or revive deletes.  There is one writer
+late events cannot overwrite newer rows or revive deletes.  Each commit row also
+holds the newest source time stored so far: rows after it are newer than anything
+in the table, so only late rows are compared with stored positions.  It counts
+the rows a commit changed and those it wrote, which a rewrite or a compaction
+makes more.  Columns added at the source later are null in rows stored before.
+
+There is one writer
 at a time, as with a scheduled job that allows a single active run; this is an
 output layout, not a table format with locks or manifests.
 """
@@ -37,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.conform import key_bucket
-from tidemark.operators.apply import STATE_META, merge_state
+from tidemark.operators.apply import merge_state
 from tidemark.operators.latest import latest_per_key
 from tidemark.session import read_if_present
 from tidemark.spec import SALES, TableSpec
@@ -60,6 +66,9 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("max_ts_ms", T.LongType(), True),
         T.StructField("kind", T.StringType(), True),
         T.StructField("quarantine", T.StringType(), True),
+        T.StructField("rows_changed", T.LongType(), True),
+        T.StructField("rows_written", T.LongType(), True),
+        T.StructField("newest_ts_ms", T.LongType(), True),
     ]
 )
 
@@ -88,14 +97,21 @@ class StateTable:
         return f"{self.root}/commits"
 
     def stored_schema(self) -> T.StructType:
-        s = self.spec.state_schema()
-        fields = list(s.fields) + [
-            T.StructField("_ts_ms", T.LongType(), True),
-            T.StructField("_log_offset", T.LongType(), True),
-            T.StructField("_log_partition", T.IntegerType(), True),
-            T.StructField("_deleted", T.BooleanType(), True),
-        ]
-        return T.StructType(fields)
+        return self.spec.stored_schema()
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", key_bucket(self.spec.keys, self.buckets))
+
+    def _columns(self) -> list[str]:
+        return [*self.spec.state_columns, "last_updated", *self.spec.meta_columns]
+
+    def _write(self, rows: DataFrame, path: str) -> dict:
+        """Write rows into bucket folders; returns the buckets, the number of rows and their newest source time."""
+        seen = Observation(f"written-{uuid.uuid4().hex[:8]}")
+        observed = self._with_bucket(rows).observe(
+            seen, F.collect_set("bucket").alias("buckets"), F.count(F.lit(1)).alias("rows"), F.max("_ts_ms").alias("newest"))
+        observed.write.partitionBy("bucket").parquet(path)
+        return {"buckets": sorted(seen.get.get("buckets") or []), "rows": seen.get.get("rows") or 0, "newest": seen.get.get("newest")}
 
     def commits(self) -> DataFrame:
         rows = read_if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path))
@@ -179,12 +195,13 @@ class StateTable:
 
     # -- reads --------------------------------------------------------------------------------
     def stored(self, version: int | None = None, buckets: list[int] | None = None,
-               with_bucket: bool = False) -> DataFrame:
+               with_bucket: bool = False, only_keys: DataFrame | None = None) -> DataFrame:
         """Stored rows, deleted keys included, at a version; optionally only some buckets.
 
         Buckets with delta folders are read together with them and reduced to
         each key's newest row (delta rows are always newer than what they
         replace).  ``with_bucket`` adds the bucket each row was read from.
+        ``only_keys`` keeps the rows of the keys it lists, before anything is shuffled by key.
         """
         lay = self.layout(version)
         wanted = sorted(lay) if buckets is None else [b for b in sorted(set(buckets)) if b in lay]
@@ -202,8 +219,10 @@ class StateTable:
             out = parts[0]
             for p in parts[1:]:
                 out = out.unionByName(p)
+        if only_keys is not None:
+            out = out.join(only_keys, self.spec.keys, "left_semi")
         if any(lay[b][1] for b in wanted):
-            out = latest_per_key(out, self.spec.key, order=STATE_META[:3])
+            out = latest_per_key(out, self.spec.keys, order=self.spec.position_columns)
         return out
 
     def deltas_per_bucket(self) -> dict[int, int]:
@@ -227,22 +246,25 @@ class StateTable:
         """Incoming state rows that are newer than the key's stored position.
 
         Older or equal rows (late or redelivered events) change nothing and are
-        dropped.  Only the id and position columns of the given buckets (by
+        dropped.  Only the key and position columns of the given buckets (by
         default all) are read.
         """
-        k = self.spec.key
         if not self.exists():
             return incoming
-        pos = self.stored(buckets=buckets).select(
-            F.col(k), F.col("_ts_ms").alias("_s_ts"), F.col("_log_offset").alias("_s_off"),
-            F.col("_log_partition").alias("_s_part"),
-        )
-        newer = F.struct("_ts_ms", "_log_offset", "_log_partition") > F.struct("_s_ts", "_s_off", "_s_part")
-        return (
-            incoming.join(pos, k, "left")
-            .where(F.col("_s_ts").isNull() | newer)
-            .drop("_s_ts", "_s_off", "_s_part")
-        )
+        keys, position = self.spec.keys, self.spec.position_columns
+        stored = self.stored(buckets=buckets).select(*keys, F.struct(*position).alias("_stored"))
+        joined = incoming.join(stored, keys, "left")
+        return joined.where(F.col("_stored").isNull() | (F.struct(*position) > F.col("_stored"))).drop("_stored")
+
+    def _changes(self, incoming: DataFrame) -> DataFrame:
+        """The incoming rows that change the table; only those not after its newest source time are looked up."""
+        newest = self.last_commit().newest_ts_ms
+        late = incoming if newest is None else incoming.where(F.col("_ts_ms") <= newest)
+        buckets = [r.bucket for r in self._with_bucket(late).select("bucket").distinct().collect()]
+        if not buckets:
+            return incoming
+        looked_up = self.newer_than_stored(late, buckets)
+        return looked_up if newest is None else looked_up.unionByName(incoming.where(F.col("_ts_ms") > newest))
 
     def commit(self, incoming: DataFrame, run_id: str | None = None, stats: dict | None = None,
                full: bool = False, before_commit=None, delta: bool = False) -> int | None:
@@ -263,79 +285,72 @@ class StateTable:
         stats = dict(stats or {})
         if run_id is not None and self.has_run(run_id):
             return None
-        k = self.spec.key
-        cols = [*self.spec.state_columns, "last_updated", *STATE_META]
         fresh = full or not self.exists()
-        changes = incoming.select(*cols)
-        if not fresh:
-            # Read stored positions only of the buckets this batch's keys hash to.
-            with_b = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets))
-            candidates = sorted(r.bucket for r in with_b.select("bucket").distinct().collect())
-            changes = self.newer_than_stored(changes, candidates)
+        incoming = incoming.select(*self._columns())
         version = self.version() + 1
         path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
         if fresh:
-            # Nothing to merge with: write the rows, observing the (at most n) bucket numbers on the way.
-            seen = Observation(f"buckets-{uuid.uuid4().hex[:8]}")
-            rows = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets))
-            rows.observe(seen, F.collect_set("bucket").alias("b")).write.partitionBy("bucket").parquet(path)
-            touched = sorted(seen.get.get("b") or [])
+            written = changed = self._write(incoming, path)
+        elif delta:
+            written = changed = self._write(self._changes(incoming), path)
         else:
             # The newer rows are a batch's worth; keeping them avoids scanning stored positions twice.
-            changes = changes.withColumn("bucket", key_bucket(F.col(k), self.buckets)).persist()
+            changes = self._with_bucket(self._changes(incoming)).persist()
             try:
-                touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
-                if touched and delta:
-                    changes.write.partitionBy("bucket").parquet(path)
-                elif touched:
-                    covered = [b for b in touched if b in self.layout()]
+                sums = changes.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.max("_ts_ms").alias("newest")).collect()
+                changed = {"buckets": sorted(r.bucket for r in sums), "rows": sum(r.rows for r in sums),
+                           "newest": max((r.newest for r in sums), default=None)}
+                written = {"rows": 0}
+                if sums:
+                    covered = [b for b in changed["buckets"] if b in self.layout()]
                     merged = changes.drop("bucket")
                     if covered:
                         merged = merge_state(self.stored(buckets=covered), merged, self.spec)
-                    (
-                        merged.withColumn("bucket", key_bucket(F.col(k), self.buckets))
-                        .write.partitionBy("bucket").parquet(path)
-                    )
+                    written = self._write(merged, path)
             finally:
                 changes.unpersist()
-        if not touched and not stats.get("quarantine"):
+        if not changed["buckets"] and not stats.get("quarantine"):
             return None
         if before_commit is not None:
             before_commit(version)
-        stats["kind"] = DELTA if (delta and not fresh) else REWRITE
-        self._append_commit(version, path, touched, run_id, stats)
+        stats |= {"kind": DELTA if (delta and not fresh) else REWRITE, "rows_changed": changed["rows"], "rows_written": written["rows"],
+                  "newest_ts_ms": self._newest(changed["newest"])}
+        self._append_commit(version, path, changed["buckets"], run_id, stats)
         return version
 
+    def _newest(self, written: int | None) -> int | None:
+        """The newest source time in the table after a write; None while it is unknown for older rows."""
+        if not self.exists():
+            return written
+        before = self.last_commit().newest_ts_ms
+        return before if before is None or written is None else max(before, written)
+
     def compact(self, min_deltas: int = 1, buckets: list[int] | None = None) -> int | None:
         """Rewrite buckets holding at least ``min_deltas`` delta folders into plain bucket folders."""
         targets = [b for b, n in sorted(self.deltas_per_bucket().items())
                    if n >= min_deltas and (buckets is None or b in buckets)]
         if not targets:
             return None
-        k = self.spec.key
-        rows = self.stored(buckets=targets)
         version = self.version() + 1
         path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
-        self._append_commit(version, path, targets, f"compact-{version}", {"kind": REWRITE})
+        written = self._write(self.stored(buckets=targets), path)
+        stats = {"kind": REWRITE, "watermark": self.last_commit().watermark, "rows_changed": 0, "rows_written": written["rows"],
+                 "newest_ts_ms": self._newest(written["newest"])}
+        self._append_commit(version, path, targets, f"compact-{version}", stats)
         return version
 
     def replace_all(self, rows: DataFrame, run_id: str | None = None, stats: dict | None = None) -> int | None:
         """Commit ``rows`` as the whole table: every bucket is rewritten from them."""
         if run_id is not None and self.has_run(run_id):
             return None
-        k = self.spec.key
-        cols = [*self.spec.state_columns, "last_updated", *STATE_META]
         version = self.version() + 1
         path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*cols).withColumn("bucket", key_bucket(F.col(k), self.buckets)).write.partitionBy("bucket").parquet(path)
-        schema = T.StructType([*self.stored_schema().fields, T.StructField("bucket", T.IntegerType())])
-        written = self.spark.read.schema(schema).parquet(path).select("bucket").distinct().collect()
-        present = {r.bucket for r in written}
-        empty_buckets = [b for b in range(self.buckets) if b not in present]
-        for b in empty_buckets:
+        written = self._write(rows.select(*self._columns()), path)
+        for b in set(range(self.buckets)) - set(written["buckets"]):
             _empty(self.spark, self.stored_schema()).write.parquet(f"{path}/bucket={b}")
-        self._append_commit(version, path, list(range(self.buckets)), run_id, {**(stats or {}), "kind": REWRITE})
+        stats = {**(stats or {}), "kind": REWRITE, "rows_changed": written["rows"], "rows_written": written["rows"],
+                 "newest_ts_ms": written["newest"]}
+        self._append_commit(version, path, list(range(self.buckets)), run_id, stats)
         return version
 
     def _append_commit(self, version: int, path: str, buckets: list[int], run_id: str | None, stats: dict) -> None:
@@ -364,11 +379,17 @@ class StateTable:
             self._layouts[version] = nxt
 
     def version_rows(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """Stored rows of the buckets commit ``version`` rewrote: before it and after it."""
+        """Stored rows that commit ``version`` replaced, and the rows it wrote.
+
+        For a delta commit these are the changed rows alone; a rewrite replaces whole buckets.
+        """
         row = self.commit_row(version)
         if row is None:
             raise ValueError(f"no commit {version}")
-        return self.stored(version - 1, buckets=row.buckets), self.stored(version, buckets=row.buckets)
+        if row.kind != DELTA or not row.buckets:
+            return self.stored(version - 1, buckets=row.buckets), self.stored(version, buckets=row.buckets)
+        new = self.spark.read.schema(self.stored_schema()).parquet(*[f"{row.path}/bucket={b}" for b in row.buckets])
+        return self.stored(version - 1, buckets=row.buckets, only_keys=new.select(*self.spec.keys)), new
 
     def write_quarantine(self, invalid: DataFrame, label: str) -> str:
         path = f"{self.root}/quarantine/{label}-{uuid.uuid4().hex[:8]}"

@@ -3,13 +3,13 @@
 Every schema, projection and conversion in the library is generated from a
 ``TableSpec``: the upper-case field names of the change-event row images, the
 type each field has in the landed log, and the type and conversion it gets in
-the current-state table.  Operators take a spec, so they work for any table
-with a single primary-key column.
+the current-state table.  Operators take a spec, so the same merge keeps
+tables with other columns, keys of several columns and other tie rules.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -43,7 +43,12 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A captured source table: key field, payload fields, layout settings."""
+    """A captured source table: key, payload fields, layout settings.
+
+    ``key_field`` is the first field of the primary key and ``more_key_fields``
+    names the others.  Events of one key are ordered by source time; where
+    times are equal, by ``tie_fields`` (null lowest) and then by log position.
+    """
 
     table: str
     key_field: str
@@ -51,11 +56,34 @@ class TableSpec:
     buckets: int = 16
     topic_prefix: str = "cdc1"
     schema: str = "SALESAPP"
+    more_key_fields: tuple[str, ...] = ()
+    tie_fields: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
         return self.key_field.lower()
 
+    @property
+    def key_fields(self) -> tuple[str, ...]:
+        return (self.key_field, *self.more_key_fields)
+
+    @property
+    def keys(self) -> list[str]:
+        return [k.lower() for k in self.key_fields]
+
+    @property
+    def position_columns(self) -> list[str]:
+        """Stored columns that order a key's events, the most important first."""
+        return ["_ts_ms", *(["_ties"] if self.tie_fields else []), "_log_offset", "_log_partition"]
+
+    @property
+    def meta_columns(self) -> list[str]:
+        return [*self.position_columns, "_deleted"]
+
+    def with_fields(self, *added: Field) -> TableSpec:
+        """The same table after columns were added at the source; rows written before hold null in them."""
+        return replace(self, fields=(*self.fields, *added))
+
     @property
     def topic(self) -> str:
         return f"{self.topic_prefix}.{self.schema}.{self.table}"
@@ -66,7 +94,7 @@ class TableSpec:
 
     @property
     def payload_fields(self) -> list[Field]:
-        return [f for f in self.fields if f.name != self.key_field]
+        return [f for f in self.fields if f.name not in self.key_fields]
 
     @property
     def payload_columns(self) -> list[str]:
@@ -101,10 +129,17 @@ class TableSpec:
         )
 
     def state_schema(self) -> T.StructType:
-        cols = [T.StructField(f.column, f.state_type, f.name != self.key_field) for f in self.fields]
+        cols = [T.StructField(f.column, f.state_type, f.name not in self.key_fields) for f in self.fields]
         cols.append(T.StructField("last_updated", T.TimestampType(), True))
         return T.StructType(cols)
 
+    def stored_schema(self) -> T.StructType:
+        """State columns, then what orders a key's events and whether the key is deleted."""
+        types = {f.name: f.image_type for f in self.fields}
+        meta = {"_ts_ms": T.LongType(), "_ties": T.StructType([T.StructField(n, types[n]) for n in self.tie_fields]),
+                "_log_offset": T.LongType(), "_log_partition": T.IntegerType(), "_deleted": T.BooleanType()}
+        return T.StructType([*self.state_schema().fields, *[T.StructField(c, meta[c]) for c in self.meta_columns]])
+
 
 _DEC19 = T.DecimalType(19, 0)
 _DEC20_10 = T.DecimalType(20, 10)
