@@ -34,7 +34,7 @@ def test_late_event_below_the_stored_watermark_is_applied(spark, root):
     marks = spark.createDataFrame([("customers", T0 + 9999), ("other", None)], "table_name string, last_ts bigint")
     table = incremental_run(spark, f"{root}/log/*", f"{root}/table", marks)
     assert quantities(table.read()) == {1: 5, 2: 7}
-    assert {r.table_name: r.last_ts for r in stored_watermarks(spark, table).collect()} == {
+    assert {r.table_name: r.last_ts for r in stored_watermarks(spark, f"{root}/table/watermarks").collect()} == {
         "customers": T0 + 9999, "other": None}
 
 

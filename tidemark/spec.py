@@ -174,5 +174,26 @@ SALES = TableSpec(
     ),
 )
 
+# A second captured table: order lines, known by order and line number.  Its rows carry no log position.
+ORDER_LINES = TableSpec(
+    table="ORDER_LINES",
+    key_field="l_orderkey",
+    more_key_fields=("l_linenumber",),
+    fields=(
+        Field("l_orderkey", T.LongType()),
+        Field("l_linenumber", T.IntegerType()),
+        Field("l_partkey", T.LongType()),
+        Field("l_suppkey", T.LongType()),
+        Field("l_quantity", T.DoubleType()),
+        Field("l_extendedprice", T.DoubleType()),
+        Field("l_discount", T.DoubleType()),
+        Field("l_tax", T.DoubleType()),
+        Field("l_returnflag", _S),
+        Field("l_linestatus", _S),
+    ),
+    tie_fields=("l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_returnflag",
+                "l_linestatus"),
+)
+
 # Operation codes of change events: snapshot read, create, update, delete.
 VALID_OPS = ("r", "c", "u", "d")
