@@ -134,43 +134,46 @@ def province_units_daily_asof(events: DataFrame, spec: TableSpec = SALES) -> Dat
     """
     rows = change_rows(events, spec)
     rows = rows.withColumn("day", F.unix_date(epoch_ms_to_date(F.col("ts_ms"))))
-    bounds = rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if bounds.lo is None:
-        return events.sparkSession.createDataFrame([], "day date, province string, lines bigint, units bigint")
-    last_day = bounds.hi
-    daily = latest_per_key(rows, ["id", "day"])
-    daily = daily.select(
-        "id", "day", (F.col("op") != "d").alias("is_live"),
-        image_column("PROVINCE").alias("province"),
-        cast_field(image_column("QUANTITY"), spec.fields[spec.field_names.index("QUANTITY")]).alias("q"),
-    )
-    by_key = Window.partitionBy("id").orderBy("day")
-    spans = daily.withColumn("until", F.coalesce(F.lead("day").over(by_key), F.lit(last_day + 1))).where("is_live")
-    plus = spans.select("province", "day", F.lit(1).alias("dl"), F.col("q").alias("du"),
-                        F.col("q").isNotNull().cast("int").alias("dn"))
-    minus = spans.where(F.col("until") <= last_day).select(
-        "province", F.col("until").alias("day"), F.lit(-1).alias("dl"), (-F.col("q")).alias("du"),
+    last = rows.agg(F.max("day")).first()[0] or 0
+    figures = figures_by_step(live_values(latest_per_key(rows, ["id", "day"]), "day", last, spec), last)
+    return figures.select(F.date_from_unix_date("step").alias("day"), "province", "lines", "units")
+
+
+def live_values(changes: DataFrame, step: str, last: int, spec: TableSpec = SALES) -> DataFrame:
+    """Province and quantity of each key from the step that set them (``step``) until before the next change (``until``).
+
+    ``changes`` has one change row per key and step that changed it; times when a key is deleted are left out.
+    """
+    quantity = cast_field(image_column("QUANTITY"), spec.fields[spec.field_names.index("QUANTITY")])
+    following = F.lead(step).over(Window.partitionBy("id").orderBy(step))
+    return changes.select(
+        F.col(step).alias("step"), F.coalesce(following, F.lit(last + 1)).alias("until"), "op",
+        image_column("PROVINCE").alias("province"), quantity.alias("q")).where("op != 'd'").drop("op")
+
+
+def figures_by_step(values: DataFrame, last: int) -> DataFrame:
+    """Lines and units per province at every step up to ``last``, from +1/-1 differences summed over the steps."""
+    plus = values.select("province", "step", F.lit(1).alias("dl"), F.col("q").alias("du"),
+                         F.col("q").isNotNull().cast("int").alias("dn"))
+    minus = values.where(F.col("until") <= last).select(
+        "province", F.col("until").alias("step"), F.lit(-1).alias("dl"), (-F.col("q")).alias("du"),
         (-F.col("q").isNotNull().cast("int")).alias("dn"),
     )
-    deltas = plus.unionByName(minus).groupBy("province", "day").agg(
+    deltas = plus.unionByName(minus).groupBy("province", "step").agg(
         F.sum("dl").alias("dl"), F.sum(F.coalesce("du", F.lit(0))).alias("du"), F.sum("dn").alias("dn")
     )
-    by_prov = Window.partitionBy("province").orderBy("day")
+    by_province = Window.partitionBy("province").orderBy("step")
     running = deltas.select(
-        "province", "day",
-        F.sum("dl").over(by_prov).alias("lines"),
-        F.sum("du").over(by_prov).alias("units_sum"),
-        F.sum("dn").over(by_prov).alias("n_units"),
-        F.coalesce(F.lead("day").over(by_prov), F.lit(last_day + 1)).alias("next_day"),
+        "province", "step",
+        F.sum("dl").over(by_province).alias("lines"),
+        F.sum("du").over(by_province).alias("units_sum"),
+        F.sum("dn").over(by_province).alias("n_units"),
+        F.coalesce(F.lead("step").over(by_province), F.lit(last + 1)).alias("next"),
     )
-    return (
-        running.where(F.col("lines") > 0)
-        .select(
-            F.explode(F.sequence(F.col("day"), F.col("next_day") - 1)).alias("d"), "province",
-            F.col("lines").cast("bigint").alias("lines"),
-            F.when(F.col("n_units") > 0, F.col("units_sum")).cast("bigint").alias("units"),
-        )
-        .select(F.date_from_unix_date("d").alias("day"), "province", "lines", "units")
+    return running.where(F.col("lines") > 0).select(
+        F.explode(F.sequence(F.col("step"), F.col("next") - 1)).alias("step"), "province",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.when(F.col("n_units") > 0, F.col("units_sum")).cast("bigint").alias("units"),
     )
 
 
