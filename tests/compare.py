@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["change_log", "topic_records", "source_snapshots", "replica_rows", "group_offsets", "apply_runs",
-          "watermarks"]
+          "watermarks", "stream_commits", "lineitem"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

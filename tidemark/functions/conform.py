@@ -12,7 +12,7 @@ import decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.spec import BIGINT, EPOCH_DATE, TRIM, Field
+from tidemark.spec import BIGINT, EPOCH_DATE, TRIM, WHOLE, Field
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
@@ -57,6 +57,9 @@ def cast_field(c: Column, f: Field) -> Column:
     """
     if f.kind == BIGINT:
         return F.when(in_bigint_range(c), c.cast("bigint"))
+    if f.kind == WHOLE:
+        number = c.try_cast("decimal(38,10)")
+        return F.when(in_bigint_range(number) & (number == F.floor(number)), number.cast("bigint"))
     if f.kind == TRIM:
         return trim_padding(c)
     if f.kind == EPOCH_DATE:

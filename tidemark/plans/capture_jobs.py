@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import apply as ap
 from tidemark.operators import reconcile as rc
@@ -53,6 +54,23 @@ def source_replica_reconcile(spark: SparkSession, tables_dir: str, snapshot_id:
     return rc.source_replica_reconcile(source, load(spark, tables_dir, "replica_rows"))
 
 
+def replica_repair(spark: SparkSession, tables_dir: str, snapshot_id: int = 2) -> DataFrame:
+    """Correct the rows of the replica that differ from the source, and return the corrections.
+
+    Writes the repaired replica, the corrections and the source rows that don't fit the replica's columns, whose ids are
+    left as they are, to a new folder each.
+    """
+    root = fresh_dir(spark, "repair")
+    replica, snapshots = load(spark, tables_dir, "replica_rows"), load(spark, tables_dir, "source_snapshots")
+    unfit = sn.unfit_rows(snapshots, snapshot_id)
+    unfit.write.parquet(f"{root}/quarantine")
+    changes = rc.corrections(sn.conform_snapshot(snapshots, snapshot_id), replica, unfit.select(F.col("ID").alias("id")))
+    changes.write.parquet(f"{root}/corrections")
+    written = spark.read.parquet(f"{root}/corrections")
+    rc.corrected(replica, written).write.parquet(f"{root}/replica")
+    return written
+
+
 def log_source_reconcile(spark: SparkSession, tables_dir: str, snapshot_id: int = 2) -> DataFrame:
     source = sn.conform_snapshot(load(spark, tables_dir, "source_snapshots"), snapshot_id)
     state = ap.current_state(changelog(spark, tables_dir), with_audit=False)

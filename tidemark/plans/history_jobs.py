@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.conform import ts_to_epoch_ms
 from tidemark.operators import history as hi
 from tidemark.operators import runs as rn
+from tidemark.operators import versions as vs
 from tidemark.sources.tables import changelog, load
 
 DEFAULT_LOOKBACK_S = 3600
@@ -133,6 +134,16 @@ def state_version_diff(spark: SparkSession, tables_dir: str, from_run: int | Non
     return hi.version_diff(old, new)
 
 
+def province_sales_at_commit_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live lines and units per province in every version that a scheduled run committed."""
+    return vs.province_sales_by_version(changelog(spark, tables_dir), load(spark, tables_dir, "apply_runs"))
+
+
+def bucket_write_amplification(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
+    """Keys each scheduled run changed against keys stored in the buckets it touched."""
+    return vs.bucket_write_amplification(changelog(spark, tables_dir), load(spark, tables_dir, "apply_runs"), n)
+
+
 def run_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rn.run_audit_log(changelog(spark, tables_dir), load(spark, tables_dir, "apply_runs"))
 

@@ -62,6 +62,11 @@ def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return of.consumer_lag(changelog(spark, tables_dir), load(spark, tables_dir, "group_offsets"))
 
 
+def commit_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from the arrival of each micro-batch's newest record to its commit."""
+    return of.commit_latency(load(spark, tables_dir, "stream_commits"), changelog(spark, tables_dir))
+
+
 def group_offset_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return of.group_offset_rewinds(load(spark, tables_dir, "group_offsets"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.conform import ts_to_epoch_ms
 from tidemark.operators import apply as ap
+from tidemark.operators import baskets as bk
 from tidemark.operators import serving as sv
 from tidemark.operators.envelope import RECORD_ID, change_rows, coalesce_flatten, conform, is_key_change, quarantine
 from tidemark.operators.latest import latest_per_key
@@ -165,6 +166,11 @@ def approx_distinct_customers_by_province(spark: SparkSession, tables_dir: str)
     return sv.approx_distinct_customers_by_province(state(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products on common invoices of the current state."""
+    return bk.products_bought_together(state(spark, tables_dir).select("invoice_id", "gd_barcode"))
+
+
 def state_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return sv.preview(state(spark, tables_dir), n)
 
@@ -203,7 +209,7 @@ def changelog_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purge_tombstones(table: StateTable, cutoff_ms: int) -> int | None:
     """Rewrite the table without remembered deletes older than ``cutoff_ms``."""
     kept = table.stored().where(~F.col("_deleted") | (F.col("_ts_ms") >= F.lit(cutoff_ms)))
-    return table.replace_all(kept, run_id=f"purge-{cutoff_ms}")
+    return table.replace_all(kept, run_id=f"purge-{uuid.uuid4().hex[:12]}")
 
 
 def tombstone_purge(spark: SparkSession, tables_dir: str, now_ms: int | None = None,

@@ -8,10 +8,12 @@ events can be applied exactly like captured ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.conform import EPOCH_DATE, cast_field, utc_day_of_ts
+from tidemark.functions.conform import EPOCH_DATE, cast_field, fits_bigint, utc_day_of_ts
 from tidemark.sources.tables import flatten_images
 from tidemark.spec import SALES, TableSpec
 
@@ -70,6 +72,12 @@ def capture_changes(snapshots: DataFrame, old_id: int = 1, new_id: int = 2, ts_m
     return flat.select("id", "op", "ts_ms", *[c for c in flat.columns if c not in ("id", "op", "ts_ms")])
 
 
+def unfit_rows(snapshots: DataFrame, snapshot_id: int, spec: TableSpec = SALES) -> DataFrame:
+    """Snapshot rows with a number outside the range of the replica's columns."""
+    fits = reduce(Column.__and__, [fits_bigint(F.col(name)) for name in spec.range_checked])
+    return snapshots.where((F.col("SNAPSHOT_ID") == snapshot_id) & ~fits)
+
+
 def conform_snapshot(snapshots: DataFrame, snapshot_id: int, spec: TableSpec = SALES) -> DataFrame:
     """Snapshot rows in current-state form: lower-case names, bigint parts, UTC date, trimmed CHARs."""
     rows = snapshots.where(F.col("SNAPSHOT_ID") == snapshot_id)

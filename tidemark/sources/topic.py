@@ -92,7 +92,9 @@ class TopicLanding:
     Files hold at most ``records_per_file`` records of one partition, in
     offset order.  Consumed offsets are stored beside the data, one row per
     partition and run.  A rerun lands only records whose offsets are not landed
-    yet, also those that arrive late with a lower offset.  Each run
+    yet, also those that arrive late with a lower offset, and a record delivered
+    several times lands once.  A batch is compared only with earlier runs that
+    landed offsets in its own range.  Each run
     writes its own folder and stores its offsets last; readers see only the files
     of runs with stored offsets, so an interrupted run leaves nothing behind.
     """
@@ -112,15 +114,21 @@ class TopicLanding:
         return f"{self.root}/data"
 
     def consumed(self) -> DataFrame:
-        schema = "topic string, kpartition int, next_offset bigint, run string"
+        schema = "topic string, kpartition int, first_offset bigint, next_offset bigint, run string"
         rows = read_if_present(lambda: self.spark.read.schema(schema).parquet(self.offsets_path))
         return self.spark.createDataFrame([], schema) if rows is None else rows
 
     def land(self, records: DataFrame) -> int:
         """Land records not consumed yet; returns the number landed."""
         place = ["topic", "log_partition", "log_offset"]
-        fresh = as_changelog(decode(records, self.spec)).join(self.read().select(*place), place, "left_anti")
-        log = fresh.repartitionByRange(*place)
+        batch = as_changelog(decode(records, self.spec)).dropDuplicates(place)
+        bounds = batch.agg(F.min("log_offset").alias("low"), F.max("log_offset").alias("high")).first()
+        if bounds.low is None:
+            return 0
+        near = self.consumed().where((F.col("first_offset") <= bounds.high) & (F.col("next_offset") > bounds.low))
+        landed = self._landed_by([r.run for r in near.select("run").distinct().collect()])
+        log = batch.join(landed.where(F.col("log_offset").between(bounds.low, bounds.high)).select(*place), place, "left_anti")
+        log = log.repartitionByRange(*place)
         log = log.sortWithinPartitions("topic", "log_partition", "log_offset")
         run = uuid.uuid4().hex[:8]
         out = f"{self.data_path}/run={run}"
@@ -130,14 +138,16 @@ class TopicLanding:
         if n:
             (
                 landed.groupBy("topic", F.col("log_partition").alias("kpartition"))
-                .agg((F.max("log_offset") + 1).alias("next_offset")).withColumn("run", F.lit(run))
+                .agg(F.min("log_offset").alias("first_offset"), (F.max("log_offset") + 1).alias("next_offset")).withColumn("run", F.lit(run))
                 .coalesce(1).write.mode("append").parquet(self.offsets_path)
             )
         return n
 
     def read(self) -> DataFrame:
         """The landed log with the change-log schema: the files of runs whose offsets are stored."""
-        runs = [r.run for r in self.consumed().select("run").distinct().collect()]
+        return self._landed_by([r.run for r in self.consumed().select("run").distinct().collect()])
+
+    def _landed_by(self, runs: list[str]) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], self.spec.envelope_schema())
         df = (

@@ -18,6 +18,7 @@ PLAIN = "plain"  # value unchanged
 BIGINT = "bigint"  # decimal(19,0) to bigint; out-of-range values are invalid
 TRIM = "trim"  # blank-padded CHAR value, leading and trailing spaces removed
 EPOCH_DATE = "epoch_date"  # epoch milliseconds to the UTC calendar date
+WHOLE = "whole"  # text of a number to bigint; null unless it is a whole number
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Field:
 
     @property
     def state_type(self) -> T.DataType:
-        if self.kind == BIGINT:
+        if self.kind in (BIGINT, WHOLE):
             return T.LongType()
         if self.kind == EPOCH_DATE:
             return T.DateType()
@@ -174,6 +175,9 @@ SALES = TableSpec(
     ),
 )
 
+# The sales table after the source added a discount column.
+SALES_WITH_DISCOUNT = SALES.with_fields(Field("DISCOUNT_PCT", _S, WHOLE))
+
 # A second captured table: order lines, known by order and line number.  Its rows carry no log position.
 ORDER_LINES = TableSpec(
     table="ORDER_LINES",
