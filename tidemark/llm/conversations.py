@@ -6,129 +6,163 @@ read back.  Conversations that begin with the same turns share those turns as no
 emitted depth first and each node once.  A node's position ids go on from its parent's end, and its tokens
 may look at earlier tokens of the node and at the intervals of its ancestors, so no branch sees another.
 
-A node's *path* is the chain of hashes of its conversation's turns up to it.  Sorting by path is
-depth-first order, so many tasks lay out ranges of paths, and only the ranges' lengths are added up.
+A node belongs to its smallest conversation, which then owns the rest of its own path as well.  The tree thus
+falls into one *branch* per conversation, and a conversation's path runs through a few branches, each from its
+start.  Branches lie in the stream without gaps, so a path is described by one interval per branch instead of one
+per ancestor.  All tables have one row per turn, node or interval; nothing holds a whole conversation.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import stored
 from tidemark.llm.tokens import read_definition, slices, word_ids
-
-STEP = 16
-"""Hex digits that each turn adds to a path: 64 bits of a SHA-256 over the whole conversation so far."""
+from tidemark.llm.turn_prefixes import turn_mark, with_prefixes
 
 LOSS_ROLE = "assistant"
 
+NO_ID = -2 ** 63
+"""Stands for a missing ``conv_id`` inside the tree."""
+
 _TURN = re.compile(r"<turn>((?:\\.|[^\\\n])*+)\n([^\\<]*+(?:\\.[^\\<]*+)*+)</turn>\n", re.S)
 
 
+class PrefixTree(NamedTuple):
+    """The emitted stream and how conversations lie in it.
+
+    ``nodes``: ``branch`` (the conversation it belongs to), ``depth``, ``segment`` (the written turn), ``start`` and ``end`` (its
+    tokens' place in the stream), ``position`` (position id of its first token), ``loss_from`` and ``loss_to`` (the characters
+    of the segment to learn from; equal if none).
+
+    ``intervals``: for every ``conv_id`` the ``branch`` stretches of its path, from ``first`` to ``last`` depth, with their place in the
+    stream (``start``, ``end``).  Together they are what the conversation's last token may look at.
+    """
+
+    nodes: DataFrame
+    intervals: DataFrame
+
+
 def written_turn(role: str, text: str) -> str:
     """One turn in the template."""
     return f"<turn>{re.sub(r'([\\<\n])', r'\\\1', role)}\n{re.sub(r'([\\<])', r'\\\1', text)}</turn>\n"
 
 
+def unescaped(text: str) -> str:
+    return re.sub(r"\\(.)", r"\1", text, flags=re.S)
+
+
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """Roles and texts of formatted turns, unescaped."""
-    found = [m.groups() for m in _TURN.finditer(formatted)]
-    return [tuple(re.sub(r"\\(.)", r"\1", part, flags=re.S) for part in turn) for turn in found]
-
-
-def conversation_paths(conversations: DataFrame) -> DataFrame:
-    """``conv_id``, ``depth`` (from 0), ``path``, ``role`` and ``segment`` (the written turn) of every row."""
-    key = conversations.schema["conv_id"].dataType.simpleString()
-    turns = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct(
-        "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))
-
-    def follow(batches):
-        for batch in slices(batches, 128):
-            at, rows = [], []
-            for i, conversation in enumerate(batch.column(1).to_pylist()):
-                so_far, path = hashlib.sha256(), ""
-                for depth, turn in enumerate(conversation):
-                    segment = written_turn(turn["role"], turn["text"])
-                    so_far.update(segment.encode("utf-8", "surrogatepass"))
-                    path += so_far.hexdigest()[:STEP]
-                    at.append(i)
-                    rows.append((depth, path, turn["role"], segment))
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())),
-                 *(pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.string(), pa.string())))],
-                ["conv_id", "depth", "path", "role", "segment"])
+    return [(unescaped(m[1]), unescaped(m[2])) for m in _TURN.finditer(formatted)]
 
-    return turns.mapInArrow(follow, f"conv_id {key}, depth int, path string, role string, segment string")
 
+def loss_span(role: str, segment: str) -> tuple[int, int]:
+    """The characters of a written turn to learn from: the text of an assistant's turn."""
+    end = len(segment) - len("</turn>\n")
+    return (_TURN.fullmatch(segment).start(2), end) if role == LOSS_ROLE else (end, end)
 
-def prefix_tree(paths: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The tree's nodes in depth-first order, one row for each distinct beginning of a conversation.
 
-    ``path``, ``depth``, ``segment``, ``ids`` (its token ids), ``in_loss``, ``start`` and ``end`` (the node's
-    place in the emitted stream, in tokens), ``position`` (position id of its first token) and ``sees`` (the
-    intervals of its ancestors in the stream, outermost first).
-    """
-    spark = paths.sparkSession
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
-    nodes = paths.groupBy("path").agg(F.first("depth").alias("depth"), F.first("role").alias("role"),
-                                      F.first("segment").alias("segment"))
+def written_turns(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Every row as a written turn, with its digest and number of tokens, for :func:`with_prefixes`."""
+    definition = conversations.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    rows = conversations.select(F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_ID)).alias("conv_id"), turn_mark(role, text).alias("mark"),
+                                F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
 
-    def encode(batches):
+    def write(batches):
         words = word_ids(definition.value)
         for batch in slices(batches):
-            ids = [np.frombuffer(words.encode(s), "<u4").astype(np.int32) for s in batch.column(3).to_pylist()]
+            roles, texts = (batch.column(i).to_pylist() for i in (3, 4))
+            segments = [written_turn(*turn) for turn in zip(roles, texts)]
+            spans = [loss_span(role, segment) for role, segment in zip(roles, segments)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(ids, pa.list_(pa.int32()))], ["path", "depth", "role", "segment", "ids"])
+                [*batch.columns[:2], pa.array([len(words.encode(s)) // 4 for s in segments], pa.int64()), *batch.columns[2:4],
+                 pa.array(segments, pa.string()), *(pa.array(s, pa.int64()) for s in (zip(*spans) if spans else ([], [])))],
+                ["conv_id", "mark", "weight", "turn", "role", "segment", "loss_from", "loss_to"])
+
+    return rows.mapInArrow(write, "conv_id long, mark binary, weight long, turn long, role string, segment string, loss_from long, loss_to long")
+
 
-    encoded = nodes.mapInArrow(encode, "path string, depth int, role string, segment string, ids array<int>")
-    in_order = stored(encoded.repartitionByRange("path").sortWithinPartitions("path")
-                      .withColumn("part", F.spark_partition_id()), "tree")
+def branch_starts(branches: DataFrame) -> DataFrame:
+    """``branch`` and its ``start`` in the stream; ``branches`` has ``branch``, ``tokens`` and ``route``, whose order is depth first."""
+    in_order = stored(branches.repartitionByRange("route").sortWithinPartitions("route").withColumn("part", F.spark_partition_id()), "branches")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = in_order.groupBy("part").agg(F.sum(F.size("ids")).alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("part").orderBy("path").rowsBetween(Window.unboundedPreceding, 0)
-    ends = (in_order.select("path", "part", F.size("ids").alias("n"), F.sum(F.size("ids")).over(within).alias("to"))
-            .join(parts, "part").select("path", (F.col("before") + F.col("to") - F.col("n")).alias("start"),
-                                        (F.col("before") + F.col("to")).alias("end")))
-    places = stored(ends, "places")
-    above = F.transform(F.sequence(F.lit(1), (F.length("path") / STEP - 1).cast("int")),
-                        lambda k: F.substring("path", F.lit(1), k * STEP))
-    ancestors = (places.where(F.length("path") > STEP).select("path", F.explode(above).alias("ancestor"))
-                 .join(places.select(F.col("path").alias("ancestor"), F.struct("start", "end").alias("at")), "ancestor")
-                 .groupBy("path").agg(F.array_sort(F.collect_list("at")).alias("sees")))
-    sees = F.coalesce("sees", F.array().cast("array<struct<start:bigint,end:bigint>>"))
-    position = F.aggregate(sees, F.lit(0).cast("long"), lambda total, at: total + at["end"] - at["start"])
-    return in_order.join(places, "path").join(ancestors, "path", "left").select(
-        "path", "depth", "segment", "ids", (F.col("role") == LOSS_ROLE).alias("in_loss"), "start", "end",
-        position.alias("position"), sees.alias("sees"))
-
-
-def read_back(paths: DataFrame, tree: DataFrame) -> DataFrame:
-    """Every conversation's formatted text, put together from the tree's nodes: ``conv_id``, ``formatted``."""
-    rows = paths.select("conv_id", "depth", "path").join(tree.select("path", "segment"), "path")
-    in_order = F.array_sort(F.collect_list(F.struct("depth", "segment")))
-    return rows.groupBy("conv_id").agg(in_order.alias("turns")).select(
-        "conv_id", F.array_join(F.transform("turns", lambda t: t["segment"]), "").alias("formatted"))
-
-
-def digests(formatted: pd.Series) -> pd.DataFrame:
-    """Counts and digests of the turns and of the text under the loss mask, read from formatted text."""
-    rows = []
-    for text in formatted:
-        turns = read_turns(text)
-        loss = "".join(t for role, t in turns if role == LOSS_ROLE)
-        whole = "".join(f"{role}\n{t}\n" for role, t in turns)
-        rows.append((len(turns), hashlib.sha256(whole.encode("utf-8", "surrogatepass")).hexdigest(), len(loss),
-                     hashlib.sha256(loss.encode("utf-8", "surrogatepass")).hexdigest(), len(text)))
-    return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+    parts = in_order.groupBy("part").agg(F.sum("tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("part").orderBy("route")
+    ends = in_order.select("branch", "part", "tokens", F.sum("tokens").over(within).alias("to"))
+    return ends.join(parts, "part").select("branch", (F.col("before") + F.col("to") - F.col("tokens")).alias("start"))
+
+
+def prefix_tree(conversations: DataFrame, tokenizer_path: str) -> PrefixTree:
+    """All conversations as one tree in depth-first order; see :class:`PrefixTree` and :func:`format_conversations`."""
+    turns = stored(with_prefixes(written_turns(conversations, tokenizer_path), ["turn", "role", "segment"]), "turns")
+    owners = turns.groupBy("prefix").agg(F.min("conv_id").alias("branch"))
+    placed = stored(turns.select("conv_id", "depth", "prefix", "total", "weight").join(owners, "prefix"), "placed-turns")
+    stretches = placed.groupBy("conv_id", "branch").agg(
+        F.min("depth").alias("first"), F.max("depth").alias("last"), F.sum("weight").alias("tokens"),
+        F.min(F.col("total") - F.col("weight")).alias("position"))
+    # A branch follows the one that it leaves; of several that leave one, the deepest comes first.
+    leaving = F.struct((-F.col("first")).alias("up"), "branch")
+    routes = stretches.groupBy("conv_id").agg(F.sort_array(F.collect_list(leaving), asc=False).alias("route"))
+    own = stretches.where("conv_id = branch")
+    starts = stored(branch_starts(own.select("conv_id", "branch", "tokens").join(routes, "conv_id")), "branch-starts")
+    intervals = stretches.join(starts, "branch").select(
+        "conv_id", "branch", "first", "last", "start", (F.col("start") + F.col("tokens")).alias("end"))
+    heads = own.join(starts, "branch").select("branch", (F.col("start") - F.col("position")).alias("shift"))
+    kept = turns.join(placed.where("conv_id = branch").select("conv_id", "depth", "branch"), ["conv_id", "depth"]).join(heads, "branch")
+    position = F.col("total") - F.col("weight")
+    nodes = kept.select("branch", "depth", "segment", (position + F.col("shift")).alias("start"), (F.col("total") + F.col("shift")).alias("end"),
+                        position.alias("position"), "loss_from", "loss_to")
+    return PrefixTree(stored(nodes, "nodes"), stored(intervals, "intervals"))
+
+
+def with_token_ids(nodes: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The nodes with ``ids``, the token ids of their segments."""
+    definition = nodes.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    at = nodes.columns.index("segment")
+
+    def encode(batches):
+        words = word_ids(definition.value)
+        for batch in slices(batches):
+            ids = [np.frombuffer(words.encode(s), "<u4").astype(np.int32) for s in batch.column(at).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], [*batch.schema.names, "ids"])
+
+    return nodes.mapInArrow(encode, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema) + ", ids array<int>")
+
+
+def describe(batches):
+    """One row per conversation from its nodes, which follow each other in order."""
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+    current, turns = None, None
+
+    def row():
+        return current, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, tokens
+
+    for batch in batches:
+        done = []
+        for conversation, depth, segment, low, high, end in zip(*(c.to_pylist() for c in batch.columns)):
+            if turns is None or conversation != current:
+                if turns is not None:
+                    done.append(row())
+                current, turns, loss, n_turns, loss_chars, chars, tokens = conversation, hashlib.sha256(), hashlib.sha256(), 0, 0, 0, 0
+            (role, text), = read_turns(segment)
+            learned = unescaped(segment[low:high])
+            turns.update(f"{role}\n{text}\n".encode("utf-8", "surrogatepass"))
+            loss.update(learned.encode("utf-8", "surrogatepass"))
+            n_turns, loss_chars, chars, tokens = n_turns + 1, loss_chars + len(learned), chars + len(segment), end
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)], names)
+    if turns is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(row(), kinds)], names)
 
 
 def format_conversations(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -136,14 +170,20 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str) -> DataF
 
     ``conversations`` has one row per turn: ``conv_id``, ``turn``, ``role``, ``text``.  Returns one row per
     conversation: ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break, text, line break per
-    turn), ``loss_chars`` and ``loss_sha256`` (of all assistant texts, in order, nothing between) and
-    ``formatted_chars``.  :func:`prefix_tree` returns the tree itself.
+    turn), ``loss_chars`` and ``loss_sha256`` (of all text under the loss mask: each assistant text, in order, nothing
+    between), ``formatted_chars``, ``n_tokens`` (position id after its last token) and ``n_intervals`` (intervals of the stream
+    that its last token looks at).  A conversation's turns are those that its intervals name.  :func:`prefix_tree`
+    returns the tree itself.
 
     Null roles and texts count as empty.  Turns are ordered by ``turn``, then role and text; repeated rows
     are turns of their own.  Rows without ``conv_id`` form one conversation.  An empty table gives an empty
     result; other columns are ignored.
     """
-    paths = stored(conversation_paths(conversations), "paths")
-    described = F.pandas_udf(digests, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    formatted = read_back(paths, prefix_tree(paths, tokenizer_path))
-    return formatted.select("conv_id", described("formatted").alias("d")).select("conv_id", "d.*")
+    tree = prefix_tree(conversations, tokenizer_path)
+    steps = tree.intervals.select("conv_id", "branch", F.explode(F.sequence("first", "last")).alias("depth"))
+    read = steps.join(tree.nodes, ["branch", "depth"]).select(
+        "conv_id", "depth", "segment", "loss_from", "loss_to", (F.col("position") + F.col("end") - F.col("start")).alias("to"))
+    described = read.repartition("conv_id").sortWithinPartitions("conv_id", "depth").mapInArrow(
+        describe, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long")
+    seen = tree.intervals.groupBy("conv_id").agg(F.count("*").alias("n_intervals"))
+    return described.join(seen, "conv_id").withColumn("conv_id", F.when(F.col("conv_id") != NO_ID, F.col("conv_id")))
