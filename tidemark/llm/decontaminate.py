@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 WINDOW = 12
 STRIDE = 3
 SUBSTITUTIONS = 2
+LEAST_INSIDE = 5
+"""Shorter items are too common to be evidence inside a text; they match a document that says nothing else."""
+
+_NO_SPACES = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+BETWEEN_WORDS = rf"[^\p{{L}}\p{{N}}]+|(?<=[{_NO_SPACES}])(?=[\p{{L}}\p{{N}}])|(?<=[\p{{L}}\p{{N}}])(?=[{_NO_SPACES}])"
+
 BROADCAST_SEEDS = 400_000
 """Benchmark seeds joined at a time; with its window's words a seed takes about 200 bytes."""
 
 
 def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits; the first and the last may be empty strings."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    """Lower-case runs of letters and digits; in scripts without spaces every letter is a word."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
 def seed(tokens: Column, at: Column) -> Column:
@@ -36,8 +42,7 @@ def seed(tokens: Column, at: Column) -> Column:
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     """``seed``, ``shift`` (its mask's start), ``window`` (words) and the smallest ``item_id`` with that window."""
-    tokens = benchmark.select("item_id", F.filter(words(F.col("text")), lambda w: w != "").alias("tokens"))
-    tokens = tokens.where(F.size("tokens") >= WINDOW)
+    tokens = benchmark.select("item_id", words(F.col("text")).alias("tokens")).where(F.size("tokens") >= WINDOW)
     starts = tokens.select("item_id", "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - WINDOW)).alias("at"))
     windows = (starts.select("item_id", F.slice("tokens", F.col("at") + 1, WINDOW).alias("window"))
                .groupBy("window").agg(F.min("item_id").alias("item_id")))
@@ -55,7 +60,25 @@ def passages_in(documents: DataFrame, seeds: DataFrame) -> DataFrame:
         (F.col("at") >= 0) & (F.col("at") + WINDOW <= F.size("tokens")))
     equal = reduce(Column.__add__, [
         (F.get("tokens", F.col("at") + i) == F.get("window", F.lit(i))).cast("int") for i in range(WINDOW)])
-    return hits.where(equal >= WINDOW - SUBSTITUTIONS).select("doc_id", "fingerprint", "item_id", "at")
+    return hits.where(equal >= WINDOW - SUBSTITUTIONS).select(
+        "doc_id", "fingerprint", "item_id", "at", F.lit(WINDOW).alias("length"))
+
+
+def short_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``item`` (words) and ``length`` of the items that are shorter than a window."""
+    tokens = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item").between(1, WINDOW - 1))
+    return tokens.groupBy("item").agg(F.min("item_id").alias("item_id")).withColumn("length", F.size("item"))
+
+
+def short_items_in(documents: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The places of documents where an item of one of ``lengths`` words stands word for word."""
+    tokens = documents.select("doc_id", F.xxhash64("text").alias("fingerprint"), words(F.col("text")).alias("tokens"))
+    spots = tokens.select("*", F.explode(F.array(*map(F.lit, lengths))).alias("length")).where(
+        (F.size("tokens") == F.col("length")) | ((F.col("length") >= LEAST_INSIDE) & (F.size("tokens") > F.col("length"))))
+    spots = spots.select("*", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("length"))).alias("at"))
+    said = F.slice("tokens", F.col("at") + 1, F.col("length"))
+    hits = spots.withColumn("hash", F.xxhash64(said)).join(F.broadcast(items.withColumn("hash", F.xxhash64("item"))), ["hash", "length"])
+    return hits.where(said == F.col("item")).select("doc_id", "fingerprint", "item_id", "at", "length")
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -65,18 +88,24 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     found), ``n_windows`` (distinct positions), ``first_word`` and ``last_word`` (extent of all passages,
     counted from 0).  Clean documents have no row.
 
-    Case, punctuation and white space do not matter.  Null, empty and short texts, and benchmark items of
-    fewer than ``WINDOW`` words, match nothing.  Rows that repeat a document count once; a document without
+    Case, punctuation and white space do not matter.  Items of fewer than ``WINDOW`` words match word for word, and those of
+    fewer than ``LEAST_INSIDE`` only a document that says nothing else.  Null and empty texts match nothing.  Rows that repeat a document count once; a document without
     ``doc_id`` is reported with a null one.
     """
     seeds = benchmark_seeds(benchmark)
     parts = -(-seeds.count() // BROADCAST_SEEDS) or 1
     found = [passages_in(documents, seeds.where(F.pmod("seed", F.lit(parts)) == i) if parts > 1 else seeds)
              for i in range(parts)]
-    return (reduce(DataFrame.union, found).groupBy("doc_id", "fingerprint", "at").agg(F.min("item_id").alias("item_id"))
+    short = short_items(benchmark)
+    counts = short.groupBy("length").count().collect()
+    short_parts = -(-sum(r["count"] for r in counts) // BROADCAST_SEEDS)
+    found += [short_items_in(documents, short.where(F.pmod(F.xxhash64("item"), F.lit(short_parts)) == i), sorted(r.length for r in counts))
+              for i in range(short_parts)]
+    return (reduce(DataFrame.union, found).groupBy("doc_id", "fingerprint", "at")
+            .agg(F.min("item_id").alias("item_id"), F.max("length").alias("length"))
             .groupBy("doc_id", "fingerprint")
             .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_windows"), F.min("at").alias("first_word"),
-                 (F.max("at") + WINDOW - 1).alias("last_word")))
+                 (F.max(F.col("at") + F.col("length")) - 1).alias("last_word")))
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Licences of files: TF-IDF similarity to licence templates, then inheritance along directories.
 
-A file's own licence comes from its header lines, the lines that speak of licences; a licence file such as
+A file's own licence comes from its header, the lines that speak of licences; comment lines that follow each other are
+one statement, as notices are often wrapped.  A licence file such as
 ``LICENSE`` or ``COPYING`` is compared as a whole, also with the full licence texts in ``licence_texts``.
 Both sides are sparse vectors of word weights (term frequency times inverse document frequency over the
 templates) and are compared by their cosine.  An SPDX tag names its licence exactly and is taken as it
@@ -21,6 +22,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import stored
+
 # Opening statements by which licences are declared, under their SPDX identifiers.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -68,6 +71,9 @@ HEADER = r"(?i)licen[cs]e|permission is hereby|redistribut"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 _SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?\)*"
 SPDX_TAG = rf"(?i:SPDX-Licen[cs]e-Identifier):[ \t]*({_SPDX_ID}(?:[ \t]+(?:OR|AND|WITH)[ \t]+{_SPDX_ID})*)"
+COMMENT_GOES_ON = r"\n[ \t]*(?://+|/?\*+|#+|--+|;+|%+)[ \t]*(?=[^\s/*])"
+"""A line break before a comment line that says something; an empty comment line ends a statement."""
+
 THRESHOLD = 0.6
 FULL_TEXT_THRESHOLD = 0.7
 """Full texts share much wording: an unrelated licence reached 0.67, copies of a listed one 0.72 and more."""
@@ -117,12 +123,21 @@ def directory(path: Column) -> Column:
     return F.regexp_replace(path, "/?[^/]*$", "")
 
 
+def statements(text: Column) -> Column:
+    """A text's lines, with comment lines that follow each other as one."""
+    mark = "\x01"
+    pieces = F.split(F.regexp_replace(F.concat(F.lit("\n"), F.translate(text, mark, " ")), COMMENT_GOES_ON, mark), "\n")
+    code = F.transform(pieces, lambda p: F.substring_index(p, mark, 1))
+    comments = F.transform(pieces, lambda p: F.translate(F.substr(p, F.locate(mark, p) + 1), mark, " "))
+    return F.concat(code, F.filter(comments, lambda c: c != ""))
+
+
 def own_licences(files: DataFrame, threshold: float) -> DataFrame:
     """``path``, ``licence`` and ``score`` of files that state a licence themselves."""
     is_licence = F.col("path").rlike(LICENCE_FILE)
-    lines = F.when(is_licence, F.array("text")).when(F.col("text").rlike(HEADER), F.split("text", "\n"))
+    lines = F.when(is_licence, F.array("text")).when(F.col("text").rlike(HEADER), statements(F.col("text")))
     stated = files.where("path IS NOT NULL").select("path", is_licence.alias("whole"), F.explode(lines).alias("statement"))
-    stated = stated.where(F.col("whole") | F.col("statement").rlike(HEADER))
+    stated = stored(stated.where(F.col("whole") | F.col("statement").rlike(HEADER)), "licence-statements")
     short = scored_statements(stated, [*TEMPLATES.items(), *SHORT_FORMS.items()]).where(F.col("score") >= threshold)
     full = scored_statements(stated.where("whole"), full_texts()).where(F.col("score") >= FULL_TEXT_THRESHOLD)
     return (stated.select("path", "statement").join(short.union(full), "statement")

@@ -188,18 +188,17 @@ def confirmed(block: pa.Table, percent: int) -> pa.Table:
 
 
 def family_members(classes: DataFrame) -> DataFrame:
-    """Who is compared with whom: ``node``, its text's ``fingerprint``, ``family``, the number of ``blocks`` that
+    """Who is compared with whom: ``node``, a ``doc_id`` with its text and that text's ``fingerprint``, ``family``, the number of ``blocks`` that
     the family's shingles fill, the node's own ``block``, the number of smaller ``parts`` for the comparison with
     the family's ``center``, and that center, its most typical document.
     """
-    own = classes.groupBy("node").agg(F.min(F.struct("fingerprint", "n_shingles")).alias("own")).select("node", "own.*")
-    found = families(classes).join(own, "node")
+    found = families(classes).join(classes.select("node", "doc_id", "fingerprint", "n_shingles"), "node")
     sizes = found.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
         F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"),
         F.max_by("node", F.struct("weight", "node")).alias("center"))
     return (found.join(sizes, "family")
-            .select("node", "fingerprint", "family", "blocks", dealt("blocks").alias("block"), "parts", "center"))
+            .select("node", "doc_id", "fingerprint", "family", "blocks", dealt("blocks").alias("block"), "parts", "center"))
 
 
 def dealt(count: str) -> Column:
@@ -224,8 +223,7 @@ def confirmed_links(documents: DataFrame, classes: DataFrame, words_per_shingle:
     planning is done on rows of a few numbers.
     """
     members = stored(family_members(classes), "members")
-    texts = (fingerprinted(documents).withColumnRenamed("doc_id", "node").join(members.hint("merge"), ["node", "fingerprint"])
-             .dropDuplicates(["node", "fingerprint"]))
+    texts = fingerprinted(documents).join(members.hint("merge"), ["doc_id", "fingerprint"]).dropDuplicates(["node"])
     sets = stored(with_shingles(texts, words_per_shingle), "sets")
 
     whole, part = F.lit(0).alias("query_block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("member_block")
@@ -257,13 +255,20 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     is kept.  An empty table gives an empty result; other columns are ignored.
     """
     rows = stored(signatures(documents, words_per_shingle), "signatures")
-    classes = stored(rows.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
+    alike = rows.where("content IS NOT NULL AND doc_id IS NOT NULL")
+    classes = stored(alike.groupBy("content")
                      .agg(F.min(F.struct("doc_id", "fingerprint")).alias("lead"), F.first("n_shingles").alias("n_shingles"),
                           F.first("keys").alias("keys"))
-                     .select("content", F.col("lead.doc_id").alias("node"), "lead.fingerprint", "n_shingles", "keys"), "classes")
-    components = connected_components(confirmed_links(documents, classes, words_per_shingle, percent))
-    of_class = classes.select("content", "node").join(components, "node", "left").select(
-        "content", F.coalesce("component", "node").alias("component"))
+                     .select("content", F.xxhash64("content").alias("node"), "lead.*", "n_shingles", "keys"), "classes")
+    # A document that repeats with other texts ties these together.
+    node = F.xxhash64("content")
+    tied = alike.groupBy("doc_id").agg(F.min(node).alias("low"), F.max(node).alias("high")).where("low != high").select("doc_id", "low")
+    ties = alike.join(tied, "doc_id").select(node.alias("a"), F.col("low").alias("b"))
+    components = connected_components(confirmed_links(documents, classes, words_per_shingle, percent).union(ties))
+    grouped = stored(classes.select("content", "node", "doc_id").join(components, "node", "left")
+                     .withColumn("group", F.coalesce("component", "node")), "groups")
+    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component"))
+    of_class = grouped.select("content", "group").join(smallest, "group").select("content", "component")
     own = F.coalesce("component", "doc_id")
     return (rows.select("doc_id", "n_shingles", "content").join(of_class, "content", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))

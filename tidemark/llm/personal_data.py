@@ -6,7 +6,7 @@ national phone numbers, national id numbers and bank accounts.  It scores whole
 digit groups, check digits, separators, what touches them and the words before them), and a dynamic
 program over spans of at most ``LONGEST`` tokens picks the best boundaries and kinds together.
 
-Every such span holds an *anchor*: at least eight digits, or the words "at" and "dot".  Text away from anchors can
+Every such span holds an *anchor*: at least eight digits, a spelled-out "dot" or an "at" in brackets.  Text away from anchors can
 only be outside, so the program runs around the anchors and still decides over the whole text.  The
 weights are learnt at start from example sentences that :func:`examples` makes up.
 """
@@ -27,7 +27,9 @@ from tidemark.llm.tokens import slices
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("spelled_email", "local_phone", "national_id", "bank_account")
-LONGEST = 14
+LONGEST = 24
+LONGEST_NUMBER = 14
+"""Tokens of a span that is not a spelled-out address."""
 MOST_GROUPS = 8
 """Groups of digits in a span; numbers in more groups than this are tables, not entities."""
 
@@ -79,9 +81,12 @@ def base_spans(text: str) -> list[Span]:
 # --- the conditional random field ---------------------------------------------------------------
 
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
-_ANCHORS = (re.compile(r"[0-9](?:[ ().A-Z-]{0,3}[0-9]){7,}+"), re.compile(r"(?<![A-Za-z])dot(?![A-Za-z])"))
+_ANCHORS = (re.compile(r"[0-9](?:[ ().A-Z-]{0,3}[0-9]){7,}+"), re.compile(r"(?i)(?<![a-z])dot(?![a-z])|[\[(]at[\])]"))
 _DIGIT = re.compile("[0-9]")
-_SPELLED = re.compile(r"[\w+-]+(?: ?(?:\.|[\[(]?dot[\])]?) ?[\w+-]+)* ?[\[(]?at[\])]? ?[\w-]+(?: ?[\[(]?dot[\])]? ?[\w-]+)+")
+_SPELLED_DOT = r"(?:\.| ?[\[(]?dot[\])]? ?)"
+_SPELLED = re.compile(rf"(?i)[\w+-]+(?:{_SPELLED_DOT}[\w+-]+)* ?[\[(]?at[\])]? ?[\w-]+(?:{_SPELLED_DOT}[\w-]+)+")
+_DOT_AFTER = re.compile(rf"{_SPELLED_DOT}[\w-]", re.I)
+_DOT_BEFORE = re.compile(rf"\w{_SPELLED_DOT}$", re.I)
 _CUES = {"phone": "phone call tel telephone mobile fax", "id": "ssn social security id insurance",
          "bank": "iban account bank transfer", "mail": "email mail contact write",
          "other": "order invoice version isbn serial ticket number ref date"}
@@ -104,6 +109,8 @@ def span_features(text: str, start: int, end: int) -> list[str]:
     out += [f"cue={c}" for c in sorted(cues)]
     if _SPELLED.fullmatch(span):
         out.append("spelled")
+        if _DOT_AFTER.match(text, end) or _DOT_BEFORE.search(text[max(0, start - 8):start]):
+            out.append("address goes on")
     if not plain and bank_check(span.replace(" ", "")):
         out.append("check97")
     if start and (text[start - 1].isalnum() or text[start - 1] in "+-./@_="):
@@ -118,8 +125,11 @@ def span_features(text: str, start: int, end: int) -> list[str]:
 def candidates(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, list[str]]]:
     """Spans of tokens that may be an entity: first token, token after the last, features."""
     words = [text[s:e] for s, e in tokens]
-    digits, groups, dots = ([0, *accumulate(counts)] for counts in (
-        (len(w) * w.isdigit() for w in words), (w.isdigit() for w in words), (w == "dot" for w in words)))
+    lower = [w.lower() for w in words]
+    bracketed = (w == "at" and i and words[i - 1] in "[(" for i, w in enumerate(lower))
+    digits, groups, ats, marked, dots, points = ([0, *accumulate(counts)] for counts in (
+        (len(w) * w.isdigit() for w in words), (w.isdigit() for w in words), (w == "at" for w in lower), map(bool, bracketed),
+        (w == "dot" for w in lower), (w == "." for w in words)))
     out = []
     for i, (start, _) in enumerate(tokens):
         if not (words[i].isalnum() or words[i] == "("):
@@ -127,8 +137,8 @@ def candidates(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int,
         for j in range(i + 1, min(len(tokens), i + LONGEST) + 1):
             if groups[j] - groups[i] > MOST_GROUPS:
                 break
-            told = dots[j] > dots[i] and "at" in words[i:j]
-            if (told or digits[j] - digits[i] >= 8) and words[j - 1].isalnum():
+            told = ats[j] > ats[i] and (dots[j] > dots[i] or marked[j] > marked[i] and points[j] > points[i])
+            if (told or j - i <= LONGEST_NUMBER and digits[j] - digits[i] >= 8) and words[j - 1].isalnum():
                 end = tokens[j - 1][1]
                 if end - start > 80 or "\n" in text[start:end]:
                     break
@@ -224,8 +234,11 @@ def examples(n: int = 350, seed: int = 11) -> list[tuple[str, list[Span]]]:
         return " ".join(value[i:i + 4] for i in range(0, 22, 4)) if r.random() < 0.5 else value
 
     def spelled() -> str:
-        at, dot = r.choice([(" at ", " dot "), (" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]")])
-        return r.choice(["jo", "kim.lee", "info", "sam7"]) + at + r.choice(["mail", "example", "host-4"]) + dot + r.choice(["org", "com", "de"])
+        at, dot = r.choice([(" at ", " dot "), (" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."), ("(at)", ".")])
+        name = r.choice(["jo", "kim.lee", "info", "sam7", f"kim{dot}lee"])
+        host = dot.join(r.choices(["mail", "example", "host-4"], k=r.randint(1, 2)))
+        value = name + at + host + dot + r.choice(["org", "com", "de"])
+        return value.upper() if r.random() < 0.2 else value
 
     words = "the form says that we met near old town and this list was sent by them on time for us".split()
     entity = {
@@ -262,8 +275,7 @@ def added_spans(text: str, base: list[Span], model: SpanModel, margin: int = 100
     """Spans the model adds around all anchors of a text; spans that touch a fixed one are left out."""
     islands: list[list[int]] = []
     anchors = [m.span() for m in _ANCHORS[0].finditer(text)] if _DIGIT.search(text) else []
-    if "dot" in text:
-        anchors = sorted(anchors + [m.span() for m in _ANCHORS[1].finditer(text)])
+    anchors = sorted(anchors + [m.span() for m in _ANCHORS[1].finditer(text)])
     for start, end in anchors:
         start, end = max(0, start - margin), min(len(text), end + margin)
         if islands and start <= islands[-1][1]:
