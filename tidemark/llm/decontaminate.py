@@ -24,7 +24,8 @@ LEAST_INSIDE = 5
 """Shorter items are too common to be evidence inside a text; they match a document that says nothing else."""
 
 _NO_SPACES = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-BETWEEN_WORDS = rf"[^\p{{L}}\p{{N}}]+|(?<=[{_NO_SPACES}])(?=[\p{{L}}\p{{N}}])|(?<=[\p{{L}}\p{{N}}])(?=[{_NO_SPACES}])"
+BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+BETWEEN_LETTERS = rf"{BETWEEN_WORDS}|(?<=[{_NO_SPACES}])(?=[\p{{L}}\p{{N}}])|(?<=[\p{{L}}\p{{N}}])(?=[{_NO_SPACES}])"
 
 BROADCAST_SEEDS = 400_000
 """Benchmark seeds joined at a time; with its window's words a seed takes about 200 bytes."""
@@ -32,7 +33,10 @@ BROADCAST_SEEDS = 400_000
 
 def words(text: Column) -> Column:
     """Lower-case runs of letters and digits; in scripts without spaces every letter is a word."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    # Looking around every letter costs five times as much, so only texts in such scripts are cut that way.
+    cut = F.when(text.rlike(f"[{_NO_SPACES}]"), F.split(lower, BETWEEN_LETTERS)).otherwise(F.split(lower, BETWEEN_WORDS))
+    return F.array_remove(cut, "")
 
 
 def seed(tokens: Column, at: Column) -> Column:
