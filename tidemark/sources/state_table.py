@@ -38,7 +38,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,11 +107,12 @@ class StateTable:
 
     def _write(self, rows: DataFrame, path: str) -> dict:
         """Write rows into bucket folders; returns the buckets, the number of rows and their newest source time."""
-        seen = Observation(f"written-{uuid.uuid4().hex[:8]}")
-        observed = self._with_bucket(rows).observe(
-            seen, F.collect_set("bucket").alias("buckets"), F.count(F.lit(1)).alias("rows"), F.max("_ts_ms").alias("newest"))
-        observed.write.partitionBy("bucket").parquet(path)
-        return {"buckets": sorted(seen.get.get("buckets") or []), "rows": seen.get.get("rows") or 0, "newest": seen.get.get("newest")}
+        self._with_bucket(rows).write.partitionBy("bucket").parquet(path)
+        # Read back rather than observed: Spark drops an observation whose rows it finds to be none, and waits for it forever.
+        per_bucket = (self.spark.read.schema("_ts_ms bigint, bucket int").parquet(path).groupBy("bucket")
+                      .agg(F.count(F.lit(1)).alias("rows"), F.max("_ts_ms").alias("newest")).collect())
+        return {"buckets": sorted(r.bucket for r in per_bucket), "rows": sum(r.rows for r in per_bucket),
+                "newest": max((r.newest for r in per_bucket), default=None)}
 
     def commits(self) -> DataFrame:
         rows = read_if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path))
