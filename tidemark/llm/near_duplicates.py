@@ -7,8 +7,13 @@ at most one difference, so each chunk is indexed once for every symbol that may
 other symbols.  All pairs within that distance therefore share an index key.  At a similarity of 0.8 a
 pair shares none with a probability of about two in a million.
 
-Index keys only tell which documents belong to one *family*: each is linked to the first document of
-its key, never to all others, and keys are shuffled once.  Links are then confirmed on full shingle sets within a family.  The
+Documents that share an index key are then held against each other by the distance of their whole signatures,
+so those that share one key by chance stay apart however many documents there are.  Within a key, the first
+document stands for all that are nearly equal to it; only documents unlike every one before are compared
+with all later ones.  This happens in each batch where it is, and once more between batches.  Documents
+linked in this way are a *family*.
+
+Links are confirmed on full shingle sets within a family.  The
 family's most typical document is compared with all others first; what it matches is one component
 already, so only the rest is compared with everyone, in blocks of bounded size.  Copies with equal
 shingle sets take part once.
@@ -32,6 +37,15 @@ from tidemark.llm.tokens import slices
 
 CHUNKS = 10
 CHUNK_SYMBOLS = 5
+COPY_DISTANCE = 5
+"""Symbols in which a signature may differ from the one that stands for it."""
+
+LINK_DISTANCE = 25 + 2 * COPY_DISTANCE
+"""A pair at a similarity of 0.8 differs in more than 25 symbols about once in a million times; both ends may be stood for."""
+
+STANDING = 200
+"""Unlike documents that a key may have in one place; beyond that all its documents are one family without a distance test."""
+
 BLOCK_SHINGLES = 1_500_000
 """Shingle hashes of one block of a family, which a task holds at once (12 MB)."""
 
@@ -39,19 +53,23 @@ PART_SHINGLES = 100_000
 """Shingle hashes that a task compares with a family's most typical document, so that a large family is many tasks."""
 
 
-def index_keys(shingles: np.ndarray) -> np.ndarray:
-    """The document's index keys: each chunk under all its symbols but one."""
-    rows = CHUNKS * CHUNK_SYMBOLS
-    seeds = mixed(np.arange(1, rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The document's MinHash symbols."""
+    seeds = mixed(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
     lows = np.array([mixed_min(shingles, s) for s in seeds], np.uint64)
-    symbols = (mixed(lows) & np.uint64(0xFFFF)).reshape(CHUNKS, CHUNK_SYMBOLS)
-    keys = np.repeat(symbols[:, None, :], CHUNK_SYMBOLS, axis=1)
+    return (mixed(lows) & np.uint64(0xFFFF)).astype(np.uint16)
+
+
+def index_keys(symbols: np.ndarray) -> np.ndarray:
+    """The index keys of signatures, one row each: every chunk under all its symbols but one."""
+    chunks = symbols.astype(np.uint64).reshape(-1, CHUNKS, 1, CHUNK_SYMBOLS)
+    keys = np.repeat(chunks, CHUNK_SYMBOLS, axis=2)
     wrong = np.arange(CHUNK_SYMBOLS)
-    keys[:, wrong, wrong] = 0x10000
-    out = np.tile(wrong.astype(np.uint64), CHUNKS) + np.repeat(np.arange(CHUNKS, dtype=np.uint64) * np.uint64(8), CHUNK_SYMBOLS)
+    keys[:, :, wrong, wrong] = 0x10000
+    out = wrong.astype(np.uint64) + np.arange(CHUNKS, dtype=np.uint64)[:, None] * np.uint64(8)
     for i in range(CHUNK_SYMBOLS):
-        out = mixed(out + keys[:, :, i].ravel() + np.uint64(1))
-    return out.view(np.int64)
+        out = mixed(out + keys[..., i] + np.uint64(1))
+    return out.reshape(len(symbols), -1).view(np.int64)
 
 
 def mixed_min(values: np.ndarray, seed: np.uint64) -> np.uint64:
@@ -60,7 +78,7 @@ def mixed_min(values: np.ndarray, seed: np.uint64) -> np.uint64:
 
 
 def signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
-    """``doc_id``, ``fingerprint`` of the text, ``n_shingles``, ``content`` (digest of the shingle set) and ``keys``."""
+    """``doc_id``, ``fingerprint`` of the text, ``n_shingles``, ``content`` (digest of the shingle set) and ``symbols``."""
 
     def describe(batches):
         hashes = WordHashes()
@@ -69,11 +87,11 @@ def signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
             content = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(content, pa.binary()),
-                 pa.array([index_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "fingerprint", "n_shingles", "content", "keys"])
+                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+                ["doc_id", "fingerprint", "n_shingles", "content", "symbols"])
 
     return fingerprinted(documents).mapInArrow(
-        describe, "doc_id long, fingerprint long, n_shingles long, content binary, keys array<long>")
+        describe, "doc_id long, fingerprint long, n_shingles long, content binary, symbols binary")
 
 
 def fingerprinted(documents: DataFrame) -> DataFrame:
@@ -94,51 +112,122 @@ def with_shingles(members: DataFrame, words_per_shingle: int) -> DataFrame:
         describe, "node long, family long, parts int, center long, shingles array<long>")
 
 
-def grouped_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A batch's ``(node, keys)`` rows by key: keys and nodes sorted, where each key starts, how often it occurs."""
-    nodes, lists = batch.column(0).to_numpy(), batch.column(1)
-    keys, nodes = lists.flatten().to_numpy(), np.repeat(nodes, lists.value_lengths().to_numpy())
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    return keys, nodes, starts, np.diff(np.append(starts, len(keys)))
+def matrix(symbols: pa.Array) -> np.ndarray:
+    """Signatures as rows of symbols."""
+    return np.frombuffer(b"".join(symbols.to_pylist()), np.uint16).reshape(len(symbols), CHUNKS * CHUNK_SYMBOLS)
 
 
-def first_of_keys(batches):
-    """``key`` and the first ``node`` that has it, once per batch however many documents share it."""
-    for batch in batches:
-        keys, nodes, starts, _ = grouped_keys(batch)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[starts]), pa.array(nodes[starts])], ["key", "node"])
+def firsts(keys: np.ndarray) -> np.ndarray:
+    """Where sorted keys change."""
+    return np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.empty(0, np.bool_)
+
+
+def linked_by_distance(keys: np.ndarray, signatures: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between rows that share a key and have near signatures, and the rows that stand for all others.
+
+    Rows are sorted by key, crowded ones first.  In every pass each key's first remaining row is compared with
+    the key's other rows, and rows nearly equal to it leave.  A key with more than ``STANDING`` unlike rows
+    becomes crowded: its first row stands for everything under that key, now and later.  Links are trees, so there are fewer
+    than rows.  Returns links as pairs of row numbers, the standing rows, and which of those are crowded.
+    """
+    tree, rest = np.arange(len(keys)), np.arange(len(keys))
+    links, standing = [np.empty((0, 2), np.int64)], [np.empty(0, np.int64)]
+    for _ in range(STANDING):
+        if not len(rest):
+            break
+        new = firsts(keys[rest])
+        first = rest[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        distance = np.count_nonzero(signatures[rest] != signatures[first], axis=1)
+        joins = (crowded[first] | (distance <= LINK_DISTANCE)) & (tree[rest] != tree[first])
+        joined, at = np.unique(tree[rest[joins]], return_index=True)
+        into = tree[first[joins]][at]
+        links.append(np.stack([joined, into], 1))
+        moved = np.isin(tree[rest], joined)
+        tree[rest[moved]] = into[np.searchsorted(joined, tree[rest[moved]])]
+        standing.append(rest[new])
+        rest = rest[(distance > COPY_DISTANCE) & ~crowded[first]]
+    stands = np.sort(np.concatenate(standing))
+    full = np.unique(keys[rest])
+    of_full = np.concatenate([stands[np.isin(keys[stands], full)], rest])
+    links.append(np.stack([of_full, np.searchsorted(keys, keys[of_full])], 1))
+    stands = stands[~np.isin(keys[stands], full) | firsts(keys[stands])]
+    return np.concatenate(links), stands, crowded[stands] | np.isin(keys[stands], full)
+
+
+LINKS = "key long, crowded boolean, node long, other long, weight long"
+"""Rows with a key stand for documents under it; rows without one are links, with a node's weight where it meets itself."""
+
+
+def link_rows(nodes: np.ndarray, keys: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    """Links of nodes, and for each node how many rows share its keys."""
+    starts = np.flatnonzero(firsts(keys))
+    counts = np.diff(np.append(starts, len(keys)))
+    known, at = np.unique(nodes, return_inverse=True)
+    weights = np.bincount(at, np.repeat(counts, counts), len(known)).astype(np.int64)
+    pairs = np.unique(np.sort(nodes[links], axis=1), axis=0)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    rows = len(known) + len(pairs)
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.bool_()), pa.array(np.append(known, pairs[:, 0])),
+         pa.array(np.append(known, pairs[:, 1])), pa.array(np.append(weights, np.zeros(len(pairs), np.int64)))],
+        ["key", "crowded", "node", "other", "weight"])
 
 
 def links_in_batches(batches):
-    """Links of documents with the first of their batch that has one of their keys, and how many share keys."""
-    for batch in batches:
-        _, nodes, starts, counts = grouped_keys(batch)
-        shared = np.repeat(counts > 1, counts)
-        firsts, weights = np.repeat(nodes[starts], counts)[shared], np.repeat(counts, counts)[shared]
-        pairs, at = np.unique(np.stack([nodes[shared], firsts], 1), axis=0, return_inverse=True)
+    """For batches of ``(node, symbols)``: links between their documents, and what stands for them under each key."""
+    for batch in slices(batches, 4096):
+        signatures = matrix(batch.column(1))
+        keys = index_keys(signatures).ravel()
+        order = np.argsort(keys, kind="stable")
+        keys, rows = keys[order], order // (CHUNKS * CHUNK_SYMBOLS)
+        nodes, new = batch.column(0).to_numpy()[rows], firsts(keys)
+        alone = new & np.append(new[1:], True)
+        shared = np.flatnonzero(~alone)
+        links, stands, crowded = linked_by_distance(keys[shared], signatures[rows[shared]], np.zeros(len(shared), np.bool_))
+        yield link_rows(nodes[shared], keys[shared], links)
+        kept = np.append(np.flatnonzero(alone), shared[stands])
+        none = pa.nulls(len(kept), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]),
-             pa.array(np.bincount(at.ravel(), weights, len(pairs)).astype(np.int64))], ["node", "first", "n"])
+            [pa.array(keys[kept]), pa.array(np.append(np.zeros(alone.sum(), np.bool_), crowded)), pa.array(nodes[kept]), none, none],
+            ["key", "crowded", "node", "other", "weight"])
+
+
+def links_across_batches(batches):
+    """Links between ``(key, crowded, node, symbols)`` rows that come sorted by key.
+
+    What stands for a key that goes on in the next batch is taken along, so a key's rows are never held together.
+    """
+    keys, crowded, nodes = np.empty(0, np.int64), np.empty(0, np.bool_), np.empty(0, np.int64)
+    signatures = np.empty((0, CHUNKS * CHUNK_SYMBOLS), np.uint16)
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = np.append(keys, batch.column(0).to_numpy())
+        crowded = np.append(crowded, batch.column(1).to_numpy(zero_copy_only=False))
+        nodes = np.append(nodes, batch.column(2).to_numpy())
+        signatures = np.concatenate([signatures, matrix(batch.column(3))])
+        links, stands, full = linked_by_distance(keys, signatures, crowded)
+        yield link_rows(nodes, keys, links)
+        last = keys[stands] == keys[-1]
+        stands, crowded = stands[last], full[last]
+        keys, nodes, signatures = keys[stands], nodes[stands], signatures[stands]
 
 
 def families(classes: DataFrame) -> DataFrame:
-    """``node``, ``family`` and ``weight`` (how typical it is) for classes that share an index key.
+    """``node``, ``family`` and ``weight`` (how typical it is) for classes with near signatures under a common index key.
 
-    Documents of one batch are linked where they are; only each key's first document of a batch is
-    shuffled, once, and linked with the key's first document of all.
+    Signatures are only shuffled for keys that several batches have.
     """
-    keys = classes.select("node", "keys")
-    same_key = Window.partitionBy("key").orderBy("node")
-    across = (keys.mapInArrow(first_of_keys, "key long, node long")
-              .withColumn("first", F.first("node").over(same_key)).where("node != first")
-              .select("node", "first", F.lit(1).cast("long").alias("n")))
-    within = keys.mapInArrow(links_in_batches, "node long, first long, n long")
-    links = stored(within.union(across).groupBy("node", "first").agg(F.sum("n").alias("n")), "links")
-    weight = links.groupBy("node").agg(F.sum("n").alias("weight"))
-    found = connected_components(links.select(F.col("node").alias("a"), F.col("first").alias("b")))
-    return (found.withColumnRenamed("component", "family").join(weight, "node", "left")
+    found = stored(classes.select("node", "symbols").mapInArrow(links_in_batches, LINKS), "index")
+    in_batches = found.where("key IS NULL")
+    shared = (found.where("key IS NOT NULL").select("key", "crowded", "node")
+              .withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n"))
+    across = (shared.join(classes.select("node", "symbols"), "node").select("key", "crowded", "node", "symbols")
+              .repartition("key").sortWithinPartitions("key", F.desc("crowded"), "node").mapInArrow(links_across_batches, LINKS))
+    links = stored(in_batches.union(across).groupBy("node", "other").agg(F.sum("weight").alias("weight")), "links")
+    weight = links.where("node = other").select("node", "weight")
+    components = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    return (components.withColumnRenamed("component", "family").join(weight, "node", "left")
             .select("node", "family", F.coalesce("weight", F.lit(0)).alias("weight")))
 
 
@@ -258,8 +347,8 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     alike = rows.where("content IS NOT NULL AND doc_id IS NOT NULL")
     classes = stored(alike.groupBy("content")
                      .agg(F.min(F.struct("doc_id", "fingerprint")).alias("lead"), F.first("n_shingles").alias("n_shingles"),
-                          F.first("keys").alias("keys"))
-                     .select("content", F.xxhash64("content").alias("node"), "lead.*", "n_shingles", "keys"), "classes")
+                          F.first("symbols").alias("symbols"))
+                     .select("content", F.xxhash64("content").alias("node"), "lead.*", "n_shingles", "symbols"), "classes")
     # A document that repeats with other texts ties these together.
     node = F.xxhash64("content")
     tied = alike.groupBy("doc_id").agg(F.min(node).alias("low"), F.max(node).alias("high")).where("low != high").select("doc_id", "low")
