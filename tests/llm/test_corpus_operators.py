@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import near_duplicates
@@ -26,6 +27,9 @@ def test_exact_duplicates_keep_the_largest_id(frame):
     assert by_id[3].text_sha256 == hashlib.sha256(b"b").hexdigest()
     kept = without_exact_duplicates(frame(texts))
     assert sorted((t or "") for t in (r.text for r in kept.collect())) == ["", "A", "a", "b", "c", "d"]
+    marked = frame(texts).withColumn("key", F.col("doc_id") + 1).withColumn("nth", F.lit("n"))
+    assert {(r.doc_id, r.key, r.nth) for r in without_exact_duplicates(marked).collect() if r.doc_id} == {
+        (k, k + 1, "n") for k in (2, 3, 5, 7, 8)}
     assert kept.columns == frame(texts).columns and without_exact_duplicates(frame([])).count() == 0
 
 

@@ -16,6 +16,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(name: str, df: DataFrame) -> str:
+    """A column name like ``name`` that the rows do not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def are_stars(edges: DataFrame) -> bool:
     """Whether every node of ``edges(a, b)`` hangs on one root, and no root on another node."""
     above = edges.union(edges.select("b", "b")).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import stored
+from tidemark.llm.components import stored, unused_name
 
 SLOT_FINGERPRINTS = 4096
 """Distinct fingerprints that a slot of the merged filter holds on average."""
@@ -98,11 +98,11 @@ def without_exact_duplicates(documents: DataFrame) -> DataFrame:
     def row_key(digest):
         return F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), digest)
 
+    key, staying, nth = (unused_name(name, documents) for name in ("key", "staying", "nth"))
     copies = exact_duplicate_groups(documents).where("group_size > 1")
-    staying = (copies.groupBy(row_key(F.col("text_sha256")).alias("_key"))
-               .agg(F.sum(F.col("kept").cast("int")).alias("_staying")))
-    keyed = documents.withColumn("_key", row_key(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    known = keyed.join(staying, "_key", "left").where("_staying IS NULL OR _staying > 0")
-    same_row = Window.partitionBy("_key").orderBy("_key")
-    return (known.withColumn("_nth", F.row_number().over(same_row))
-            .where("_staying IS NULL OR _nth <= _staying").select(*documents.columns))
+    kept = copies.groupBy(row_key(F.col("text_sha256")).alias(key)).agg(F.sum(F.col("kept").cast("int")).alias(staying))
+    keyed = documents.withColumn(key, row_key(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    unique = F.col(staying).isNull()
+    known = keyed.join(kept, key, "left").where(unique | (F.col(staying) > 0))
+    return (known.withColumn(nth, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+            .where(unique | (F.col(nth) <= F.col(staying))).select(*documents.columns))

@@ -1,8 +1,8 @@
 """Secrets in whole texts: candidate strings, and a random forest that removes false positives.
 
 Candidates are long runs of key characters that hold a digit, wherever they stand, every value given to a
-name that speaks of secrets, and every password inside a URL, these two at any length.  Most of them are
-hashes, ids, paths or placeholders.  A random forest trained on labelled findings decides which are secrets from the
+name that speaks of secrets, and every password inside a URL, these two at any length.  A key or certificate
+block between its BEGIN and END lines is one candidate.  Most candidates are hashes, ids, paths or placeholders.  A random forest trained on labelled findings decides which are secrets from the
 string's length, how often neighbouring characters change kind, how much of it is made of dictionary
 words, the file's path, and the words around it.
 """
@@ -29,6 +29,7 @@ _NAMED = re.compile(
     r"""(?::=|=>|[=:])[ \t]{0,9}(?:(?:bearer|basic)[ \t]+)?"""
     r"""(?:"([^"\n]+)"|'([^'\n]+)'|((?:(?![;&,][\w .-]{1,40}=)[^\s"'`])+))""", re.I)
 _IN_URL = re.compile(r"""://[^\s/:@"']*:([^\s/"']+)@""")
+_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,60})-----(?:(?!-----).)*-----END \1-----", re.S)
 _CLOSING = ".,;)]}>"
 
 SECRET_WORDS = "password passwd pwd secret token key apikey auth bearer credential access private".split()
@@ -53,7 +54,7 @@ def finding_features(value: str, before: str, after: str, path: str | None) -> l
     parts = set(re.split(r"[/.\\_-]", (path or "").lower()))
     return [
         float(n), changes, min(1.0, covered), len(set(value)) / min(n, 64), kinds.count(0) / n, kinds.count(2) / n,
-        kinds.count(3) / n, float(value.startswith(("AKIA", "ASIA", "ghp_", "sk-", "xox"))),
+        kinds.count(3) / n, float(value.startswith(("AKIA", "ASIA", "ghp_", "sk-", "xox")) or is_private_key(value)),
         float(re.fullmatch("[0-9a-fA-F-]+", value) is not None), float(value.count("-") == 4), float(value.count("/")),
         float(told), float(harmless), float(before.rstrip(" \"'")[-1:] in ("=", ":") and before != ""),
         float(after[:1] in ("\"", "'")), float(bool(parts & set(TEST_PATHS))),
@@ -62,6 +63,11 @@ def finding_features(value: str, before: str, after: str, path: str | None) -> l
     ]
 
 
+def is_private_key(value: str) -> bool:
+    """Whether a finding is a whole private-key block."""
+    return value.startswith("-----BEGIN ") and "PRIVATE KEY" in value[:80].partition("\n")[0]
+
+
 def named_values(text: str) -> list[tuple[int, int]]:
     """Values after a secret word with ``=`` or ``:``, and passwords in URLs."""
     if "=" not in text and ":" not in text:
@@ -81,8 +87,23 @@ def named_values(text: str) -> list[tuple[int, int]]:
 def findings_in(text: str) -> list[tuple[int, int]]:
     """Candidate strings of a text; a name before ``=`` is not part of its value.
 
-    A run of key characters inside a named value is a candidate of its own only where the value has parts.
+    A run of key characters inside a named value is a candidate of its own only where the value has parts, and
+    nothing that touches a key or certificate block is.
     """
+    blocks = [m.span() for m in _BLOCK.finditer(text)] if "-----BEGIN " in text else []
+    if not blocks:
+        return loose_findings(text)
+    ends = [end for _, end in blocks]
+
+    def free(start: int, end: int) -> bool:
+        i = bisect_right(ends, start)
+        return i == len(blocks) or end <= blocks[i][0]
+
+    return sorted([*blocks, *(span for span in loose_findings(text) if free(*span))])
+
+
+def loose_findings(text: str) -> list[tuple[int, int]]:
+    """Candidates outside key blocks."""
     named = named_values(text)
     runs = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])] if _DIGIT.search(text) else []
     if not named:
@@ -113,6 +134,10 @@ def labelled_findings(spark: SparkSession, n: int = 4800, seed: int = 5) -> Data
         scheme = r.choice(["postgres", "mysql", "https", "redis", "amqp", "mongodb"])
         return value, f"{scheme}://{r.choice(['admin', 'app', 'root', 'svc', ''])}:", "@" + r.choice("dhl1")
 
+    def block(title: str, body: str) -> tuple[str, str, str]:
+        lines = "\n".join(body[i:i + 64] for i in range(0, len(body), 64))
+        return f"-----BEGIN {title}-----\n{lines}\n-----END {title}-----", r.choice(["", "key: |\n", "\n", "private_key = \""]), "\n"
+
     def password() -> str:
         word = "".join(r.choice("bcdfghklmnprstvw") + r.choice("aeiou") for _ in range(r.randint(2, 4))) + r.choice(["", "r", "n", "st"])
         word = r.choice([str.lower, str.capitalize])(word)
@@ -128,7 +153,8 @@ def labelled_findings(spark: SparkSession, n: int = 4800, seed: int = 5) -> Data
                lambda: named(pick(mixed, r.randint(16, 44)), SECRET_WORDS),
                lambda: loose("ghp_" + pick(mixed, 36)), lambda: loose("sk-" + pick(mixed, 40)),
                lambda: named(password(), SECRET_WORDS), lambda: named(password(), SECRET_WORDS), lambda: in_url(password()),
-               lambda: named(pick(string.ascii_letters, r.randint(16, 44)), SECRET_WORDS)]
+               lambda: named(pick(string.ascii_letters, r.randint(16, 44)), SECRET_WORDS),
+               lambda: block(r.choice(["", "RSA ", "EC ", "OPENSSH "]) + "PRIVATE KEY", pick(mixed + "+/", r.randint(120, 1700)))]
     code = ["get_token()", "os.environ['KEY']", "${DB_PASSWORD}", "<password>", "{{ secret }}", "********", "xxxxxx", "None", "null",
             "true", "false", "changeme", "password", "secret", "your_password", "config.password", "self.token", "getpass()",
             "parseTokenFromHeader", "$PASSWORD", "%s", "str", "string", "example", "required", "optional"]
@@ -142,7 +168,8 @@ def labelled_findings(spark: SparkSession, n: int = 4800, seed: int = 5) -> Data
                 lambda: named(r.choice(code), SECRET_WORDS), lambda: named(r.choice(code), SECRET_WORDS),
                 lambda: named(r.choice(words + DICTIONARY), SECRET_WORDS), lambda: in_url(r.choice(code[2:16])),
                 lambda: named(pick(string.digits, r.randint(1, 5)), SECRET_WORDS),
-                lambda: named("".join(r.choice("bdfgklmnprst") + r.choice("aeiou") for _ in range(r.randint(1, 5))), SECRET_WORDS)]
+                lambda: named("".join(r.choice("bdfgklmnprst") + r.choice("aeiou") for _ in range(r.randint(1, 5))), SECRET_WORDS),
+                lambda: block(r.choice(["CERTIFICATE", "PUBLIC KEY", "RSA PUBLIC KEY"]), pick(mixed + "+/", r.randint(120, 1700)))]
     rows = []
     for i in range(n):
         value, before, after = r.choice(secrets if i % 2 else harmless)()
