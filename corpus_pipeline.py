@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import stored
+from tidemark.llm.components import stored, unused_name
 from tidemark.llm.decontaminate import without_contaminated
 from tidemark.llm.exact_duplicates import without_exact_duplicates
 from tidemark.llm.jobs import QUALITY_THRESHOLD, quality_model, table, tokenizer_file
@@ -21,8 +21,8 @@ from tidemark.llm.quality import with_quality_score
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = with_quality_score(docs, quality_model(docs, tables_dir), "_score")
-    return scored.where(F.col("_score") >= QUALITY_THRESHOLD).drop("_score")
+    score = unused_name("score", docs)
+    return with_quality_score(docs, quality_model(docs, tables_dir), score).where(F.col(score) >= QUALITY_THRESHOLD).drop(score)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
