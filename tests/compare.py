@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["change_log", "topic_records", "source_snapshots", "replica_rows", "group_offsets", "apply_runs",
-          "watermarks", "stream_commits", "lineitem"]
+          "watermarks", "stream_commits", "lineitem", "orders"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -63,7 +63,7 @@ WHERE prev IS NOT NULL AND epoch_us(ktimestamp) - epoch_us(prev) > 600000 * 1000
 """
 
 
-def _snapshot_image(alias: str, side: str) -> str:
+def snapshot_image(alias: str, side: str) -> str:
     cols = []
     for f in FIELDS:
         e = f'{alias}."{f}"'
@@ -79,7 +79,7 @@ def _null_image(side: str) -> str:
 
 SOURCE_SNAPSHOT_LOAD_SQL = f"""
 SELECT "ID" AS id, 'r' AS op, CAST(epoch_ms("SNAPSHOT_AT") AS BIGINT) AS ts_ms, {_null_image("before")},
-       {_snapshot_image("s", "after")}
+       {snapshot_image("s", "after")}
 FROM source_snapshots s WHERE "SNAPSHOT_ID" = 1
 """
 
@@ -89,14 +89,14 @@ WITH o AS (SELECT * FROM source_snapshots WHERE "SNAPSHOT_ID" = 1),
      t AS (SELECT CAST(epoch_ms(max("SNAPSHOT_AT")) AS BIGINT) AS ts FROM n)
 SELECT coalesce(o."ID", n."ID") AS id,
        CASE WHEN o."ID" IS NULL THEN 'c' WHEN n."ID" IS NULL THEN 'd' ELSE 'u' END AS op, (SELECT ts FROM t) AS ts_ms,
-       {_snapshot_image("o", "before")}, {_snapshot_image("n", "after")}
+       {snapshot_image("o", "before")}, {snapshot_image("n", "after")}
 FROM o FULL OUTER JOIN n ON o."ID" = n."ID"
 WHERE o."ID" IS NULL OR n."ID" IS NULL
    OR {' OR '.join(f'o."{f}" IS DISTINCT FROM n."{f}"' for f in FIELDS if f != "ID")}
 """
 
 
-def _conformed_snapshot(where: str) -> str:
+def conformed_snapshot(where: str) -> str:
     cols = []
     for f in FIELDS:
         e = f'"{f}"'
@@ -111,7 +111,7 @@ def _conformed_snapshot(where: str) -> str:
 
 
 SOURCE_REPLICA_RECONCILE_SQL = f"""
-WITH src AS ({_conformed_snapshot('"SNAPSHOT_ID" = 2')}),
+WITH src AS ({conformed_snapshot('"SNAPSHOT_ID" = 2')}),
      rep AS (SELECT id, count(*) AS n, first({{{', '.join(f"'{c}': {c}" for c in PAYLOAD)}}}) AS r
              FROM replica_rows GROUP BY id),
      srow AS (SELECT id, {{{', '.join(f"'{c}': {c}" for c in PAYLOAD)}}} AS s FROM src)
@@ -125,7 +125,7 @@ FROM srow FULL OUTER JOIN rep ON srow.id = rep.id
 SOURCE_REPLICA_RECONCILE_SUMMARY_SQL = f"SELECT status, count(*) AS n_ids FROM ({SOURCE_REPLICA_RECONCILE_SQL}) GROUP BY status"
 
 LOG_SOURCE_RECONCILE_SQL = (
-    f"WITH src AS ({_conformed_snapshot(chr(34) + 'SNAPSHOT_ID' + chr(34) + ' = 2')}),"
+    f"WITH src AS ({conformed_snapshot(chr(34) + 'SNAPSHOT_ID' + chr(34) + ' = 2')}),"
     + state_cte_from("change_log", "st")
     + f"""SELECT coalesce(st.id, src.id) AS id,
        CASE WHEN st.id IS NULL THEN 'missing_in_lake' WHEN src.id IS NULL THEN 'extra_in_lake'

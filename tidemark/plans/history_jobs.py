@@ -13,6 +13,7 @@ from tidemark.functions.conform import ts_to_epoch_ms
 from tidemark.operators import history as hi
 from tidemark.operators import runs as rn
 from tidemark.operators import versions as vs
+from tidemark.operators.restatement import restated_sales
 from tidemark.sources.tables import changelog, load
 
 DEFAULT_LOOKBACK_S = 3600
@@ -119,19 +120,29 @@ def week_earlier_run_id(runs: DataFrame, run_id: int) -> int | None:
     return None if row is None else row.run_id
 
 
-def state_version_diff(spark: SparkSession, tables_dir: str, from_run: int | None = None,
-                       to_run: int | None = None) -> DataFrame:
-    """Keys that differ between the tables two runs committed: inserted, deleted or updated, with the changed columns.
+def two_versions(spark: SparkSession, tables_dir: str, from_run: int | None, to_run: int | None) -> tuple[DataFrame, DataFrame]:
+    """The tables that two runs committed; by default the latest successful run and the one a week before it.
 
-    By default the latest successful run is compared with the one a week before it.  A run that committed
-    nothing, or that does not exist, counts as an empty table.
+    A run that committed nothing, or that does not exist, counts as an empty table.
     """
     runs, log = load(spark, tables_dir, "apply_runs"), changelog(spark, tables_dir)
     to_run = last_successful_run_id(runs) if to_run is None else to_run
     if from_run is None and to_run is not None:
         from_run = week_earlier_run_id(runs, to_run)
     old, new = (version_of_run(log, runs, -1 if run is None else run) for run in (from_run, to_run))
-    return hi.version_diff(old, new)
+    return old, new
+
+
+def state_version_diff(spark: SparkSession, tables_dir: str, from_run: int | None = None,
+                       to_run: int | None = None) -> DataFrame:
+    """Keys that differ between the tables two runs committed: inserted, deleted or updated, with the changed columns."""
+    return hi.version_diff(*two_versions(spark, tables_dir, from_run, to_run))
+
+
+def sales_restatement(spark: SparkSession, tables_dir: str, from_run: int | None = None,
+                      to_run: int | None = None) -> DataFrame:
+    """Units per place and sale month in the tables two runs committed, with the difference split by cause."""
+    return restated_sales(*two_versions(spark, tables_dir, from_run, to_run))
 
 
 def province_sales_at_commit_version(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -199,5 +199,20 @@ ORDER_LINES = TableSpec(
                 "l_linestatus"),
 )
 
+# The headers of those orders, and the lines as they are read together with them.
+ORDER_HEADERS = TableSpec(
+    table="ORDERS",
+    key_field="o_orderkey",
+    fields=(
+        Field("o_orderkey", T.LongType()),
+        Field("o_custkey", T.LongType()),
+        Field("o_orderstatus", _S),
+        Field("o_totalprice", T.DoubleType()),
+        Field("o_orderpriority", _S),
+    ),
+)
+WIDE_ORDER_LINES = replace(ORDER_LINES, table="WIDE_ORDER_LINES", tie_fields=()).with_fields(
+    *ORDER_HEADERS.payload_fields, Field("o_ts_ms", T.LongType()))
+
 # Operation codes of change events: snapshot read, create, update, delete.
 VALID_OPS = ("r", "c", "u", "d")
