@@ -39,3 +39,9 @@ def test_merge_does_not_cache_the_images_of_a_batch(spark):
     table = run_until_consumed(spark, f"{root}/log/*", f"{root}/table", f"{root}/_checkpoint", publish=False,
                                before_commit=lambda batch, version: cached.append(held().size() - before))
     assert cached == [0] and [r.quantity for r in table.read().collect()] == [7]
+
+
+def test_erasure_does_not_sort_the_log(spark, capsys):
+    log = some_log(spark)
+    plan = plan_of(erase_deleted(log, current_state(log, with_audit=False)), capsys)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

@@ -14,14 +14,15 @@ def erase_deleted(log: DataFrame, live: DataFrame, fields: tuple[str, ...] = CUS
     """The log with ``fields`` set to null in every image whose own key is null or not among the ``live`` rows.
 
     All records stay, invalid ones and copies included, and so does everything else in them.  Nearly all records have one key, so
-    they meet the live keys in one join; only updates that change the key need a second.
+    they meet the live keys in one join; only updates that change the key need a second.  The live keys are hashed, so the records,
+of which one key can have very many, are not sorted.
     """
     old, new = F.col(f"before.{spec.key_field}"), F.col(f"after.{spec.key_field}")
     two_keys = F.coalesce(old != new, F.lit(False))
 
     def judged(rows: DataFrame, key: Column, flag: str) -> DataFrame:
         keys = live.select(F.col(spec.key).alias("_key"), F.lit(True).alias(flag))
-        return rows.join(keys, key == F.col("_key"), "left").drop("_key")
+        return rows.join(keys.hint("shuffle_hash"), key == F.col("_key"), "left").drop("_key")
 
     def erased(side: str, flag: str) -> Column:
         keep = F.col(flag) & F.col(f"{side}.{spec.key_field}").isNotNull()
