@@ -45,3 +45,19 @@ def test_erasure_does_not_sort_the_log(spark, capsys):
     log = some_log(spark)
     plan = plan_of(erase_deleted(log, current_state(log, with_audit=False)), capsys)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_first_lines_are_widened_without_looking_up_their_keys(spark, sf0001, monkeypatch):
+    root, stored, looked_up = tempfile.mkdtemp(prefix="wide-"), StateTable.stored, []
+
+    def watched(self, *args, **options):
+        looked_up.append(options.get("only_keys") is not None)
+        return stored(self, *args, **options)
+
+    monkeypatch.setattr(StateTable, "stored", watched)
+    wide = WideLines(spark, root)
+    for spec, events, name in ((ORDER_HEADERS, order_header_events, "orders"), (ORDER_LINES, order_line_events, "lineitem")):
+        rows = events(load(spark, sf0001, name))
+        rows.write.parquet(f"{root}/{name}-events")
+        wide.follow(spark.readStream.schema(rows.schema).parquet(f"{root}/{name}-events"), spec)
+    assert not any(looked_up) and wide.read().count() > 0
