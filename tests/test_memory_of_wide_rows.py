@@ -41,12 +41,22 @@ def test_merge_does_not_cache_the_images_of_a_batch(spark):
     assert cached == [0] and [r.quantity for r in table.read().collect()] == [7]
 
 
+def test_newest_wide_rows_equal_the_newest_rows(spark):
+    rows = change_rows(some_log(spark))
+    got, want = latest_wide_rows(rows), latest_per_key(rows)
+    assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_erasure_does_not_sort_the_log(spark, capsys):
     log = some_log(spark)
     plan = plan_of(erase_deleted(log, current_state(log, with_audit=False)), capsys)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_gap_repair_ranks_positions_without_images(spark, sf0001, capsys):
+    assert "LeftSemi" in plan_of(missed_changes(some_log(spark), load(spark, sf0001, "source_snapshots")), capsys)
+
+
 def test_first_lines_are_widened_without_looking_up_their_keys(spark, sf0001, monkeypatch):
     root, stored, looked_up = tempfile.mkdtemp(prefix="wide-"), StateTable.stored, []
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.conform import cast_field, fits_bigint, key_bucket
 from tidemark.operators.envelope import change_rows, conformed_columns
-from tidemark.operators.latest import latest_per_key
+from tidemark.operators.latest import latest_wide_rows
 from tidemark.sources.snapshots import snapshot_at_ms, snapshot_image
 from tidemark.spec import SALES, TableSpec
 
@@ -25,7 +25,7 @@ def missed_changes(log: DataFrame, snapshots: DataFrame, snapshot_id: int = 2, s
     about the source and gives no events.
     """
     at = snapshot_at_ms(snapshots, snapshot_id)
-    newest = latest_per_key(change_rows(log.withColumn("_after", F.col("after")), spec, extra=["_after"]))
+    newest = latest_wide_rows(change_rows(log.withColumn("_after", F.col("after")), spec, extra=["_after"]))
     payload = [c.alias(f.column) for c, f in zip(conformed_columns(spec), spec.fields) if f.name != spec.key_field]
     lake = newest.select("id", (F.col("op") != "d").alias("live"), F.col("ts_ms").alias("last"), F.col("_after").alias("before"),
                          F.struct(*payload).alias("lake"))

@@ -44,7 +44,11 @@ def capture_gap_repair(spark: SparkSession, tables_dir: str, snapshot_id: int =
     log, snapshots = changelog(spark, tables_dir), load(spark, tables_dir, "source_snapshots")
     unfit_rows(snapshots, snapshot_id).write.parquet(f"{root}/quarantine")
     last = log.agg(F.max("log_offset")).first()[0]
-    as_log_records(missed_changes(log, snapshots, snapshot_id), 0 if last is None else last + 1).write.parquet(f"{root}/log")
+    missed = missed_changes(log, snapshots, snapshot_id).persist()  # read twice: counted, then numbered
+    try:
+        as_log_records(missed, 0 if last is None else last + 1).write.parquet(f"{root}/log")
+    finally:
+        missed.unpersist()
     written = spark.read.parquet(f"{root}/log").withColumn("id", F.coalesce("after.ID", "before.ID"))
     return flatten_images(written, meta=["id", "op", "ts_ms"])
 
