@@ -57,6 +57,12 @@ def test_gap_repair_ranks_positions_without_images(spark, sf0001, capsys):
     assert "LeftSemi" in plan_of(missed_changes(some_log(spark), load(spark, sf0001, "source_snapshots")), capsys)
 
 
+def test_compaction_ranks_positions_without_images(spark, capsys):
+    compacted = compact_changelog(some_log(spark), f"{tempfile.mkdtemp(prefix='compact-')}/log")
+    assert "LeftSemi" in plan_of(compacted, capsys)
+    assert sorted((r.id, r.op) for r in compacted.collect()) == [(1, "u"), (2, "d"), (3, "u"), (4, "u")]
+
+
 def test_first_lines_are_widened_without_looking_up_their_keys(spark, sf0001, monkeypatch):
     root, stored, looked_up = tempfile.mkdtemp(prefix="wide-"), StateTable.stored, []
 
