@@ -45,9 +45,12 @@ def schema_evolution_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = changelog(spark, tables_dir)
     records = as_changelog(decode(load(spark, tables_dir, "topic_records"), SALES_WITH_DISCOUNT))
     rebuild_table(spark, log.join(records, RECORD_ID, "left_anti"), root, SALES)
-    recent = with_added_fields(log, records, SALES, SALES_WITH_DISCOUNT)
+    recent = with_added_fields(log, records, SALES, SALES_WITH_DISCOUNT).persist()
     table = StateTable(spark, root, SALES_WITH_DISCOUNT)
     run = uuid.uuid4().hex[:12]
-    stats = {"quarantine": table.write_quarantine(quarantine(recent, SALES_WITH_DISCOUNT), "added-column")}
-    table.commit(build_state(recent, SALES_WITH_DISCOUNT), run_id=f"added-column-{run}", stats=stats)
+    try:
+        stats = {"quarantine": table.write_quarantine(quarantine(recent, SALES_WITH_DISCOUNT), "added-column")}
+        table.commit(build_state(recent, SALES_WITH_DISCOUNT), run_id=f"added-column-{run}", stats=stats)
+    finally:
+        recent.unpersist()
     return table.read(with_audit=False)
